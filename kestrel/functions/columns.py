@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -56,3 +57,27 @@ def join_one_row(left: DataFrame, right: DataFrame, how: str = "left") -> DataFr
         .join(right.withColumn("_one", F.lit(1)), "_one", how)
         .drop("_one")
     )
+
+
+def _literal(value, dtype: T.DataType) -> Column:
+    if value is None:
+        return F.lit(None).cast(dtype)
+    if isinstance(dtype, T.ArrayType):
+        return F.array(*[_literal(v, dtype.elementType) for v in value]).cast(dtype)
+    return F.lit(value).cast(dtype)
+
+
+def literal_frame(spark, rows: list[tuple], schema: T.StructType) -> DataFrame:
+    """A small DataFrame built from driver-side rows as JVM literals.
+
+    Unlike ``createDataFrame`` on a Python list, the plan holds no Python data source,
+    so scanning it several times in one job costs nothing. Meant for a few thousand
+    rows at most: picks, radii and other per-group parameters.
+    """
+    if not rows:
+        return spark.createDataFrame([], schema)
+    structs = [
+        F.struct(*[_literal(v, f.dataType).alias(f.name) for v, f in zip(row, schema.fields)])
+        for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs)))

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.functions.columns import literal_frame
 from kestrel.functions.distance import euclidean
 from kestrel.operators import geometry as G
 from kestrel.operators import kcenter as KC
@@ -78,7 +79,7 @@ def _fft_distributed(pts: DataFrame, group: list[str], m: int, dim: int) -> Data
     pick_schema = T.StructType(gs + [T.StructField("_pc", T.ArrayType(T.DoubleType()))])
     first = pts.groupBy(*group).agg(F.min(F.struct("_order", "point_id", "coords")).alias("_f")).collect()
     picks = {_key(r, group): [(int(r["_f"]["point_id"]), list(r["_f"]["coords"]), None)] for r in first}
-    newest = spark.createDataFrame([(*key, p[0][1]) for key, p in picks.items()], pick_schema)
+    newest = literal_frame(spark, [(*key, p[0][1]) for key, p in picks.items()], pick_schema)
     state = (
         pts.join(F.broadcast(newest), group)
         .select(*group, "point_id", "_order", "coords",
@@ -102,7 +103,7 @@ def _fft_distributed(pts: DataFrame, group: list[str], m: int, dim: int) -> Data
             break
         for key, p in new.items():
             picks[key].append(p)
-        newest = spark.createDataFrame([(*key, p[1]) for key, p in new.items()], pick_schema)
+        newest = literal_frame(spark, [(*key, p[1]) for key, p in new.items()], pick_schema)
         d = euclidean(F.col("coords"), F.col("_pc"), dim)
         nxt = (
             state.join(F.broadcast(newest), group, "left")

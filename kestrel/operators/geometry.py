@@ -166,8 +166,12 @@ def radius_pairs(left: DataFrame, right: DataFrame, group: list[str], radius: Co
     # Radius 0: exact copies only.
     zero_l = lz.where(F.col("_r") == 0).withColumn("_key", normalized_coords(F.col("coords_a")))
     zero_r = rz.where(F.col("_rr") == 0).withColumn("_key", normalized_coords(F.col("coords_b")))
-    zero = zero_l.join(zero_r, [*group, "_key"]).drop("_key")
-    zero = zero.withColumn("distance", euclidean(F.col("coords_a"), F.col("coords_b"), dim))
+    zl, zr = zero_l.alias("zl"), zero_r.alias("zr")
+    zero = zl.join(zr, [F.col(f"zl.{k}") == F.col(f"zr.{k}") for k in [*group, "_key"]]).select(
+        *[F.col(f"zl.{c}").alias(c) for c in left.columns],
+        *[F.col(f"zr.{c}").alias(c) for c in right.columns if c not in group and c != "_r"],
+        euclidean(F.col("zl.coords_a"), F.col("zr.coords_b"), dim).alias("distance"),
+    )
 
     pos_r = rz.where(F.col("_rr") > 0)
     for j in range(g):
@@ -199,19 +203,25 @@ def radius_pairs(left: DataFrame, right: DataFrame, group: list[str], radius: Co
     cond = [F.col(f"pl.{k}") == F.col(f"pr.{k}") for k in keys] + [dist <= F.col("pl._r")]
     joined = pl.join(pr, cond).select(
         *[F.col(f"pl.{c}").alias(c) for c in left.columns],
-        *[F.col(f"pr.{c}").alias(c) for c in right.columns if c not in group],
+        *[F.col(f"pr.{c}").alias(c) for c in right.columns if c not in group and c != "_r"],
         dist.alias("distance"),
     )
-    zero = zero.select(*left.columns, *[c for c in right.columns if c not in group], "distance")
     return joined.unionByName(zero)
 
 
+def _radius_col(points: DataFrame) -> list[str]:
+    # A per-group radius travels with the points as ``_r``.
+    return ["_r"] if "_r" in points.columns else []
+
+
 def as_left(points: DataFrame, group: list[str]) -> DataFrame:
-    return points.select(*group, F.col("point_id").alias("id_a"), F.col("coords").alias("coords_a"))
+    return points.select(*group, F.col("point_id").alias("id_a"), F.col("coords").alias("coords_a"),
+                         *_radius_col(points))
 
 
 def as_right(points: DataFrame, group: list[str], extra: list[str] = ()) -> DataFrame:
-    return points.select(*group, F.col("point_id").alias("id_b"), F.col("coords").alias("coords_b"), *extra)
+    return points.select(*group, F.col("point_id").alias("id_b"), F.col("coords").alias("coords_b"), *extra,
+                         *_radius_col(points))
 
 
 def pairs_within(points: DataFrame, group: list[str], radius: float, dim: int) -> DataFrame:

@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.functions.columns import literal_frame
 from kestrel.functions.distance import euclidean, normalized_coords
 from kestrel.operators import geometry as G
 from kestrel.operators import kcenter_local as KL
@@ -38,7 +39,9 @@ from kestrel.operators import kcenter_local as KL
 cloudpickle.register_pickle_by_value(KL)
 
 # Largest number of distinct points one task solves in memory; larger groups go distributed.
-LOCAL_GROUP_LIMIT = 6000
+LOCAL_GROUP_LIMIT = 25_000
+# Radius guesses the distributed solver tries side by side; the first that works is kept.
+GUESS_BATCH = 4
 
 
 def check_parameters(k: int, z: int, alpha: float = 0.0, n_buckets: int | None = None) -> None:
@@ -182,12 +185,12 @@ def _centers_frame(spark, group_schema: list[T.StructField], centers: dict, dim:
     ])
     rows = [(*key, rank, pid, list(map(float, coords)))
             for key, picks in centers.items() for rank, (pid, coords) in enumerate(picks)]
-    return spark.createDataFrame(rows, schema)
+    return literal_frame(spark, rows, schema)
 
 
 def _params_frame(spark, group_schema: list[T.StructField], params: dict, name: str) -> DataFrame:
     schema = T.StructType(group_schema + [T.StructField(name, T.DoubleType())])
-    return spark.createDataFrame([(*key, float(v)) for key, v in params.items()], schema)
+    return literal_frame(spark, [(*key, float(v)) for key, v in params.items()], schema)
 
 
 def _greedy_distributed(base: DataFrame, group: list[str], group_schema: list[T.StructField],
@@ -195,43 +198,63 @@ def _greedy_distributed(base: DataFrame, group: list[str], group_schema: list[T.
     """Greedy cover of every group at its own radius; ``base`` holds distinct points with
     ``[group..., point_id, coords, weight]``, ``point_id`` standing for the order.
 
-    Returns per group the picks ``[(point_id, coords)]`` and the uncovered weight after each.
+    One Spark job per pick: it computes, for every group still running, the weight
+    left uncovered by the picks so far and the heaviest ball among the uncovered
+    points; ball weights come from the grid radius join and are summed inside the
+    join's tasks. Only one row per group reaches the driver. Returns per group the
+    picks ``[(point_id, coords)]`` and the uncovered weight after each.
     """
     spark = base.sparkSession
     picks = {key: [] for key in radius}
     after = {key: [] for key in radius}
-    active = set(radius)
     total = {tuple(r[g] for g in group): int(r["w"] or 0)
              for r in base.groupBy(*group).agg(F.sum("weight").alias("w")).collect()}
-    for key in list(active):
-        if total.get(key, 0) <= 0:
-            active.discard(key)
-    rounds = max(ks.values()) if ks else 0
-    for _ in range(rounds):
-        active = {key for key in active if len(picks[key]) < ks[key]}
-        if not active:
+    active = {key for key in radius if total.get(key, 0) > 0}
+    ball_scale, cover_scale = 1 + 2 * alpha, 3 + 4 * alpha
+    while True:
+        choose = {key for key in active if len(picks[key]) < ks[key]}
+        measure = {key for key in active if picks[key]}
+        wanted = choose | measure
+        if not wanted:
             break
-        params = _params_frame(spark, group_schema, {key: radius[key] for key in active}, "_r")
+        params = _params_frame(spark, group_schema, {key: radius[key] for key in wanted}, "_r")
         live = base.join(F.broadcast(params), group)
-        if any(picks[key] for key in active):
-            centers = _centers_frame(spark, group_schema, {key: picks[key] for key in active}, dim)
-            targets = G.uncovered(live, centers, group, F.col("_r") * (3 + 4 * alpha), dim)
+        with_picks = {key: picks[key] for key in wanted if picks[key]}
+        if with_picks:
+            centers = _centers_frame(spark, group_schema, with_picks, dim)
+            targets = G.uncovered(live, centers, group, F.col("_r") * cover_scale, dim)
         else:
             targets = live
-        balls = G.ball_weights(live, targets, group, F.col("_r") * (1 + 2 * alpha), dim)
-        best = G.heaviest(balls.where(F.col("ball_weight") > 0), group)
-        chosen = best.join(base.select(*group, "point_id", "coords"), [*group, "point_id"]).collect()
-        for row in chosen:
+        left_df = targets.groupBy(*group).agg(F.sum("weight").cast("long").alias("_left")).select(
+            *group, "_left", F.lit(None).cast("struct<bw:bigint,neg:bigint,coords:array<double>>").alias("_best"))
+        parts = left_df
+        if choose:
+            keys_df = _params_frame(spark, group_schema, {key: 0.0 for key in choose}, "_sel").drop("_sel")
+            cands = live.join(F.broadcast(keys_df), group)
+            pairs = G.radius_pairs(G.as_left(cands, group), G.as_right(targets, group, ["weight"]), group,
+                                   F.col("_r") * ball_scale, dim)
+            balls = pairs.groupBy(*group, "id_a", "coords_a").agg(F.sum("weight").cast("long").alias("bw"))
+            best = balls.where(F.col("bw") > 0).groupBy(*group).agg(
+                F.max(F.struct(F.col("bw").alias("bw"), (-F.col("id_a")).alias("neg"),
+                               F.col("coords_a").alias("coords"))).alias("_best"))
+            parts = parts.unionByName(best.select(*group, F.lit(None).cast("long").alias("_left"), "_best"))
+        left, best_rows = {}, {}
+        for row in parts.collect():
             key = tuple(row[g] for g in group)
-            if key in active:
-                picks[key].append((int(row["point_id"]), list(row["coords"])))
-        centers = _centers_frame(spark, group_schema, {key: picks[key] for key in active}, dim)
-        left_rows = (G.uncovered(live, centers, group, F.col("_r") * (3 + 4 * alpha), dim)
-                     .groupBy(*group).agg(F.sum("weight").alias("w")).collect())
-        left = {tuple(r[g] for g in group): int(r["w"] or 0) for r in left_rows}
-        for key in active:
+            if row["_best"] is not None:
+                best_rows[key] = row["_best"]
+            elif row["_left"] is not None:
+                left[key] = int(row["_left"])
+        for key in measure:
             after[key].append(left.get(key, 0))
-        active = {key for key in active if left.get(key, 0) > 0}
+            if left.get(key, 0) <= 0:
+                active.discard(key)
+        for key in choose:
+            if key in active and key in best_rows:
+                b_ = best_rows[key]
+                picks[key].append((-int(b_["neg"]), list(b_["coords"])))
+        # A group that picked k centers stops once the weight after its last pick is known.
+        active = {key for key in active if len(picks[key]) < ks[key] or len(after[key]) < len(picks[key])}
     return picks, after
 
 
@@ -311,25 +334,35 @@ def _solve_distributed(pts: DataFrame, group: list[str], group_schema: list[T.St
                 rz[key] = float(r["zero_radius"])
     base = _collapse_ordered(pts, group, "_order").persist()
     # The order stands in for the id inside the solver; ids are mapped back at the end.
-    solver_base = base.select(*group, F.col("_order").alias("point_id"), "coords", "weight")
-    radius = dict(r0)
-    guesses = {key: 1 for key in ks}
+    # Several radius guesses of a group run side by side as sub-groups ``_g``.
+    batch = GUESS_BATCH
+    solver_base = base.select(*group, F.col("_order").alias("point_id"), "coords", "weight").withColumn(
+        "_g", F.explode(F.array(*[F.lit(i) for i in range(batch)])))
+    sub_group = [*group, "_g"]
+    sub_schema = group_schema + [T.StructField("_g", T.IntegerType())]
+    nxt = {key: r0[key] for key in ks}
+    first_guess = {key: 1 for key in ks}
     done = {}
     pending = set(ks)
     while pending:
-        picks, after = _greedy_distributed(solver_base, group, group_schema,
-                                           {key: radius[key] for key in pending},
-                                           {key: ks[key] for key in pending}, alpha, dim)
+        radius, sub_ks = {}, {}
+        for key in pending:
+            r = nxt[key]
+            for i in range(batch):
+                radius[(*key, i)] = r
+                sub_ks[(*key, i)] = ks[key]
+                r = rz.get(key, 0.0) if r == 0 else 2 * r
+            nxt[key] = r
+        picks, after = _greedy_distributed(solver_base, sub_group, sub_schema, radius, sub_ks, alpha, dim)
         for key in list(pending):
-            left = after[key][-1] if after[key] else None
-            if left is None:
-                left = 0
-            if left <= zs[key]:
-                done[key] = (picks[key], after[key], radius[key], guesses[key])
-                pending.discard(key)
-            else:
-                radius[key] = rz.get(key, 0.0) if radius[key] == 0 else 2 * radius[key]
-                guesses[key] += 1
+            for i in range(batch):
+                sub = (*key, i)
+                left = after[sub][-1] if after[sub] else 0
+                if left <= zs[key]:
+                    done[key] = (picks[sub], after[sub], radius[sub], first_guess[key] + i)
+                    pending.discard(key)
+                    break
+            first_guess[key] += batch
     order_to_id = base.select(*group, "_order", "_pid")
     rows = []
     for key, (pk, af, r, g) in done.items():

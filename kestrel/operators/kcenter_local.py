@@ -73,17 +73,32 @@ def zero_rule_radius(points: np.ndarray, k: int, z: int) -> float:
     return 0.0 if d == float("inf") else d / 2.0
 
 
-def _ball_weights(points: np.ndarray, wu: np.ndarray, radius: float) -> np.ndarray:
+def _window_sums(points: np.ndarray, order: np.ndarray, targets: np.ndarray, tw: np.ndarray,
+                 radius: float) -> np.ndarray:
+    """For every row, the summed ``tw`` of ``targets`` (row indexes) within ``radius``.
+
+    Rows are visited in blocks sorted by the first coordinate; a block only meets the
+    targets whose first coordinate lies within the radius of the block's range (a
+    coordinate gap never exceeds the distance), widened by a relative margin so that
+    rounding cannot drop a pair. The exact distance test decides every pair that meets.
+    """
     n = points.shape[0]
     out = np.zeros(n, dtype=np.float64)
-    live = np.nonzero(wu)[0]
-    if live.size == 0:
+    if targets.size == 0:
         return out
-    targets = points[live]
-    tw = wu[live]
+    t_sorted = targets[np.argsort(points[targets, 0], kind="stable")]
+    tx = points[t_sorted, 0]
+    tws = tw[np.argsort(points[targets, 0], kind="stable")]
+    margin = abs(radius) * 1e-6 + 1e-300
     for s in range(0, n, _BLOCK):
-        d = distance_block(points[s:s + _BLOCK], targets)
-        out[s:s + _BLOCK] = (d <= radius).astype(np.float64) @ tw
+        rows = order[s:s + _BLOCK]
+        x0 = points[rows, 0]
+        lo = np.searchsorted(tx, x0.min() - radius - margin, side="left")
+        hi = np.searchsorted(tx, x0.max() + radius + margin, side="right")
+        if hi <= lo:
+            continue
+        d = distance_block(points[rows], points[t_sorted[lo:hi]])
+        out[rows] = (d <= radius).astype(np.float64) @ tws[lo:hi]
     return out
 
 
@@ -99,7 +114,9 @@ def greedy_cover(points: np.ndarray, weights: np.ndarray, k: int, r: float, alph
     w = weights.astype(np.float64)
     uncovered = np.ones(points.shape[0], dtype=bool)
     left = float(w.sum())
-    balls = _ball_weights(points, w, ball_r)
+    order = np.argsort(points[:, 0], kind="stable")
+    live = np.nonzero(w)[0]
+    balls = _window_sums(points, order, live, w[live], ball_r)
     picks, after = [], []
     while len(picks) < k and left > 0:
         c = int(np.argmax(balls))
@@ -108,13 +125,9 @@ def greedy_cover(points: np.ndarray, weights: np.ndarray, k: int, r: float, alph
         uncovered &= ~newly
         left -= float(w[newly].sum())
         after.append(int(round(left)))
-        idx = np.nonzero(newly)[0]
+        idx = np.nonzero(newly & (w != 0))[0]
         if idx.size and len(picks) < k and left > 0:
-            yw = w[idx]
-            ys = points[idx]
-            for s in range(0, points.shape[0], _BLOCK):
-                d = distance_block(points[s:s + _BLOCK], ys)
-                balls[s:s + _BLOCK] -= (d <= ball_r).astype(np.float64) @ yw
+            balls -= _window_sums(points, order, idx, w[idx], ball_r)
     return picks, after
 
 
