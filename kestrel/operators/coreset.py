@@ -57,12 +57,12 @@ def _fft_local(group: list[str], m: int):
         pdf = pdf.sort_values("_order", kind="stable")
         pts = np.array(pdf["coords"].tolist(), dtype=np.float64)
         picks, dists, nearest = KL.farthest_first(pts, m)
-        counts = np.bincount(nearest, minlength=len(picks))
+        counts = np.bincount(nearest, weights=pdf["_w"].to_numpy(dtype=np.float64), minlength=len(picks))
         ids = pdf["point_id"].to_numpy()
         keys = {g: pdf[g].iloc[0] for g in group}
         return pd.DataFrame([
             {**keys, "rank": i, "point_id": int(ids[p]), "coords": pts[p].tolist(),
-             "distance": dists[i], "weight": int(counts[i])}
+             "distance": dists[i], "weight": int(round(counts[i]))}
             for i, p in enumerate(picks)
         ])
     return run
@@ -82,7 +82,7 @@ def _fft_distributed(pts: DataFrame, group: list[str], m: int, dim: int) -> Data
     newest = literal_frame(spark, [(*key, p[0][1]) for key, p in picks.items()], pick_schema)
     state = (
         pts.join(F.broadcast(newest), group)
-        .select(*group, "point_id", "_order", "coords",
+        .select(*group, "point_id", "_order", "coords", "_w",
                 euclidean(F.col("coords"), F.col("_pc"), dim).alias("_md"), F.lit(0).alias("_nr"))
         .persist()
     )
@@ -108,7 +108,7 @@ def _fft_distributed(pts: DataFrame, group: list[str], m: int, dim: int) -> Data
         nxt = (
             state.join(F.broadcast(newest), group, "left")
             .withColumn("_d", F.when(F.col("_pc").isNotNull(), d))
-            .select(*group, "point_id", "_order", "coords",
+            .select(*group, "point_id", "_order", "coords", "_w",
                     F.when(F.col("_d") < F.col("_md"), F.col("_d")).otherwise(F.col("_md")).alias("_md"),
                     F.when(F.col("_d") < F.col("_md"), F.lit(t)).otherwise(F.col("_nr")).alias("_nr"))
         )
@@ -119,7 +119,7 @@ def _fft_distributed(pts: DataFrame, group: list[str], m: int, dim: int) -> Data
         state.unpersist()
         state = nxt
     counts = {(_key(r, group), int(r["_nr"])): int(r["n"])
-              for r in state.groupBy(*group, "_nr").agg(F.count(F.lit(1)).alias("n")).collect()}
+              for r in state.groupBy(*group, "_nr").agg(F.sum("_w").alias("n")).collect()}
     state.unpersist()
     rows = [(*key, i, p[0], p[1], p[2], counts.get((key, i), 0))
             for key, ps in picks.items() for i, p in enumerate(ps)]
@@ -127,7 +127,7 @@ def _fft_distributed(pts: DataFrame, group: list[str], m: int, dim: int) -> Data
 
 
 def farthest_first(points: DataFrame, group: list[str], m: int, dim: int, order: str = "point_id",
-                   local_limit: int = FFT_LOCAL_LIMIT) -> DataFrame:
+                   local_limit: int = FFT_LOCAL_LIMIT, weight_col: str | None = None) -> DataFrame:
     """Farthest-first picks of every group with their weights.
 
     ``points`` is ``[group..., point_id, coords]``. The first pick is the earliest point
@@ -135,11 +135,13 @@ def farthest_first(points: DataFrame, group: list[str], m: int, dim: int, order:
     the earliest on ties; it stops after ``m`` picks or when that distance is 0.
     Returns ``[group..., rank, point_id, coords, distance, weight]``: ``distance`` is the
     pick's distance when picked (null for rank 0) and ``weight`` the number of group
-    points whose nearest pick it is, the earliest pick on ties.
+    points whose nearest pick it is, the earliest pick on ties (their summed
+    ``weight_col`` when given, to merge weighted coresets).
     """
     if m < 1:
         raise ValueError("m must be at least 1")
-    pts = points.withColumn("_order", F.col(order)).select(*group, "point_id", "_order", "coords")
+    w = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
+    pts = points.withColumn("_order", F.col(order)).select(*group, "point_id", "_order", "coords", w.alias("_w"))
     sizes = pts.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
     pts = pts.join(sizes, group)
     gs = [points.schema[g] for g in group]
