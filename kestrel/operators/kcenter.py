@@ -150,8 +150,7 @@ def _local_solver(group: list[str], alpha: float):
         w = pdf["weight"].to_numpy(dtype=np.int64)
         k = int(pdf["_k"].iloc[0])
         z = float(pdf["_z"].iloc[0])
-        picks, r0, r, guesses = KL.kcenter_outliers(pts, w, k, z, alpha)
-        _, after = KL.greedy_cover(pts, w, k, r, alpha)
+        picks, after, r0, r, guesses = KL.kcenter_outliers(pts, w, k, z, alpha)
         ids = pdf["point_id"].to_numpy()
         keys = {g: pdf[g].iloc[0] for g in group}
         rows = [{**keys, "rank": i, "point_id": int(ids[p]), "initial_radius": r0, "final_radius": r,

@@ -27,10 +27,12 @@ def distances_to(points: np.ndarray, x: np.ndarray) -> np.ndarray:
 def distance_block(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Distances between every row of ``a`` and every row of ``b`` (len(a) x len(b))."""
     acc = np.zeros((a.shape[0], b.shape[0]), dtype=np.float64)
+    diff = np.empty_like(acc)
     for j in range(a.shape[1]):
-        diff = a[:, j][:, None] - b[:, j][None, :]
-        acc = acc + diff * diff
-    return np.sqrt(acc)
+        np.subtract(a[:, j][:, None], b[:, j][None, :], out=diff)
+        np.multiply(diff, diff, out=diff)
+        np.add(acc, diff, out=acc)
+    return np.sqrt(acc, out=acc)
 
 
 def min_pair_distance(points: np.ndarray) -> float:
@@ -102,51 +104,93 @@ def _window_sums(points: np.ndarray, order: np.ndarray, targets: np.ndarray, tw:
     return out
 
 
+def _axis_bounds(points: np.ndarray, wu: np.ndarray, radius: float) -> np.ndarray:
+    """Upper bounds of every row's ball weight from each axis alone.
+
+    A point within ``radius`` is within ``radius`` on every coordinate, so the weight
+    inside the slab ``|x_j - t_j| <= radius`` (widened by a rounding margin) bounds the
+    ball weight for every axis ``j``; sorted prefix sums give each slab in ``O(log n)``.
+    """
+    margin = abs(radius) * 1e-6 + 1e-300
+    bound = np.full(points.shape[0], np.inf)
+    for j in range(points.shape[1]):
+        o = np.argsort(points[:, j], kind="stable")
+        t = points[o, j]
+        pref = np.concatenate([[0.0], np.cumsum(wu[o])])
+        lo = np.searchsorted(t, points[:, j] - radius - margin, side="left")
+        hi = np.searchsorted(t, points[:, j] + radius + margin, side="right")
+        bound = np.minimum(bound, pref[hi] - pref[lo])
+    return bound
+
+
 def greedy_cover(points: np.ndarray, weights: np.ndarray, k: int, r: float, alpha: float):
     """Up to ``k`` picks of the heaviest uncovered ball for one radius ``r``.
 
     Returns ``(picks, uncovered_after)``: indexes in pick order and the uncovered
     weight right after each pick. Every row is a candidate, covered or not; only
     uncovered rows add weight. The earliest row wins ties.
+
+    The search is lazy: it keeps an upper bound of every ball weight (per-axis slabs
+    at first, then earlier exact values, since weights only shrink as points get
+    covered) and evaluates the best bound exactly until an exact value is the
+    largest, which picks the same row as a full recount. When the bounds are too
+    loose to settle quickly, all ball weights are recounted exactly at once.
     """
     ball_r = (1 + 2 * alpha) * r
     cover_r = (3 + 4 * alpha) * r
+    n = points.shape[0]
     w = weights.astype(np.float64)
-    uncovered = np.ones(points.shape[0], dtype=bool)
+    uncovered = np.ones(n, dtype=bool)
     left = float(w.sum())
     order = np.argsort(points[:, 0], kind="stable")
-    live = np.nonzero(w)[0]
-    balls = _window_sums(points, order, live, w[live], ball_r)
+    bounds = _axis_bounds(points, w, ball_r)
+    fresh = np.zeros(n, dtype=bool)
+    budget = max(64, n // 16)
     picks, after = [], []
     while len(picks) < k and left > 0:
-        c = int(np.argmax(balls))
+        evals = 0
+        while True:
+            c = int(np.argmax(bounds))
+            if fresh[c]:
+                break
+            if evals >= budget:
+                live = np.nonzero(uncovered & (w != 0))[0]
+                bounds = _window_sums(points, order, live, w[live], ball_r)
+                fresh[:] = True
+                continue
+            mask = uncovered & (w != 0)
+            bounds[c] = float(w[mask][distances_to(points[mask], points[c]) <= ball_r].sum())
+            fresh[c] = True
+            evals += 1
         picks.append(c)
         newly = uncovered & (distances_to(points, points[c]) <= cover_r)
         uncovered &= ~newly
         left -= float(w[newly].sum())
         after.append(int(round(left)))
-        idx = np.nonzero(newly & (w != 0))[0]
-        if idx.size and len(picks) < k and left > 0:
-            balls -= _window_sums(points, order, idx, w[idx], ball_r)
+        if newly.any():
+            fresh[:] = False
     return picks, after
 
 
 def kcenter_outliers(points: np.ndarray, weights: np.ndarray, k: int, z: float, alpha: float):
     """Weighted k-center with outliers by doubling the radius guess.
 
-    Returns ``(picks, initial_radius, final_radius, n_guesses)``. The first guess that
-    leaves at most ``z`` weight uncovered is taken. A failed ``r = 0`` is followed by
-    the radius of :func:`zero_rule_radius`, and doubling continues from there.
+    Returns ``(picks, uncovered_after, initial_radius, final_radius, n_guesses)``. The
+    first guess that leaves at most ``z`` weight uncovered is taken. A failed ``r = 0``
+    is followed by the radius of :func:`zero_rule_radius`, and doubling continues.
     """
     r0 = initial_radius(points, k, z)
     r = r0
     guesses = 1
+    total = int(round(float(weights.astype(np.float64).sum())))
     while True:
         picks, after = greedy_cover(points, weights, k, r, alpha)
-        left = after[-1] if after else int(round(float(weights.astype(np.float64).sum())))
+        left = after[-1] if after else total
         if left <= z:
-            return picks, r0, r, guesses
+            return picks, after, r0, r, guesses
         r = zero_rule_radius(points, k, z) if r == 0 else 2 * r
+        if not np.isfinite(r):
+            raise ValueError("the radius guess overflowed; points must be finite")
         guesses += 1
 
 
