@@ -42,6 +42,8 @@ cloudpickle.register_pickle_by_value(KL)
 LOCAL_GROUP_LIMIT = 25_000
 # Radius guesses the distributed solver tries side by side; the first that works is kept.
 GUESS_BATCH = 4
+# Radius guesses of a small group solved in parallel tasks, one task per guess.
+LOCAL_GUESS_BATCH = 8
 
 
 def check_parameters(k: int, z: int, alpha: float = 0.0, n_buckets: int | None = None) -> None:
@@ -143,36 +145,97 @@ def _solve_schema(group_fields: list[T.StructField]) -> T.StructType:
     ])
 
 
-def _local_solver(group: list[str], alpha: float):
+def _local_greedy(group: list[str], alpha: float, sentinel: bool = False):
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_order", kind="stable")
         pts = np.array(pdf["coords"].tolist(), dtype=np.float64)
         w = pdf["weight"].to_numpy(dtype=np.int64)
-        k = int(pdf["_k"].iloc[0])
-        z = float(pdf["_z"].iloc[0])
-        picks, after, r0, r, guesses = KL.kcenter_outliers(pts, w, k, z, alpha)
+        picks, after = KL.greedy_cover(pts, w, int(pdf["_k"].iloc[0]), float(pdf["_r"].iloc[0]), alpha)
         ids = pdf["point_id"].to_numpy()
         keys = {g: pdf[g].iloc[0] for g in group}
-        rows = [{**keys, "rank": i, "point_id": int(ids[p]), "initial_radius": r0, "final_radius": r,
-                 "n_guesses": guesses, "uncovered_weight": int(after[i])} for i, p in enumerate(picks)]
-        if not rows:
-            rows = [{**keys, "rank": None, "point_id": None, "initial_radius": r0, "final_radius": r,
-                     "n_guesses": guesses, "uncovered_weight": 0}]
-        return pd.DataFrame(rows)
+        rows = [{**keys, "rank": i, "point_id": int(ids[p]), "uncovered_weight": int(after[i])}
+                for i, p in enumerate(picks)]
+        if not rows and sentinel:
+            rows = [{**keys, "rank": None, "point_id": None, "uncovered_weight": int(w.sum())}]
+        return pd.DataFrame(rows, columns=[*group, "rank", "point_id", "uncovered_weight"])
     return solve
 
 
-def _local_greedy(group: list[str], alpha: float):
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+def _local_radii(group: list[str]):
+    def radii(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_order", kind="stable")
         pts = np.array(pdf["coords"].tolist(), dtype=np.float64)
-        w = pdf["weight"].to_numpy(dtype=np.int64)
-        picks, after = KL.greedy_cover(pts, w, int(pdf["_k"].iloc[0]), float(pdf["_r"].iloc[0]), alpha)
-        ids = pdf["point_id"].to_numpy()
+        k, z = int(pdf["_k"].iloc[0]), int(pdf["_z"].iloc[0])
+        r0 = KL.initial_radius(pts, k, z)
+        rz = KL.zero_rule_radius(pts, k, z) if r0 == 0 else 0.0
         keys = {g: pdf[g].iloc[0] for g in group}
-        return pd.DataFrame([{**keys, "rank": i, "point_id": int(ids[p]), "uncovered_weight": int(after[i])}
-                             for i, p in enumerate(picks)], columns=[*group, "rank", "point_id", "uncovered_weight"])
-    return solve
+        return pd.DataFrame([{**keys, "_r0": r0, "_rz": rz, "_total": int(pdf["weight"].sum())}])
+    return radii
+
+
+def _solve_local(small: DataFrame, group: list[str], group_schema: list[T.StructField], alpha: float,
+                 batch: int) -> DataFrame:
+    """The search for groups small enough for one task, radius guesses in parallel.
+
+    Every radius guess starts from scratch, and the guesses of a group are known in
+    advance (the first radius, then doubling, with the zero rule after a failed 0), so
+    ``batch`` guesses of every pending group run side by side, one task per (group,
+    guess); the first guess that leaves at most ``z`` weight uncovered is kept. Only
+    the picks of each guess reach the driver.
+    """
+    spark = small.sparkSession
+    small = small.persist()
+    rs = T.StructType(group_schema + [T.StructField("_r0", T.DoubleType()), T.StructField("_rz", T.DoubleType()),
+                                      T.StructField("_total", T.LongType())])
+    info = {tuple(r[g] for g in group): r for r in
+            small.groupBy(*group).applyInPandas(_local_radii(group), rs).collect()}
+    zs = {tuple(r[g] for g in group): (int(r["_k"]), float(r["_z"]))
+          for r in small.select(*group, "_k", "_z").distinct().collect()}
+    nxt = {key: info[key]["_r0"] for key in info}
+    first = {key: 1 for key in info}
+    pending = set(info)
+    done = {}
+    sub = [*group, "_g"]
+    ps = T.StructType(group_schema + [T.StructField("_g", T.IntegerType()), T.StructField("_r", T.DoubleType())])
+    out_schema = T.StructType(group_schema + [T.StructField("_g", T.IntegerType()),
+                                              T.StructField("rank", T.IntegerType()),
+                                              T.StructField("point_id", T.LongType()),
+                                              T.StructField("uncovered_weight", T.LongType())])
+    while pending:
+        params, radius = [], {}
+        for key in sorted(pending, key=repr):
+            r = nxt[key]
+            for i in range(batch):
+                params.append((*key, i, r))
+                radius[(key, i)] = r
+                r = info[key]["_rz"] if r == 0 else 2 * r
+                if not np.isfinite(r):
+                    raise ValueError("the radius guess overflowed; points must be finite")
+            nxt[key] = r
+        frame = literal_frame(spark, params, ps)
+        rows = (small.join(F.broadcast(frame), group)
+                .groupBy(*sub).applyInPandas(_local_greedy(sub, alpha, sentinel=True), out_schema).collect())
+        picks = {}
+        for r in rows:
+            key = tuple(r[g] for g in group)
+            picks.setdefault((key, r["_g"]), []).append(r)
+        for key in list(pending):
+            for i in range(batch):
+                got = sorted((r for r in picks.get((key, i), []) if r["rank"] is not None), key=lambda r: r["rank"])
+                left = got[-1]["uncovered_weight"] if got else info[key]["_total"]
+                if left <= zs[key][1]:
+                    done[key] = (got, radius[(key, i)], first[key] + i)
+                    pending.discard(key)
+                    break
+            first[key] += batch
+    small.unpersist()
+    out = []
+    for key, (got, r, g) in done.items():
+        if not got:
+            out.append((*key, None, None, info[key]["_r0"], r, g, 0))
+        for row in got:
+            out.append((*key, row["rank"], row["point_id"], info[key]["_r0"], r, g, row["uncovered_weight"]))
+    return spark.createDataFrame(out, _solve_schema(group_schema))
 
 
 # ----------------------------------------------------------------------- distributed path
@@ -297,8 +360,7 @@ def solve(points: DataFrame, group: list[str], k: int, z: float, alpha: float, d
     )
     pts = pts.join(sizes, group)
     small = pts.where(F.col("_distinct") <= local_limit).drop("_distinct")
-    out_schema = _solve_schema(_group_schema(points, group))
-    local = small.groupBy(*group).applyInPandas(_local_solver(group, alpha), out_schema)
+    local = _solve_local(small, group, _group_schema(points, group), alpha, LOCAL_GUESS_BATCH)
     big_keys = [tuple(r[g] for g in group) + (int(r["_k"]), float(r["_z"]))
                 for r in pts.where(F.col("_distinct") > local_limit).select(*group, "_k", "_z").distinct().collect()]
     if not big_keys:
