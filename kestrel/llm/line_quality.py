@@ -92,7 +92,10 @@ def judge_lines(documents: DataFrame, max_lost_percent: int = MAX_LOST_PERCENT)
             n_words - _count(F.col("clean_text"), _WORD)).cast("long"),
     })
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    kept = ~F.col("base_failed") & (100 * F.col("lost_words") <= max_lost_percent * F.col("n_words"))
+    # Spark may not move a filter on the verdict below a column that depends on the row's place.
+    # Moved down, it would compute the arrays again for each of their elements.
+    in_place = F.monotonically_increasing_id() >= 0
+    kept = ~F.col("base_failed") & (100 * F.col("lost_words") <= max_lost_percent * F.col("n_words")) & in_place
     return (rows.withColumn("base_failed", failed).withColumn("kept", kept)
             .select(*[c for c in documents.columns if c not in new], *new))
 
