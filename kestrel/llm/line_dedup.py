@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm import text as T
-from kestrel.llm.staging import staged
+from kestrel.llm.staging import spare_names, staged
 
 _SENTENCE_END = np.zeros(256, dtype=bool)
 _SENTENCE_END[[ord(c) for c in ".!?"]] = True
@@ -124,12 +124,12 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["doc_key", "gone"])
 
 
-def _cutter(names: list[str]):
+def _cutter(names: list[str], lines_gone: str):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, words in T.slices(batch.column("text"), T.SPACED):
                 part = batch.slice(a, b - a)
-                texts, gone = part.column("text").to_pylist(), part.column("gone").to_pylist()
+                texts, gone = part.column("text").to_pylist(), part.column(lines_gone).to_pylist()
                 removed_words = np.zeros(b - a, dtype=np.int64)
                 rows, start, stop, counts = find_lines(words)
                 for i, lines in enumerate(gone):
@@ -181,8 +181,9 @@ def remove_repeated_passages(documents: DataFrame, passage_words: int = 50, run_
             .select("doc_key", "first_key", "lines", "first_lines", "matches")
             .mapInArrow(_extend, "doc_key long, gone array<int>")
             .groupBy("doc_key").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone")))
-    gone = staged(gone, "repeated_lines").withColumnRenamed("doc_key", "_key")
+    other_key, lines_gone = spare_names(documents, "_key", "_gone")
+    gone = staged(gone, "repeated_lines").select(F.col("doc_key").alias(other_key), F.col("gone").alias(lines_gone))
     others = [n for n in names if n not in ("removed_lines", "removed_words")]
     schema = documents.select(others).schema.add("removed_lines", "long").add("removed_words", "long")
-    return (documents.select(others).join(gone, key == F.col("_key"), "left").drop("_key")
-            .mapInArrow(_cutter(others), schema))
+    return (documents.select(others).join(gone, key == F.col(other_key), "left").drop(other_key)
+            .mapInArrow(_cutter(others, lines_gone), schema))

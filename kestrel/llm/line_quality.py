@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.llm.staging import spare_names
+
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50  # of words, in three-word windows that occur more than once
 MAX_LOST_PERCENT = 40      # of words, in lines that a rule removes
@@ -63,32 +65,34 @@ def judge_lines(documents: DataFrame, max_lost_percent: int = MAX_LOST_PERCENT)
     text = F.coalesce("text", F.lit(""))
     new = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "lost_words", "kept",
            "clean_text"]
+    words, lines, hashes, full, clean, windows, repeated = spare_names(
+        documents, "_words", "_lines", "_hashes", "_full", "_clean", "_windows", "_repeated")
     rows = documents.drop(*new)
     rows = rows.withColumns({
-        "_words": F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), ""),
-        "_lines": F.split(text, "\n"),
+        words: F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), ""),
+        lines: F.split(text, "\n"),
     })
     rows = rows.withColumns({
-        "_hashes": F.transform("_words", lambda word: F.xxhash64(word)),
-        "_full": F.filter("_lines", lambda line: line.rlike(_WORD)),
-        "_clean": F.filter("_lines", lambda line: ~line.rlike(_WORD) | ~line_fails(line)),
+        hashes: F.transform(words, lambda word: F.xxhash64(word)),
+        full: F.filter(lines, lambda line: line.rlike(_WORD)),
+        clean: F.filter(lines, lambda line: ~line.rlike(_WORD) | ~line_fails(line)),
     })
-    rows = rows.withColumn("_windows", F.sort_array(F.transform(
-        F.slice("_hashes", 3, F.greatest(F.size("_hashes"), F.lit(1))), lambda third, i: F.struct(
-            F.xxhash64(F.get("_hashes", i), F.get("_hashes", i + 1), third).alias("hash"), i.alias("at")))))
-    rows = rows.withColumn("_repeated", F.filter("_windows", lambda w, i: (
-        (w["hash"] == F.get("_windows", i - 1)["hash"]) | (w["hash"] == F.get("_windows", i + 1)["hash"]))))
-    rows = rows.withColumn("clean_text", F.array_join("_clean", "\n"))
-    n_words = F.size("_words").cast("long")
-    repeated = F.size(F.array_distinct(F.flatten(F.transform(
-        "_repeated", lambda w: F.array(w["at"], w["at"] + 1, w["at"] + 2))))).cast("long")
+    rows = rows.withColumn(windows, F.sort_array(F.transform(
+        F.slice(hashes, 3, F.greatest(F.size(hashes), F.lit(1))), lambda third, i: F.struct(
+            F.xxhash64(F.get(hashes, i), F.get(hashes, i + 1), third).alias("hash"), i.alias("at")))))
+    rows = rows.withColumn(repeated, F.filter(windows, lambda w, i: (
+        (w["hash"] == F.get(windows, i - 1)["hash"]) | (w["hash"] == F.get(windows, i + 1)["hash"]))))
+    rows = rows.withColumn("clean_text", F.array_join(clean, "\n"))
+    n_words = F.size(words).cast("long")
+    n_repeated = F.size(F.array_distinct(F.flatten(F.transform(
+        repeated, lambda w: F.array(w["at"], w["at"] + 1, w["at"] + 2))))).cast("long")
     rows = rows.withColumns({
         "n_words": n_words,
-        "word_chars": F.length(F.array_join("_words", "")).cast("long"),
+        "word_chars": F.length(F.array_join(words, "")).cast("long"),
         "n_symbols": _count(text, "[#*$%&|<>]").cast("long"),
-        "n_dup_lines": (F.size("_full") - F.size(F.array_distinct("_full"))).cast("long"),
-        "n_repeat_words": repeated,
-        "lost_words": F.when(F.size("_clean") == F.size("_lines"), 0).otherwise(
+        "n_dup_lines": (F.size(full) - F.size(F.array_distinct(full))).cast("long"),
+        "n_repeat_words": n_repeated,
+        "lost_words": F.when(F.size(clean) == F.size(lines), 0).otherwise(
             n_words - _count(F.col("clean_text"), _WORD)).cast("long"),
     })
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import with_global_position
-from kestrel.llm.staging import staged
+from kestrel.llm.staging import spare_names, staged
 
 BUCKET_BITS, LEVELS = 12, 4
 BROADCAST_SOURCES = 10_000  # sources whose thresholds may be sent to every task: less than a megabyte
@@ -43,10 +43,11 @@ def _targets(sources: DataFrame, weights: tuple[int, ...], max_repeats: int) ->
 
 
 def _by_source(rows: DataFrame, sources: DataFrame, count: int, how: str = "inner") -> DataFrame:
-    sources = sources.withColumnRenamed("source", "_source")
+    name = spare_names(rows, "_source")[0]
+    sources = sources.withColumnRenamed("source", name)
     if count <= BROADCAST_SOURCES:
         sources = F.broadcast(sources)
-    return rows.join(sources, F.col("source").eqNullSafe(F.col("_source")), how).drop("_source")
+    return rows.join(sources, F.col("source").eqNullSafe(F.col(name)), how).drop(name)
 
 
 def _thresholds(sizes: DataFrame, targets: DataFrame, count: int) -> DataFrame:
@@ -95,8 +96,10 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_
     targets = _targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats)
     count = targets.count()
     limits = _thresholds(sizes, targets, count)
-    rows = documents.drop(*new).withColumn("size", size).withColumn("_hash", hashed)
+    hash_, repeats, limit = spare_names(documents, "_hash", "_repeats", "_limit")
+    limits = limits.withColumnsRenamed({"repeats": repeats, "limit": limit})
+    rows = documents.drop(*new).withColumn("size", size).withColumn(hash_, hashed)
     rows = _by_source(rows, limits, count).withColumn(
-        "copies", F.col("repeats") + F.when(F.col("_hash") < F.col("limit"), 1).otherwise(0))
+        "copies", F.col(repeats) + F.when(F.col(hash_) < F.col(limit), 1).otherwise(0))
     return (rows.withColumn("taken", F.col("copies") * F.col("size"))
             .select(*[c for c in documents.columns if c not in new], *new))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm import text as T
 from kestrel.llm.components import connected_components
-from kestrel.llm.staging import staged
+from kestrel.llm.staging import spare_names, staged
 
 BANDS, BAND_ROWS = 32, 8       # a pair at 0.85 is proposed with probability 0.99996, one at 0.5 with 0.12
 BLOCK_SHINGLES = 2_000_000     # shingles compared in one piece of work: 16 MB
@@ -248,10 +248,11 @@ def without_near_duplicates(documents: DataFrame, percent: int = 80) -> DataFram
     keys = staged(rows.join(first, "group_id").groupBy("doc_id", "text_hash").agg(
         F.max(F.col("row_id") == F.col("first_row")).alias("stays"), F.count("*").alias("n")).where("n > 1 or not stays"),
         "dropped")
-    keys = keys.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "stays")
-    match = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    id_, hash_ = spare_names(documents, "_id", "_hash")
+    keys = keys.select(F.col("doc_id").alias(id_), F.col("text_hash").alias(hash_), F.col("stays").alias("_stays"))
+    match = F.col("doc_id").eqNullSafe(F.col(id_)) & (F.xxhash64("text") == F.col(hash_))
     kept = documents.join(keys, match, "left_anti")
-    repeated = keys.where("stays")
+    repeated = keys.where("_stays")
     if not repeated.isEmpty():
         kept = kept.unionByName(documents.join(repeated, match, "left_semi").dropDuplicates(["doc_id", "text"]))
     return kept

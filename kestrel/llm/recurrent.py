@@ -12,7 +12,7 @@ import numpy as np
 HIDDEN, CLASSES, MEMBERS = 16, 32, 32
 UNITS = CLASSES * MEMBERS
 STREAMS, WINDOW = 256, 16  # sequences trained side by side, and steps that gradients go back
-RATE = 0.005
+RATE = 0.02
 
 _SHAPES = {
     "inputs": (UNITS, 3 * HIDDEN), "recurrent": (HIDDEN, 3 * HIDDEN),

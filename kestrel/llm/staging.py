@@ -16,3 +16,14 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = scratch_table_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def spare_names(df: DataFrame, *names: str) -> list[str]:
+    """The given names, lengthened where ``df`` has a column of that name already."""
+    taken = {c.lower() for c in df.columns}
+    out = []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        out.append(name)
+    return out

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.llm.staging import spare_names
+
 PARTS = 16  # of the captures of one domain and month
 
 HOST = r"^[a-z][a-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:]+)"
@@ -66,12 +68,13 @@ def filter_urls(captures: DataFrame, entries: DataFrame) -> DataFrame:
     intervals = (validity_intervals(entries).where(start <= end)
                  .withColumn("month", F.explode(F.sequence(start, end)))
                  .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long")))))
+    host_, at = spare_names(captures, "_host", "_at")
     verdicts = (asked.join(intervals, ["domain", "month", "part"])
                 .where("fetched_at >= since and (until is null or fetched_at < until)")
-                .groupBy(F.col("host").alias("_host"), F.col("fetched_at").alias("_at"))
+                .groupBy(F.col("host").alias(host_), F.col("fetched_at").alias(at))
                 .agg(F.sort_array(F.collect_set("list_name")).alias("lists"),
                      F.max_by("domain", F.length("domain")).alias("domain")))
-    joined = captures.join(verdicts, (F.col("host") == F.col("_host")) & (F.col("fetched_at") == F.col("_at")), "left")
+    joined = captures.join(verdicts, (F.col("host") == F.col(host_)) & (F.col("fetched_at") == F.col(at)), "left")
     return (joined.withColumn("blocked", F.col("lists").isNotNull())
             .withColumn("lists", F.coalesce("lists", F.array().cast("array<string>")))
             .select(*[c for c in captures.columns if c != "host"], *new))
