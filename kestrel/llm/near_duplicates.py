@@ -215,7 +215,8 @@ def near_duplicates(documents: DataFrame, percent: int = 85, shingle: int = 5,
                .withColumn("block", F.expr("pmod(xxhash64(node), blocks)").cast("int"))
                .select("root", "block", "blocks", "node", F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")))
     texts = staged(
-        rows.join(members, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
+        # The members grow with the corpus, so they are never sent whole to every task.
+        rows.join(members.hint("merge"), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
         .select("root", "block", "blocks", "node", "text")
         .mapInArrow(_set_maker(shingle), "root long, block int, blocks int, node long, shingles binary"), "shingles")
     texts = texts.withColumn("part", F.lit(0))
