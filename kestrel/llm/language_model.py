@@ -78,6 +78,15 @@ class Vocabulary:
     unit_counts: np.ndarray
     end_unit: int
 
+    def __post_init__(self):
+        self.own = np.flatnonzero(~np.isin(self.units, self.ending_units))
+
+    def units_of(self, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        """The unit of each word, from the few words that have their own."""
+        words = self.words[self.own]
+        at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
+        return np.where(words[at] == hashes, self.units[self.own[at]], self.ending_units[endings])
+
     def look_up(self, hashes: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(place in the table, whether it is there, unit) of each word."""
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
@@ -91,7 +100,16 @@ def _vocabulary(counted: DataFrame) -> Vocabulary:
     tokens, distinct, once, twice = (int(x or 0) for x in total)
     discount = min(0.95, max(0.1, once / (once + 2 * twice + 1)))
     end = np.int64(END.view(np.int64))
-    top = counted.orderBy((F.col("word") != int(end)), F.desc("n"), "word").limit(TABLE_WORDS).toPandas()
+    # The counts' histogram gives the lowest count whose words fit into the table, so no task sends more than that.
+    size = F.floor(16 * F.log2("n"))
+    least, room = None, TABLE_WORDS - 1
+    for r in counted.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
+        if r["count"] > room:
+            break
+        least, room = r["size"], room - r["count"]
+    frequent = (F.col("word") == int(end)) | (size >= least if least is not None else F.lit(False))
+    top = counted.where(frequent).toPandas()
+    top = top.iloc[np.lexsort((top["word"], -top["n"], top["word"] != end))]
     words, ending, n = (top[c].to_numpy(dtype=np.int64) for c in ("word", "ending", "n"))
     own = min(len(words), OWN_UNITS)
     by_ending = np.zeros((ENDINGS, 2))
@@ -131,7 +149,7 @@ def _train(documents: DataFrame, vocabulary, flat: np.ndarray, rounds: int) -> n
             for batch in batches:
                 hashes, endings, _ = _tokens(batch.column("text"))
                 if len(hashes):
-                    trainer.train(vocabulary.value.look_up(hashes, endings)[2], vocabulary.value.end_unit)
+                    trainer.train(vocabulary.value.units_of(hashes, endings), vocabulary.value.end_unit)
                     n += len(hashes)
             if n:
                 yield pa.RecordBatch.from_arrays(

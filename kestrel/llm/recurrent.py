@@ -11,8 +11,8 @@ import numpy as np
 
 HIDDEN, CLASSES, MEMBERS = 16, 32, 32
 UNITS = CLASSES * MEMBERS
-STREAMS, WINDOW = 256, 16  # sequences trained side by side, and steps that gradients go back
-RATE = 0.02
+STREAMS, WINDOW = 512, 16  # sequences trained side by side, and steps that gradients go back
+RATE = 0.04
 
 _SHAPES = {
     "inputs": (UNITS, 3 * HIDDEN), "recurrent": (HIDDEN, 3 * HIDDEN),
@@ -97,35 +97,43 @@ class Trainer:
             h = self._window(np.maximum(before[at:at + WINDOW], 0), streams[at:at + WINDOW], h, end)
 
     def _window(self, inputs: np.ndarray, targets: np.ndarray, h: np.ndarray, end: int) -> np.ndarray:
-        w, steps, states = self.w, [], []
-        for unit in inputs:
-            alive = (unit != end)[:, None].astype(np.float32)
-            h = h * alive
-            after, *parts = _step(w, unit, h)
-            steps.append((unit, h, alive, *parts))
-            states.append(after)
-            h = after
-        flat_states, flat_targets = np.concatenate(states), targets.reshape(-1)
+        w, shape = self.w, (*inputs.shape, HIDDEN)
+        prior, reset, keep, new, inner, after = (np.empty(shape, dtype=np.float32) for _ in range(6))
+        alive = (inputs != end)[:, :, None].astype(np.float32)
+        for t, unit in enumerate(inputs):
+            np.multiply(h, alive[t], out=prior[t])
+            after[t], reset[t], keep[t], new[t], inner[t] = _step(w, unit, prior[t])
+            h = after[t]
+        states, flat_targets = after.reshape(-1, HIDDEN), targets.reshape(-1)
         real = np.flatnonzero(flat_targets >= 0)
         grads = np.zeros_like(self.flat)
         g = _views(grads)
-        to_states = np.zeros_like(flat_states)
-        to_states[real] = self._output_gradients(g, flat_states[real], flat_targets[real])
-        to_states = to_states.reshape(len(inputs), -1, HIDDEN)
-        carried, to_inputs = np.zeros_like(h), []
-        for (unit, prior, alive, reset, keep, new, inner), own in zip(reversed(steps), to_states[::-1]):
-            d = own + carried
-            d_new = d * (1 - keep) * (1 - new * new)
-            d_x = np.concatenate([d_new * inner * reset * (1 - reset), d * (prior - new) * keep * (1 - keep), d_new], axis=1)
-            d_u = np.concatenate([d_x[:, :2 * HIDDEN], d_new * reset], axis=1)
-            g["recurrent"] += prior.T @ d_u
-            carried = (d * keep + d_u @ w["recurrent"].T) * alive
-            to_inputs.append(d_x)
-        used = inputs[::-1].reshape(-1)
+        own = np.zeros_like(states)
+        own[real] = self._output_gradients(g, states[real], flat_targets[real])
+        own = own.reshape(shape)
+        by_new = (1 - keep) * (1 - new * new)
+        by_keep = (prior - new) * keep * (1 - keep)
+        by_reset = inner * reset * (1 - reset)
+        to_inputs = np.empty((*inputs.shape, 3 * HIDDEN), dtype=np.float32)  # gradients of the gates' inputs
+        to_inner = np.empty_like(to_inputs)                                  # and of what the state adds to them
+        carried, back = np.zeros_like(h), np.ascontiguousarray(w["recurrent"].T)
+        for t in range(len(inputs) - 1, -1, -1):
+            d = own[t] + carried
+            x, u = to_inputs[t], to_inner[t]
+            d_new = d * by_new[t]
+            x[:, 2 * HIDDEN:] = d_new
+            np.multiply(d_new, by_reset[t], out=x[:, :HIDDEN])
+            np.multiply(d, by_keep[t], out=x[:, HIDDEN:2 * HIDDEN])
+            u[:, :2 * HIDDEN] = x[:, :2 * HIDDEN]
+            np.multiply(d_new, reset[t], out=u[:, 2 * HIDDEN:])
+            carried = (d * keep[t] + u @ back) * alive[t]
+        g["recurrent"][:] = prior.reshape(-1, HIDDEN).T @ to_inner.reshape(-1, 3 * HIDDEN)
+        used = inputs.reshape(-1)
         order = np.argsort(used.astype(np.uint16), kind="stable")
         which, first = np.unique(used[order], return_index=True)
-        g["inputs"][which] = np.add.reduceat(np.concatenate(to_inputs)[order], first, axis=0)
-        self._update(grads / max(1, len(real)) * len(inputs))
+        g["inputs"][which] = np.add.reduceat(to_inputs.reshape(-1, 3 * HIDDEN)[order], first, axis=0)
+        grads *= np.float32(len(inputs) / max(1, len(real)))
+        self._update(grads)
         return h
 
     def _output_gradients(self, g: dict, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
