@@ -46,18 +46,18 @@ class ItemIndex:
 
     def candidates(self, values: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Distinct (text, item) pairs that agree in a coordinate, as rows of two numbers."""
-        sizes, found = np.diff(rows), []
-        layouts = []
-        for size, (lowest, items) in self.classes.items():
-            n = -(-sizes // size)
+        found, layouts, length = [], [], 1
+        for size, (lowest, items) in self.classes.items():  # blocks of a class are runs of the smaller class's blocks
+            n = -(-np.diff(rows) // (size // length))
             first = np.concatenate([[0], np.cumsum(n)])
-            owner = np.repeat(np.arange(len(sizes)), n)
-            starts = rows[owner] + (np.arange(first[-1]) - first[owner]) * size
+            owner = np.repeat(np.arange(len(n)), n)
+            starts = rows[owner] + (np.arange(first[-1]) - first[owner]) * (size // length)
             layouts.append((starts, owner, np.flatnonzero(owner[1:] == owner[:-1]), lowest, items))
+            rows, length = first, size
         for k, factor in enumerate(_FACTORS):
-            scattered = values * factor
+            block = values * factor
             for starts, owner, inner, lowest, items in layouts:
-                block = np.minimum.reduceat(scattered, starts)
+                block = np.minimum.reduceat(block, starts)
                 window = block.copy()
                 window[inner] = np.minimum(block[inner], block[inner + 1])
                 left = np.searchsorted(lowest[k], window)

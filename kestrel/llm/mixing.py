@@ -9,16 +9,23 @@ of growing budgets are nested, and a rerun selects the same documents.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import with_global_position
+from kestrel.llm import text as T
 from kestrel.llm.staging import spare_names, staged
 
 BUCKET_BITS, LEVELS = 12, 4
 BROADCAST_SOURCES = 10_000  # sources whose thresholds may be sent to every task: less than a megabyte
 
-_WORDS = r"[^\x20\x09-\x0D]+"
+
+@F.arrow_udf("long")
+def word_count(text: pa.Array) -> pa.Array:
+    """Runs without ASCII white space; 0 for null."""
+    return pa.array(np.concatenate([words.counts() for _, _, words in T.slices(text, T.SPACED)] or [[]]), pa.int64())
 
 
 def _targets(sources: DataFrame, weights: tuple[int, ...], max_repeats: int) -> DataFrame:
@@ -90,7 +97,7 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_
     equal hashes and are taken alike. Columns that have one of the new names are replaced.
     """
     new = ["size", "source_size", "target", "copies", "taken"]
-    size = F.coalesce(F.regexp_count("text", F.lit(_WORDS)), F.lit(0)).cast("long")
+    size = word_count("text")
     hashed = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - BUCKET_BITS * LEVELS)
     sizes = staged(documents.select("source", size.alias("size"), hashed.alias("hash")), "sizes")
     targets = _targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats)
