@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from kestrel.functions.columns import with_global_position
 from kestrel.llm import text as T
@@ -22,7 +23,7 @@ BUCKET_BITS, LEVELS = 12, 4
 BROADCAST_SOURCES = 10_000  # sources whose thresholds may be sent to every task: less than a megabyte
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(LongType())
 def word_count(text: pa.Array) -> pa.Array:
     """Runs without ASCII white space; 0 for null."""
     return pa.array(np.concatenate([words.counts() for _, _, words in T.slices(text, T.SPACED)] or [[]]), pa.int64())
