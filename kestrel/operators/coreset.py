@@ -31,7 +31,8 @@ from kestrel.functions.distance import euclidean
 from kestrel.operators import geometry as G
 from kestrel.operators import kcenter as KC
 from kestrel.operators import kcenter_local as KL
-from kestrel.session import checkpoint_dir
+from kestrel.session import checkpoint_dir, scratch_table_dir
+from kestrel.sources.store import write_table
 
 cloudpickle.register_pickle_by_value(KL)
 
@@ -86,13 +87,15 @@ def _fft_distributed(pts: DataFrame, group: list[str], m: int, dim: int) -> Data
                 euclidean(F.col("coords"), F.col("_pc"), dim).alias("_md"), F.lit(0).alias("_nr"))
         .persist()
     )
-    active = set(picks)
+    active, old = set(picks), None
     for t in range(1, m):
         best = (
             state.groupBy(*group)
             .agg(F.max(F.struct("_md", (-F.col("_order")).alias("_no"), "point_id", "coords")).alias("_b"))
             .collect()
         )
+        if old is not None:
+            old.unpersist()  # only now is the state that was made from it filled
         new = {}
         for r in best:
             key = _key(r, group)
@@ -116,11 +119,12 @@ def _fft_distributed(pts: DataFrame, group: list[str], m: int, dim: int) -> Data
             nxt = nxt.checkpoint(eager=True)
         else:
             nxt = nxt.persist()
-        state.unpersist()
-        state = nxt
+        old, state = state, nxt
     counts = {(_key(r, group), int(r["_nr"])): int(r["n"])
               for r in state.groupBy(*group, "_nr").agg(F.sum("_w").alias("n")).collect()}
-    state.unpersist()
+    for frame in (old, state):
+        if frame is not None:
+            frame.unpersist()
     rows = [(*key, i, p[0], p[1], p[2], counts.get((key, i), 0))
             for key, ps in picks.items() for i, p in enumerate(ps)]
     return spark.createDataFrame(rows, _pick_schema(gs))
@@ -194,7 +198,9 @@ def coreset_kcenter(points: DataFrame, group: list[str], k: int, z: int, n_bucke
                     alpha: float = 2.0) -> tuple[DataFrame, DataFrame]:
     """Both rounds: returns ``(coreset, solution)``; the solution's columns are those of
     :func:`kestrel.operators.kcenter.solve`."""
-    coreset = weighted_coreset(points, group, k, z, n_buckets, dim)
+    # Written once: the solver reads the coreset several times.
+    coreset = write_table(weighted_coreset(points, group, k, z, n_buckets, dim),
+                          scratch_table_dir(points.sparkSession, "coreset"))
     return coreset, coreset_solve(coreset, group, k, z, dim, alpha)
 
 

@@ -18,7 +18,9 @@ from kestrel.functions.distance import coord, euclidean, normalized_coords
 CELL_BLOCK_ROWS = 4096
 # Leading coordinates used for the grid; the exact test always uses every coordinate.
 GRID_DIMS = 2
-_CELL_CLAMP = 1e15
+_CELL_CLAMP = 1e12
+# Cells are a little wider than the radius, so rounding never puts a pair within it two cells apart.
+_CELL_WIDTH = 1.001
 
 
 def with_unit_weights(points: DataFrame) -> DataFrame:
@@ -137,7 +139,7 @@ def uncovered(points: DataFrame, centers: DataFrame, group: list[str], radius: C
 
 
 def _cell(x: Column, r: Column) -> Column:
-    scaled = F.least(F.greatest(x / r, F.lit(-_CELL_CLAMP)), F.lit(_CELL_CLAMP))
+    scaled = F.least(F.greatest(x / (r * _CELL_WIDTH), F.lit(-_CELL_CLAMP)), F.lit(_CELL_CLAMP))
     return F.floor(scaled)
 
 
@@ -147,7 +149,7 @@ def radius_pairs(left: DataFrame, right: DataFrame, group: list[str], radius: Co
 
     ``left`` is ``[group..., id_a, coords_a]``, ``right`` is ``[group..., id_b, coords_b, ...]``;
     ``radius`` is a number or a column present on both sides (one value per group).
-    Both sides are laid on a grid of cells as wide as the radius over the leading
+    Both sides are laid on a grid of cells slightly wider than the radius over the leading
     coordinates; a left point meets the right points of its own and the neighbouring
     cells through an equi-join, then the exact distance decides. No pair is lost,
     since a gap in one coordinate never exceeds the distance. A cell with more than

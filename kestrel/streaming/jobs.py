@@ -1,17 +1,16 @@
 """Streaming jobs: popularity, hourly purchases and quarter-hour pickup counts.
 
 Each job reads a folder of Parquet files as they arrive (``readStream``), oldest file
-first, processes one micro-batch at a time with ``foreachBatch`` and keeps its state
-in epoch-versioned tables (:mod:`kestrel.streaming.state`) below ``work``; the
-stream's own checkpoint lives there too. ``run_*`` processes everything available
-and stops (``availableNow``), so calling it again after a stop resumes where the
-last committed batch ended.
-
-Windows are emitted once, when final: a window can receive no more counted rows
-once the stream's arrival time has passed the window's end plus the allowed
-lateness, and the input arrives in arrival-time order. Rows arriving later than
-that are dropped by an exact row test, so the result does not depend on where the
-batch boundaries fall.
+first. ``run_*`` processes everything available and stops (``availableNow``), so calling
+it again after a stop resumes where the last committed batch ended. The stream's
+checkpoint and its output lie below ``work``. Popularity keeps its table in versions
+(:mod:`kestrel.streaming.state`).
+
+The windowed counts are streaming aggregates with a watermark in append mode: a window is
+written once, when no counted row can come any more. An exact test of each row's arrival
+decides what is too late, so the result does not depend on where batches end. Input
+arrives in arrival order and events do not come from the future, which keeps the
+watermark behind every row that still counts.
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.operators import retail as R
-from kestrel.sources import store
 from kestrel.streaming import state
 
 
@@ -74,149 +72,72 @@ def run_streaming_popularity(spark: SparkSession, source: str, schema: T.StructT
     return current
 
 
-# -------------------------------------------------------------- windowed, final once
+# ---------------------------------------------------------------------- windowed counts
 
-def _windowed_job(spark: SparkSession, counted_rows, work: str, name: str, window_seconds: int,
-                  lateness_seconds: int, arrival: str, measures, distinct_key: str | None):
-    """Shared machinery of the windowed counts.
+def _window_end(ts: str, seconds: int):
+    """End of the UTC window of ``seconds`` that holds the column ``ts``."""
+    return F.timestamp_seconds((F.floor(F.unix_seconds(ts) / seconds) + 1) * seconds)
 
-    ``counted_rows(batch)`` turns a raw batch into counted rows with ``window_start``
-    and whatever ``measures`` sums; ``distinct_key`` names a column whose distinct
-    non-null values are counted per window. Open windows keep partial sums and, for
-    the distinct count, their distinct (window, key) pairs; a window is appended to
-    the output once the arrival time seen so far has reached its end plus the
-    lateness, and its state is dropped then.
-    """
-    sums_t, keys_t, out_t, wm_t = (f"{work}/{name}_{p}" for p in ("sums", "keys", "out", "watermark"))
-    sum_cols = [c for c, _ in measures]
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        rows = counted_rows(batch).persist()
-        part = rows.groupBy("window_start").agg(*[F.sum(expr).cast("long").alias(c) for c, expr in measures])
-        prev = state.previous(spark, sums_t, epoch)
-        sums = part if prev is None else prev.unionByName(part)
-        sums = sums.groupBy("window_start").agg(*[F.sum(c).cast("long").alias(c) for c in sum_cols])
-        keys = None
-        if distinct_key:
-            kp = rows.where(F.col(distinct_key).isNotNull()).select("window_start", distinct_key).distinct()
-            prev_k = state.previous(spark, keys_t, epoch)
-            keys = kp if prev_k is None else prev_k.unionByName(kp).distinct()
-        prev_wm = state.previous(spark, wm_t, epoch)
-        old_wm = prev_wm.collect()[0]["wm"] if prev_wm is not None else None
-        batch_max = batch.agg(F.max(arrival).alias("m")).collect()[0]["m"]
-        wm = max([t for t in (old_wm, batch_max) if t is not None], default=None)
-        final_at = F.col("window_start") + F.expr(f"INTERVAL {window_seconds + lateness_seconds} SECONDS")
-        is_final = F.lit(False) if wm is None else final_at <= F.lit(wm)
-        _emit(sums, keys, is_final, epoch)
-        state.write(sums.where(~is_final), sums_t, epoch)
-        if keys is not None:
-            state.write(keys.where(~is_final), keys_t, epoch)
-        state.write(spark.createDataFrame([(wm,)], "wm timestamp"), wm_t, epoch)
-        rows.unpersist()
-
-    def _emit(sums: DataFrame, keys: DataFrame | None, is_final, epoch: int) -> None:
-        done = sums.where(is_final)
-        if keys is not None:
-            n = keys.where(is_final).groupBy("window_start").agg(F.count(F.lit(1)).cast("long").alias("_nk"))
-            done = done.join(n, "window_start", "left").withColumn("_nk", F.coalesce("_nk", F.lit(0)).cast("long"))
-        state.write(done, out_t, epoch)
-
-    def flush() -> None:
-        """Emit the windows still open once the input is known to be complete."""
-        last = store._versions(spark, sums_t)
-        if not last:
-            return
-        epoch = last[-1] + 1
-        sums = state.previous(spark, sums_t, epoch)
-        keys = state.previous(spark, keys_t, epoch) if distinct_key else None
-        _emit(sums, keys, F.lit(True), epoch)
-        state.write(sums.limit(0), sums_t, epoch)
-        if keys is not None:
-            state.write(keys.limit(0), keys_t, epoch)
-
-    def output() -> DataFrame:
-        versions = store._versions(spark, out_t)
-        frames = [spark.read.parquet(store._version_path(out_t, v)) for v in versions]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
-
-    return handle, flush, output
+def hourly_purchases(lines: DataFrame) -> DataFrame:
+    """Purchase lines and distinct buyers per UTC hour of invoice time, lines up to one day late.
 
+    A line counts when ``quantity > 0`` and it was loaded before its hour's end plus 24
+    hours. Works on a stream and on a table. Buyers are first counted one by one, so no
+    hour's buyers are held in one row.
+    """
+    counted = lines.where((F.col("quantity") > 0)
+                          & (F.col("loaded_at") < _window_end("invoice_ts", 3600) + F.expr("INTERVAL 24 HOURS")))
+    buyers = (counted.withWatermark("invoice_ts", "24 hours")
+              .groupBy(F.window("invoice_ts", "1 hour").alias("hour"), "customer_id").agg(F.count("*").alias("n")))
+    return (buyers.groupBy(F.window(F.window_time("hour"), "1 hour").alias("w"))
+            .agg(F.sum("n").alias("n_lines"), F.count("customer_id").alias("n_customers"))
+            .select(F.col("w.start").alias("window_start"), "n_lines", "n_customers"))
 
-def run_hourly_purchases(spark: SparkSession, source: str, schema: T.StructType, work: str,
-                         files_per_batch: int = 1, complete: bool = True) -> DataFrame:
-    """Purchase lines and distinct buyers per UTC hour of invoice time, lines up to one day late.
 
-    A line counts when ``quantity > 0`` and it arrived (``loaded_at``) before its hour's
-    end plus 24 hours. Returns ``[window_start, n_lines, n_customers]``; with
-    ``complete`` the windows still open at the end of the input are emitted too.
+def pickup_counts(records: DataFrame) -> DataFrame:
+    """Pickups per UTC quarter hour, each reading once, records up to an hour late.
+
+    Only the earliest-received record of a ``point_id`` can count, and only when it arrived
+    before its quarter hour's end plus one hour. Copies carry the same reading, so they meet
+    in the same window. Works on a stream and on a table.
     """
-    hour, late = 3600, 24 * 3600
+    located = (F.col("lat").isNotNull() & F.col("lon").isNotNull()).cast("long")
+    on_time = F.col("received_at") < _window_end("pickup_ts", 900) + F.expr("INTERVAL 1 HOUR")
+    first = (records.withColumns({"located": located, "on_time": on_time}).withWatermark("pickup_ts", "1 hour")
+             .groupBy(F.window("pickup_ts", "15 minutes").alias("quarter"), "point_id")
+             .agg(F.min(F.struct("received_at", "on_time", "located")).alias("r")))
+    return (first.where("r.on_time").groupBy(F.window(F.window_time("quarter"), "15 minutes").alias("w"))
+            .agg(F.count("*").alias("n_pickups"), F.sum("r.located").alias("n_located"))
+            .select(F.col("w.start").alias("window_start"), "n_pickups", "n_located"))
+
+
+def _run_windowed(spark: SparkSession, source: str, schema: T.StructType, work: str, name: str, count, event: str,
+                  files_per_batch: int, complete: bool) -> DataFrame:
+    """Appends final windows to ``<work>/<name>``; ``complete`` adds those still open, which are never stored."""
+    path = f"{work}/{name}"
+    stream = count(_stream(spark, source, schema, files_per_batch))
+    query = (stream.writeStream.format("parquet").option("path", path)
+             .option("checkpointLocation", f"{work}/_stream_{name}").outputMode("append")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    final = spark.read.schema(stream.schema).parquet(path)
+    if not complete:
+        return final
+    rows = spark.read.schema(schema).parquet(source)
+    last = final.agg(F.max("window_start")).first()[0]
+    if last is not None:  # windows close in order, so only later ones can be open
+        rows = rows.where(F.col(event) >= F.lit(last))
+    return final.unionByName(count(rows).join(final.select("window_start"), "window_start", "left_anti"))
 
-    def counted(batch: DataFrame) -> DataFrame:
-        start = F.window("invoice_ts", "1 hour").start
-        rows = batch.where(F.col("quantity") > 0).withColumn("window_start", start)
-        limit = F.col("window_start") + F.expr(f"INTERVAL {hour + late} SECONDS")
-        return rows.where(F.col("loaded_at") < limit).select("window_start", "customer_id")
 
-    handle, flush, output = _windowed_job(spark, counted, work, "hourly", hour, late, "loaded_at",
-                                          [("n_lines", F.lit(1))], "customer_id")
-    _run(_stream(spark, source, schema, files_per_batch), work, handle, "hourly")
-    if complete:
-        flush()
-    return output().select("window_start", "n_lines", F.col("_nk").alias("n_customers"))
+def run_hourly_purchases(spark: SparkSession, source: str, schema: T.StructType, work: str,
+                         files_per_batch: int = 1, complete: bool = True) -> DataFrame:
+    """:func:`hourly_purchases` of the files that have arrived: ``[window_start, n_lines, n_customers]``."""
+    return _run_windowed(spark, source, schema, work, "hourly", hourly_purchases, "invoice_ts", files_per_batch, complete)
 
 
 def run_pickup_counts(spark: SparkSession, source: str, schema: T.StructType, work: str,
                       files_per_batch: int = 1, complete: bool = True) -> DataFrame:
-    """Pickups per UTC quarter hour, each reading once, records up to an hour late.
-
-    Only the earliest-received record of a ``point_id`` can count, and only when it
-    arrived before its quarter hour's end plus one hour. The ids seen are kept per
-    open window only: a re-sent copy carries the same reading, so once the window is
-    final every later copy would be too late anyway. Returns
-    ``[window_start, n_pickups, n_located]``.
-    """
-    quarter, late = 900, 3600
-    seen_t = f"{work}/pickups_seen"
-
-    def first_arrivals(batch: DataFrame, epoch: int) -> DataFrame:
-        first = (batch.groupBy("point_id")
-                 .agg(F.min(F.struct("received_at", "pickup_ts", "lat", "lon")).alias("_r"))
-                 .select("point_id", "_r.*"))
-        seen = state.previous(spark, seen_t, epoch)
-        if seen is not None:
-            first = first.join(seen.select("point_id"), "point_id", "left_anti")
-        return first.withColumn("window_start", F.window("pickup_ts", "15 minutes").start)
-
-    def counted_factory(epoch_box):
-        def counted(batch: DataFrame) -> DataFrame:
-            rows = epoch_box["rows"]
-            limit = F.col("window_start") + F.expr(f"INTERVAL {quarter + late} SECONDS")
-            return rows.where(F.col("received_at") < limit).select(
-                "window_start", (F.col("lat").isNotNull() & F.col("lon").isNotNull()).cast("long").alias("_loc"))
-        return counted
-
-    box = {}
-    handle_w, flush, output = _windowed_job(spark, counted_factory(box), work, "pickups", quarter, late,
-                                            "received_at", [("n_pickups", F.lit(1)), ("n_located", F.col("_loc"))],
-                                            None)
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        firsts = first_arrivals(batch, epoch).persist()
-        box["rows"] = firsts
-        handle_w(batch, epoch)
-        wm = state.latest(spark, f"{work}/pickups_watermark").collect()[0]["wm"]
-        prev = state.previous(spark, seen_t, epoch)
-        seen = firsts.select("point_id", "window_start")
-        seen = seen if prev is None else prev.unionByName(seen)
-        open_ = F.col("window_start") + F.expr(f"INTERVAL {quarter + late} SECONDS") > F.lit(wm)
-        state.write(seen.where(open_) if wm is not None else seen, seen_t, epoch)
-        firsts.unpersist()
-
-    _run(_stream(spark, source, schema, files_per_batch), work, handle, "pickups")
-    if complete:
-        flush()
-    return output().select("window_start", "n_pickups", "n_located")
+    """:func:`pickup_counts` of the files that have arrived: ``[window_start, n_pickups, n_located]``."""
+    return _run_windowed(spark, source, schema, work, "pickups", pickup_counts, "pickup_ts", files_per_batch, complete)

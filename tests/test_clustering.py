@@ -2,6 +2,7 @@
 brute-force search written independently in plain Python."""
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -187,3 +188,14 @@ def test_bad_parameters_rejected():
         KC.check_parameters(1, -1)
     with pytest.raises(ValueError):
         KC.check_parameters(1, 1, 0.0, 0)
+
+
+def test_radius_pairs_keep_points_that_rounding_moves_apart(spark):
+    """0.01 and -1e-20 lie within 0.01 of each other, although they are two cells of that width apart."""
+    rng = np.random.default_rng(5)
+    xs = [0.01, -1e-20, *np.round(rng.uniform(-0.05, 0.05, 60), 3).tolist()]
+    points = spark.createDataFrame([("s", i, [float(x), 0.0]) for i, x in enumerate(xs)],
+                                   "set_name string, point_id long, coords array<double>")
+    found = {(r.id_a, r.id_b) for r in G.pairs_within(points, ["set_name"], 0.01, 2).collect()}
+    near = lambda a, b: np.sqrt((a - b) * (a - b)) <= 0.01
+    assert found == {(i, j) for i, a in enumerate(xs) for j, b in enumerate(xs) if near(a, b)} and (0, 1) in found
