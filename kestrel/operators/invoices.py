@@ -29,19 +29,19 @@ def dedupe_lines(lines: DataFrame) -> DataFrame:
     return lines.select(*INVOICE_COLUMNS).distinct()
 
 
-def latest_versions(lines: DataFrame) -> DataFrame:
+def latest_versions(lines: DataFrame, columns: list[str] = INVOICE_COLUMNS) -> DataFrame:
     """The current state: per ``(transaction_id, line_no)`` the row with the greatest ``loaded_at``.
 
     ``max(struct(loaded_at, ...))`` is an ordinary aggregate, so it is combined
     map-side and does not depend on the order in which loads arrive; a load with an
-    older ``loaded_at`` never replaces a newer one.
+    older ``loaded_at`` never replaces a newer one. Only the wanted ``columns`` are shuffled.
     """
-    rest = [c for c in INVOICE_COLUMNS if c not in LINE_KEY and c != "loaded_at"]
+    rest = [c for c in columns if c not in LINE_KEY and c != "loaded_at"]
     return (
         lines.groupBy(*LINE_KEY)
         .agg(F.max(F.struct("loaded_at", *rest)).alias("_v"))
         .select(*LINE_KEY, *[F.col(f"_v.{c}").alias(c) for c in rest], F.col("_v.loaded_at").alias("loaded_at"))
-        .select(*INVOICE_COLUMNS)
+        .select(*columns)
     )
 
 

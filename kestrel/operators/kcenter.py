@@ -27,7 +27,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,10 +58,17 @@ def check_parameters(k: int, z: int, alpha: float = 0.0, n_buckets: int | None =
         raise ValueError("the number of buckets L must be an integer >= 1")
 
 
-def _first_rows(points: DataFrame, group: list[str], order: str, m: int) -> DataFrame:
-    """The first ``m`` rows of each group by ``order``; planned as a per-task group limit."""
-    w = Window.partitionBy(*group).orderBy(order)
-    return points.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= m)
+def _first_rows(points: DataFrame, group: list[str], order: str | Column, m: int | Column) -> DataFrame:
+    """The first ``m`` rows of each group by ``order``, numbered from 1 in ``_rn``.
+
+    Each input partition ranks its own rows first and passes on at most ``m`` of a group,
+    so no task sorts a whole group, however large ``m`` is.
+    """
+    rows = points.withColumn("_part", F.spark_partition_id())
+    for keys in ([*group, "_part"], group):
+        w = Window.partitionBy(*keys).orderBy(order)
+        rows = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= m)
+    return rows.drop("_part")
 
 
 def _half_min_distance(head: DataFrame, group: list[str], dim: int) -> DataFrame:
@@ -102,21 +109,20 @@ def objective_from_distances(dists: DataFrame, group: list[str], z: int, drop_ti
     largest distance, counting repeats (null when ``n <= z``). With ``drop_ties`` every
     point tied with the ``z`` largest is set aside too: the largest value strictly
     below the ``z``-th largest (the maximum for ``z = 0``; null when nothing remains).
-    The ranking keeps at most ``z + 1`` rows per group in each task before the shuffle.
     """
     ungrouped = not group
     if ungrouped:
         # One constant group; Catalyst removes the constant from the plan's keys.
         dists, group = dists.withColumn("_g", F.lit(1)), ["_g"]
     counts = dists.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy(*group).orderBy(F.col("distance").desc())
+    farthest = F.col("distance").desc()
     if not drop_ties:
-        top = dists.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") == z + 1)
+        top = _first_rows(dists, group, farthest, z + 1).where(F.col("_rn") == z + 1)
         obj = top.select(*group, F.col("distance").alias("objective"))
     elif z == 0:
         obj = dists.groupBy(*group).agg(F.max("distance").alias("objective"))
     else:
-        t = (dists.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") == z)
+        t = (_first_rows(dists, group, farthest, z).where(F.col("_rn") == z)
              .select(*group, F.col("distance").alias("_t")))
         obj = (dists.join(F.broadcast(t), group).where(F.col("distance") < F.col("_t"))
                .groupBy(*group).agg(F.max("distance").alias("objective")))
@@ -166,7 +172,7 @@ def _local_radii(group: list[str]):
         pdf = pdf.sort_values("_order", kind="stable")
         pts = np.array(pdf["coords"].tolist(), dtype=np.float64)
         k, z = int(pdf["_k"].iloc[0]), int(pdf["_z"].iloc[0])
-        r0 = KL.initial_radius(pts, k, z)
+        r0 = 0.0 if pdf["_repeats"].iloc[0] else KL.initial_radius(pts, k, z)
         rz = KL.zero_rule_radius(pts, k, z) if r0 == 0 else 0.0
         keys = {g: pdf[g].iloc[0] for g in group}
         return pd.DataFrame([{**keys, "_r0": r0, "_rz": rz, "_total": int(pdf["weight"].sum())}])
@@ -353,21 +359,26 @@ def solve(points: DataFrame, group: list[str], k: int, z: float, alpha: float, d
     if not has_z:
         pts = pts.withColumn("_z", F.lit(float(z)))
     pts = pts.withColumn("_order", F.col(order)).select(*group, "point_id", "coords", "weight", "_order", "_k", "_z")
-    sizes = (
-        pts.withColumn("_c", normalized_coords(F.col("coords")))
-        .groupBy(*group, "_c").agg(F.lit(1).alias("_one"))
-        .groupBy(*group).agg(F.count(F.lit(1)).alias("_distinct"))
-    )
-    pts = pts.join(sizes, group)
-    small = pts.where(F.col("_distinct") <= local_limit).drop("_distinct")
-    local = _solve_local(small, group, _group_schema(points, group), alpha, LOCAL_GUESS_BATCH)
-    big_keys = [tuple(r[g] for g in group) + (int(r["_k"]), float(r["_z"]))
-                for r in pts.where(F.col("_distinct") > local_limit).select(*group, "_k", "_z").distinct().collect()]
-    if not big_keys:
-        return local
-    big = pts.where(F.col("_distinct") > local_limit).drop("_distinct")
-    dist = _solve_distributed(big, group, _group_schema(points, group), big_keys, alpha, dim)
-    return local.unionByName(dist)
+    # Points at one place act as one with their summed weight, so a task gets distinct points
+    # only. Just the first guess looks at single points: it is 0 if the first ones hold a repeat.
+    n_first = F.col("_k") + F.col("_z").cast("long") + 1 if has_k or has_z else int(k) + int(z) + 1
+    firsts = _first_rows(pts, group, "_order", n_first).groupBy(*group).agg(
+        (F.count_distinct(normalized_coords(F.col("coords"))) < F.count(F.lit(1))).alias("_repeats"),
+        F.first("_k").alias("_k"), F.first("_z").alias("_z"))
+    places = _collapse_ordered(pts, group, "_order").withColumnRenamed("_pid", "point_id").persist()
+    sizes = places.groupBy(*group).agg(F.count(F.lit(1)).alias("_distinct"))
+    groups = firsts.join(sizes, group).persist()
+    small = places.join(groups.where(F.col("_distinct") <= local_limit).drop("_distinct"), group)
+    result = _solve_local(small, group, _group_schema(points, group), alpha, LOCAL_GUESS_BATCH)
+    large = groups.where(F.col("_distinct") > local_limit)
+    large_keys = [tuple(r[g] for g in group) + (int(r["_k"]), float(r["_z"])) for r in large.collect()]
+    if large_keys:
+        found = _solve_distributed(pts.join(large.select(*group), group), group, _group_schema(points, group),
+                                   large_keys, alpha, dim)
+        result = result.unionByName(found)
+    groups.unpersist()
+    places.unpersist()
+    return result
 
 
 def _solve_distributed(pts: DataFrame, group: list[str], group_schema: list[T.StructField],
@@ -444,14 +455,10 @@ def _solve_distributed(pts: DataFrame, group: list[str], group_schema: list[T.St
 def greedy_cover(points: DataFrame, group: list[str], k: int, r: float, alpha: float, dim: int,
                  order: str = "point_id", local_limit: int = LOCAL_GROUP_LIMIT) -> DataFrame:
     """One greedy cover at a fixed radius for every group: ``[group..., rank, point_id, uncovered_weight]``."""
-    pts = (points.withColumn("_order", F.col(order)).withColumn("_k", F.lit(int(k))).withColumn("_r", F.lit(float(r)))
-           .select(*group, "point_id", "coords", "weight", "_order", "_k", "_r"))
-    sizes = (
-        pts.withColumn("_c", normalized_coords(F.col("coords")))
-        .groupBy(*group, "_c").agg(F.lit(1).alias("_one"))
-        .groupBy(*group).agg(F.count(F.lit(1)).alias("_distinct"))
-    )
-    pts = pts.join(sizes, group)
+    pts = (_collapse_ordered(points.withColumn("_order", F.col(order)), group, "_order")
+           .withColumnRenamed("_pid", "point_id")
+           .withColumn("_k", F.lit(int(k))).withColumn("_r", F.lit(float(r))))
+    pts = pts.join(pts.groupBy(*group).agg(F.count(F.lit(1)).alias("_distinct")), group)
     gs = _group_schema(points, group)
     schema = T.StructType(gs + [T.StructField("rank", T.IntegerType()), T.StructField("point_id", T.LongType()),
                                 T.StructField("uncovered_weight", T.LongType())])
@@ -461,12 +468,12 @@ def greedy_cover(points: DataFrame, group: list[str], k: int, r: float, alpha: f
     keys = [tuple(r_[g] for g in group) for r_ in big.select(*group).distinct().collect()]
     if not keys:
         return local
-    base = _collapse_ordered(big, group, "_order").persist()
+    base = big.persist()
     solver_base = base.select(*group, F.col("_order").alias("point_id"), "coords", "weight")
     picks, after = _greedy_distributed(solver_base, group, gs, {key: float(r) for key in keys},
                                        {key: int(k) for key in keys}, alpha, dim)
     rows = [(*key, i, oid, after[key][i]) for key in keys for i, (oid, _) in enumerate(picks[key])]
     res = points.sparkSession.createDataFrame(rows, schema)
-    order_to_id = base.select(*group, F.col("_order").alias("point_id"), "_pid")
+    order_to_id = base.select(*group, F.col("_order").alias("point_id"), F.col("point_id").alias("_pid"))
     return (res.join(order_to_id, [*group, "point_id"], "left").withColumn("point_id", F.col("_pid"))
             .select(*[f.name for f in schema.fields]))

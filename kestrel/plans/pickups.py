@@ -51,7 +51,7 @@ def uncovered_points(spark: SparkSession, folder: str, radius: float = 0.02) ->
     clean = P.clean_pickups(T.pickup_points(spark, folder))
     pts = P.pickup_point_set(clean)
     far = G.uncovered_by_fixed(pts, REFERENCE_CENTERS, radius)
-    return far.join(clean, "point_id").select("point_id", "lat", "lon")
+    return far.select("point_id", F.get("coords", F.lit(0)).alias("lat"), F.get("coords", F.lit(1)).alias("lon"))
 
 
 def kcenter_objective(spark: SparkSession, folder: str, z: int = 100) -> DataFrame:
@@ -102,10 +102,9 @@ def hotspot_run(points: DataFrame, group: list[str], k: int, z: int, n_buckets:
         pts.count()
     timings["load"] = time.time() - t0
     t0 = time.time()
-    coreset = CS.weighted_coreset(pts, group, k, z, n_buckets, dim)
-    if persist:
-        coreset = coreset.persist()
-        coreset.count()
+    # Written once: the solver reads the coreset several times.
+    coreset = store.write_table(CS.weighted_coreset(pts, group, k, z, n_buckets, dim),
+                                scratch_table_dir(points.sparkSession, "coreset"))
     timings["round1"] = time.time() - t0
     t0 = time.time()
     sol = CS.coreset_solve(coreset, group, k, z, dim)
@@ -138,6 +137,16 @@ def hotspot_run(points: DataFrame, group: list[str], k: int, z: int, n_buckets:
     return HotspotRun(pts, coreset, sol, report, timings)
 
 
+def finish(run: HotspotRun, target: str) -> DataFrame:
+    """Write a run's report to ``<target>/report`` and the seconds of its phases to
+    ``<target>/phase_seconds``, and release what it cached."""
+    report = store.write_table(run.report, f"{target}/report")
+    store.write_report(phase_seconds(run), f"{target}/phase_seconds")
+    for cached in (run.report, run.solution, run.points):
+        cached.unpersist()
+    return report
+
+
 def coreset_kcenter_report_run(spark: SparkSession, folder: str, k: int = HOTSPOT_K, z: int = HOTSPOT_Z,
                                n_buckets: int = HOTSPOT_L) -> HotspotRun:
     KC.check_parameters(k, z, 2.0, n_buckets)
@@ -145,10 +154,10 @@ def coreset_kcenter_report_run(spark: SparkSession, folder: str, k: int = HOTSPO
 
 
 def coreset_kcenter_report(spark: SparkSession, folder: str, k: int = HOTSPOT_K, z: int = HOTSPOT_Z,
-                           n_buckets: int = HOTSPOT_L) -> DataFrame:
-    """One row: the hotspot clustering of all clean pickups and its cost."""
+                           n_buckets: int = HOTSPOT_L, target: str | None = None) -> DataFrame:
+    """One row: the hotspot clustering of all clean pickups and its cost (see :func:`finish`)."""
     run = coreset_kcenter_report_run(spark, folder, k, z, n_buckets)
-    return run.report.drop("set_name")
+    return finish(run, target or scratch_table_dir(spark, "hotspot_report")).drop("set_name")
 
 
 def _hotspots(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,7 +218,7 @@ def monthly_pickup_hotspots(spark: SparkSession, folder: str) -> DataFrame:
 def outlier_budget_sweep(spark: SparkSession, folder: str, zs: tuple[int, ...] = (0, 10, 100, 1000),
                          k: int = HOTSPOT_K, n_buckets: int = HOTSPOT_L) -> DataFrame:
     """Cost of the hotspot clustering for each outlier budget, each with its own coreset."""
-    pts = _points(spark, folder).persist()
+    pts = store.write_table(_points(spark, folder), scratch_table_dir(spark, "sweep_points"))
     out = None
     for z in zs:
         run = hotspot_run(pts, GROUP, k, z, n_buckets, persist=False)
@@ -221,7 +230,7 @@ def outlier_budget_sweep(spark: SparkSession, folder: str, zs: tuple[int, ...] =
 def bucket_count_sweep(spark: SparkSession, folder: str, ls: tuple[int, ...] = (1, 4, 16, 64),
                        k: int = HOTSPOT_K, z: int = HOTSPOT_Z) -> DataFrame:
     """Coreset size, centers, radius and cost of the hotspot clustering for each ``L``."""
-    pts = _points(spark, folder).persist()
+    pts = store.write_table(_points(spark, folder), scratch_table_dir(spark, "sweep_points"))
     out = None
     for n_buckets in ls:
         run = hotspot_run(pts, GROUP, k, z, n_buckets, persist=False)
@@ -232,10 +241,9 @@ def bucket_count_sweep(spark: SparkSession, folder: str, ls: tuple[int, ...] = (
     return out
 
 
-def report_timings(run: HotspotRun) -> DataFrame:
-    """The phase timings of a run as one row."""
+def phase_seconds(run: HotspotRun) -> DataFrame:
+    """The seconds that each phase of a run took, as one row."""
     spark = run.points.sparkSession
     t = run.timings
     return spark.createDataFrame([(t.get("load"), t.get("round1"), t.get("round2"), t.get("objective"))],
                                  "load double, round1 double, round2 double, objective double")
-

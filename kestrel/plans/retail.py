@@ -7,9 +7,7 @@ a DataFrame; jobs that keep a table write it below the session's checkpoint fold
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import join_one_row, utc_date
@@ -25,21 +23,17 @@ REPORT_COUNTRY = "united_kingdom"
 REPORT_TOP = 20
 
 
-@dataclass
-class PopularityReport:
-    """The report rows and the two counts it prints."""
-    rows: DataFrame
-    counts: DataFrame
-
-
-def popularity_report_job(lines: DataFrame, h: int, country: str) -> PopularityReport:
-    return PopularityReport(R.popularity_report(lines, h, country), R.transaction_counts(lines, country))
-
-
 def popularity_report(spark: SparkSession, folder: str, country: str = REPORT_COUNTRY,
-                      h: int = REPORT_TOP) -> DataFrame:
-    """Top ``h`` products by distinct buyers in one country."""
-    return popularity_report_job(T.invoice_lines(spark, folder), h, country).rows
+                      h: int = REPORT_TOP, target: str | None = None) -> DataFrame:
+    """Top ``h`` products by distinct buyers in one country.
+
+    The number of input rows and of distinct qualifying pairs are logged and written to
+    ``<target>/counts``.
+    """
+    lines = T.invoice_lines(spark, folder)
+    base = target or scratch_table_dir(spark, "popularity_report")
+    store.write_report(R.transaction_counts(lines, country), f"{base}/counts")
+    return R.popularity_report(lines, h, country)
 
 
 def filter_purchases(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,27 +106,19 @@ def dedupe_invoice_lines(spark: SparkSession, folder: str, target: str | None =
     return store.write_table(I.dedupe_lines(T.invoice_lines(spark, folder)), path)
 
 
-def load_batches(lines: DataFrame, unit: str = "month") -> list[str]:
-    """The load periods present in the data, oldest first (one small aggregate)."""
-    fmt = "yyyy-MM" if unit == "month" else "yyyy-MM-dd"
-    key = F.date_format(utc_date(F.col("loaded_at")), fmt)
-    return [r[0] for r in lines.select(key.alias("k")).distinct().orderBy("k").collect()]
-
-
-def _period(unit: str):
-    fmt = "yyyy-MM" if unit == "month" else "yyyy-MM-dd"
-    return F.date_format(utc_date(F.col("loaded_at")), fmt)
+def _month(ts: str) -> Column:
+    return F.trunc(utc_date(F.col(ts)), "month")
 
 
-def upsert_loads(spark: SparkSession, lines: DataFrame, target: str, unit: str = "month") -> DataFrame:
-    """Merge the loads into a table keyed by ``(transaction_id, line_no)``, oldest period first.
+def upsert_loads(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
+    """Merge the loads into a table keyed by ``(transaction_id, line_no)``, oldest month first.
 
-    Each merge keeps the latest ``loaded_at`` per key, so re-running a period or
+    Each merge keeps the latest ``loaded_at`` per key, so re-running a month or
     restarting after a stop leaves the same table.
     """
     current = None
-    for period in load_batches(lines, unit):
-        batch = lines.where(_period(unit) == period).select(*I.INVOICE_COLUMNS)
+    for row in lines.select(_month("loaded_at").alias("month")).distinct().orderBy("month").collect():
+        batch = lines.where(_month("loaded_at").eqNullSafe(F.lit(row.month))).select(*I.INVOICE_COLUMNS)
         current = store.merge_into(spark, target, batch, I.latest_versions)
     return current if current is not None else I.latest_versions(lines)
 
@@ -144,55 +130,44 @@ def upsert_invoice_lines(spark: SparkSession, folder: str, target: str | None =
 
 def current_popularity(spark: SparkSession, folder: str) -> DataFrame:
     """Popularity over the latest version of every invoice line."""
-    return R.product_popularity(I.latest_versions(T.invoice_lines(spark, folder)))
+    lines = T.invoice_lines(spark, folder)
+    return R.product_popularity(I.latest_versions(lines, ["product_id", "quantity", "customer_id", "country"]))
 
 
-def _pair_days(rows: DataFrame) -> DataFrame:
-    """Pair-day granularity of qualifying rows: what the pairs table keeps per merge."""
-    return (
-        R.qualifying(rows)
-        .groupBy("product_id", "customer_id", utc_date(F.col("invoice_ts")).alias("day"))
-        .agg(F.min("invoice_ts").alias("first_ts"), F.max("invoice_ts").alias("last_ts"))
-    )
-
+def merge_pair_days(lines: DataFrame, target: str) -> DataFrame:
+    """Upsert the load days found in ``lines`` into the pairs table; returns all of the table.
 
-def _merge_pair_days(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("product_id", "customer_id", "day").agg(
-        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+    The table has a partition for each UTC day of ``loaded_at``, holding that day's
+    ``[product_id, customer_id, day, first_ts, last_ts]``. Merging a day replaces its own
+    partition and touches no other, so a day can be merged again at any time, and many days
+    can be caught up in one job. ``lines`` must hold all rows of the days in it.
+    """
+    days = (
+        R.qualifying(lines)
+        .groupBy(utc_date(F.col("loaded_at")).alias("load_day"), "product_id", "customer_id",
+                 utc_date(F.col("invoice_ts")).alias("day"))
+        .agg(F.min("invoice_ts").alias("first_ts"), F.max("invoice_ts").alias("last_ts"))
     )
+    (days.repartition("load_day", F.pmod(F.hash("product_id", "customer_id"), F.lit(8)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_day").parquet(target))
+    return lines.sparkSession.read.schema(days.schema).parquet(target)
 
 
 def pairs_table(pair_days: DataFrame) -> DataFrame:
-    """``[product_id, customer_id, first_purchase_ts, last_purchase_ts, n_days]`` from pair-days."""
-    return pair_days.groupBy("product_id", "customer_id").agg(
+    """``[product_id, customer_id, first_purchase_ts, last_purchase_ts, n_days]`` over all load days."""
+    per_day = pair_days.groupBy("product_id", "customer_id", "day").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+    return per_day.groupBy("product_id", "customer_id").agg(
         F.min("first_ts").alias("first_purchase_ts"),
         F.max("last_ts").alias("last_purchase_ts"),
-        F.count(F.lit(1)).cast("int").alias("n_days"),
+        F.count("day").cast("int").alias("n_days"),
     )
 
 
-def merge_pair_loads(spark: SparkSession, lines: DataFrame, target: str, unit: str = "day") -> DataFrame:
-    """Merge each load period's qualifying rows into the pairs table, oldest first.
-
-    The table keeps one row per pair and invoice day, so merging is a min/max and a
-    distinct: idempotent, and re-merging a period leaves the table unchanged.
-    """
-    current = None
-    for period in load_batches(lines, unit):
-        batch = _pair_days(lines.where(_period(unit) == period))
-        current = store.merge_into(spark, target, batch, _merge_pair_days)
-    return pairs_table(current if current is not None else _pair_days(lines))
-
-
-def daily_pair_merge(spark: SparkSession, folder: str, target: str | None = None,
-                     unit: str = "month") -> DataFrame:
-    """Distinct purchase pairs with first and last purchase time and days bought.
-
-    Run as a catch-up over the whole table, loads are merged a month of load days at a
-    time; a daily schedule passes ``unit='day'``. The final table is the same either way.
-    """
+def daily_pair_merge(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Distinct purchase pairs with first and last purchase time and days bought, merged by load day."""
     path = target or scratch_table_dir(spark, "pair_days")
-    return merge_pair_loads(spark, T.invoice_lines(spark, folder), path, unit)
+    return pairs_table(merge_pair_days(T.invoice_lines(spark, folder), path))
 
 
 def ingest_feed_files(spark: SparkSession, feed: DataFrame, target: str) -> DataFrame:
@@ -246,7 +221,16 @@ def feed_counts(feed: DataFrame) -> DataFrame:
     return join_one_row(n_lines, pairs)
 
 
-def popularity_report_from_feed(spark: SparkSession, folder: str, country: str = "all", h: int = 20) -> DataFrame:
-    """The whole popularity report straight from the feed files."""
-    rows, _ = FD.parse_feed(T.retail_feed(spark, folder))
+def popularity_report_from_feed(spark: SparkSession, folder: str, country: str = "all", h: int = 20,
+                                target: str | None = None) -> DataFrame:
+    """The whole popularity report straight from the feed files.
+
+    Lines that do not parse go to ``<target>/quarantine``; the number of non-blank lines and
+    of distinct pairs are logged and written to ``<target>/counts``.
+    """
+    base = target or scratch_table_dir(spark, "feed_report")
+    feed = T.retail_feed(spark, folder)
+    rows, rejects = FD.parse_feed(feed)
+    store.write_table(rejects, f"{base}/quarantine")
+    store.write_report(feed_counts(feed), f"{base}/counts")
     return R.popularity_report(rows, h, country)

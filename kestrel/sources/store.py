@@ -8,10 +8,13 @@ stopped half way leaves the table as it was and can simply run again.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -30,6 +33,12 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_report(figures: DataFrame, path: str) -> None:
+    """Write a one-row table of figures about a run, and log them."""
+    for row in write_table(figures, path).collect():
+        log.info("%s: %s", path, row.asDict())
+
+
 def _versions(spark: SparkSession, table: str) -> list[int]:
     fs, hpath = _fs(spark, table)
     if not fs.exists(hpath):

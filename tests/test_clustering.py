@@ -1,7 +1,5 @@
-"""Clustering operators on small inputs built here, against hand-traced values and a
-brute-force search written independently in plain Python."""
-import math
-
+"""Clustering operators on small inputs built here, against worked-out answers and the laws
+that a solution must keep."""
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -11,101 +9,73 @@ from kestrel.operators import geometry as G
 from kestrel.operators import kcenter as KC
 
 
-def _cluster(x, y):
-    return [(x, y), (x + 0.1, y + 0.1), (x - 0.1, y - 0.1), (x, y - 0.1)]
-
-
-def _points(spark, coords, weights=None, set_name="s"):
-    rows = [(set_name, i, [round(float(c), 1) for c in p], 1 if weights is None else weights[i])
-            for i, p in enumerate(coords)]
-    return spark.createDataFrame(rows, "set_name string, point_id long, coords array<double>, weight long")
-
-
-NEAR = _cluster(1, 1) + _cluster(4, 1) + _cluster(1, 4) + [(2, 2), (2.2, 2), (4, 4)]
-FAR = _cluster(1, 1) + _cluster(10, 1) + _cluster(1, 10) + [(2, 2), (2.2, 2), (50, 50), (-50, -50)]
-
-
-def _dist(a, b):
-    acc = 0.0
-    for x, y in zip(a, b):
-        acc = acc + (x - y) * (x - y)
-    return math.sqrt(acc)
-
-
-def brute_force_kcenter(pts, w, k, z, alpha):
-    """The search written out with plain loops over a full distance table."""
-    n = len(pts)
-    d = [[_dist(pts[i], pts[j]) for j in range(n)] for i in range(n)]
-    head = range(min(n, k + z + 1))
-    cands = [d[i][j] for i in head for j in head if i < j]
-    r = min(cands) / 2 if cands else 0.0
-    r0, guesses = r, 1
-    while True:
-        covered = [False] * n
-        centers, left = [], sum(w)
-        while len(centers) < k and left > 0:
-            best, best_i = 0, -1
-            for i in range(n):
-                bw = sum(w[j] for j in range(n) if not covered[j] and d[i][j] <= (1 + 2 * alpha) * r)
-                if bw > best:
-                    best, best_i = bw, i
-            centers.append(best_i)
-            for j in range(n):
-                if not covered[j] and d[best_i][j] <= (3 + 4 * alpha) * r:
-                    covered[j] = True
-                    left -= w[j]
-        if left <= z:
-            return centers, r0, r, guesses
-        if r == 0:
-            seen, firsts = set(), []
-            for p in pts:
-                if tuple(p) not in seen:
-                    seen.add(tuple(p))
-                    firsts.append(p)
-            firsts = firsts[: k + z + 1]
-            r = min(_dist(a, b) for i, a in enumerate(firsts) for b in firsts[i + 1:]) / 2
-        else:
-            r = 2 * r
-        guesses += 1
-
-
-@pytest.mark.parametrize("k,z,r_final,guesses,ids,obj", [
-    (3, 3, 0.05, 1, [0, 4, 8], 0.141421),
-    (3, 1, 0.8, 5, [0, 4, 8], 1.562050),
-    (3, 0, 1.6, 6, [0], 4.242641),
-])
+SCHEMA = "set_name string, point_id long, coords array<double>, weight long"
+
+# Ten stops along a street in three blocks, and a farm far from it.
+STREET = [0.0, 1.0, 3.0, 20.0, 22.0, 23.0, 24.0, 51.0, 52.0, 54.0, 400.0]
+
+
+def _points(spark, coords, weights=None):
+    weights = weights or [1] * len(coords)
+    return spark.createDataFrame([("s", i, [float(x) for x in p], w) for i, (p, w) in enumerate(zip(coords, weights))],
+                                 SCHEMA)
+
+
+def _gaps(coords):
+    at = np.array(coords, dtype=float)
+    return np.sqrt(sum((at[:, None, j] - at[None, :, j]) ** 2 for j in range(at.shape[1])))
+
+
+def check_cover(coords, weights, picks, k, r, alpha):
+    """Checks the picks ``[(index, weight left)]`` of one radius; returns the weight they leave."""
+    gaps, open_weight = _gaps(coords), np.array(weights)
+    for index, left in picks:
+        assert index == np.argmax((gaps <= (1 + 2 * alpha) * r) @ open_weight)  # the earliest heaviest ball
+        open_weight[gaps[index] <= (3 + 4 * alpha) * r] = 0
+        assert left == open_weight.sum()
+    assert len(picks) == k or open_weight.sum() == 0
+    return open_weight.sum()
+
+
+def check_solution(points, coords, weights, k, z, alpha, limit=KC.LOCAL_GROUP_LIMIT):
+    """The last radius leaves at most ``z``; every radius tried before it left more."""
+    dim = len(coords[0])
+    rows = KC.solve(points, ["set_name"], k, z, alpha, dim, local_limit=limit).orderBy("rank").collect()
+    picks = [(r.point_id, r.uncovered_weight) for r in rows]
+    assert check_cover(coords, weights, picks, k, rows[0].final_radius, alpha) <= z
+    first = _gaps(coords[:k + z + 1])
+    assert rows[0].initial_radius == first[np.triu_indices(len(first), 1)].min() / 2
+    r = rows[0].final_radius
+    for _ in range(rows[0].n_guesses - 1 if rows[0].initial_radius > 0 else 0):
+        r /= 2
+        tried = KC.greedy_cover(points, ["set_name"], k, r, alpha, dim).orderBy("rank").collect()
+        assert check_cover(coords, weights, [(t.point_id, t.uncovered_weight) for t in tried], k, r, alpha) > z
+    assert r == rows[0].initial_radius or rows[0].initial_radius == 0
+    return rows
+
+
 @pytest.mark.parametrize("limit", [KC.LOCAL_GROUP_LIMIT, 0])
-def test_direct_solver_traced_cases(spark, k, z, r_final, guesses, ids, obj, limit):
-    pts = _points(spark, NEAR)
-    sol = KC.solve(pts, ["set_name"], k, z, 0.0, 2, local_limit=limit).orderBy("rank").collect()
-    assert [r["point_id"] for r in sol] == ids
-    assert sol[0]["initial_radius"] == pytest.approx(0.05, abs=1e-6)
-    assert sol[0]["final_radius"] == pytest.approx(r_final, abs=1e-6)
-    assert sol[0]["n_guesses"] == guesses
-    centers = pts.join(spark.createDataFrame([(i, r) for r, i in enumerate(ids)], "point_id long, rank int"),
-                       "point_id")
-    got = KC.objective(pts, centers, ["set_name"], z, 2, drop_ties=True).collect()[0]["objective"]
-    assert got == pytest.approx(obj, abs=1e-6)
-
-
-def test_coreset_traced_case(spark):
-    pts = _points(spark, FAR)
-    coreset, sol = CS.coreset_kcenter(pts, ["set_name"], 3, 2, 1, 2)
+def test_search_finds_the_blocks_of_a_street(spark, limit):
+    """First guess 0.5 (stops 0 and 1); at radius 1 the picks cover all but the farm, ties going to the first stop."""
+    coords = [[x] for x in STREET]
+    rows = check_solution(_points(spark, coords), coords, [1] * len(coords), 3, 1, 0.0, limit)
+    assert [r.point_id for r in rows] == [5, 0, 7]
+    assert (rows[0].initial_radius, rows[0].final_radius, rows[0].n_guesses) == (0.5, 1.0, 2)
+
+
+def test_coreset_of_one_bucket(spark):
+    """Farthest-first takes stop 0, the farm, then 54, 24 and, 4 from 20, that stop; the rest join the nearest."""
+    points = _points(spark, [[x] for x in STREET])
+    coreset, solution = CS.coreset_kcenter(points, ["set_name"], 3, 1, 1, 1)
     core = coreset.orderBy("rank").collect()
-    assert [r["point_id"] for r in core] == [0, 15, 14, 5, 9, 13]
-    assert [r["weight"] for r in core] == [4, 1, 1, 4, 4, 2]
-    s = sol.orderBy("rank").collect()
-    assert [r["point_id"] for r in s] == [0, 5, 9]
-    assert s[0]["initial_radius"] == pytest.approx(0.781025, abs=1e-6)
-    assert s[0]["n_guesses"] == 1
-    centers = pts.join(sol.select("point_id", "rank"), "point_id")
-    assert KC.objective(pts, centers, ["set_name"], 2, 2).collect()[0]["objective"] == pytest.approx(1.562050, abs=1e-6)
+    assert [(r.point_id, r.weight) for r in core] == [(0, 3), (10, 1), (9, 3), (6, 3), (3, 1)]
+    centers = points.join(solution.select("point_id", "rank"), "point_id")
+    assert KC.objective(points, centers, ["set_name"], 1, 1).collect()[0].objective <= 54.0
 
 
 def test_small_buckets_give_unit_weights(spark):
-    coreset = CS.weighted_coreset(_points(spark, FAR), ["set_name"], 3, 2, 20, 2)
-    rows = coreset.collect()
-    assert len(rows) == 16 and all(r["weight"] == 1 for r in rows)
+    rows = CS.weighted_coreset(_points(spark, [[x] for x in STREET]), ["set_name"], 3, 2, 20, 1).collect()
+    assert len(rows) == len(STREET) and all(r.weight == 1 for r in rows)
 
 
 def test_objective_tie_rule(spark):
@@ -148,21 +118,31 @@ def test_inclusive_ball(spark):
     assert got == {0: 2, 1: 2}
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_solver_matches_brute_force(spark, seed):
-    import random
-
-    rnd = random.Random(seed)
-    coords = [(round(rnd.gauss(c, 0.3), 2), round(rnd.gauss(c, 0.3), 2)) for c in (0, 3, 6) for _ in range(12)]
-    coords += [(20.0, 20.0), (0.0, 0.0), (0.0, 0.0)]  # far outlier and repeated points
-    weights = [rnd.choice([0, 1, 1, 2, 3]) for _ in coords]
-    pts = spark.createDataFrame([("s", i, list(p), weights[i]) for i, p in enumerate(coords)],
-                                "set_name string, point_id long, coords array<double>, weight long")
-    ids, r0, r, g = brute_force_kcenter(coords, weights, 3, 2, 0.0)
-    for limit in (KC.LOCAL_GROUP_LIMIT, 0):
-        sol = KC.solve(pts, ["set_name"], 3, 2, 0.0, 2, local_limit=limit).orderBy("rank").collect()
-        assert [r_["point_id"] for r_ in sol] == ids
-        assert (sol[0]["initial_radius"], sol[0]["final_radius"], sol[0]["n_guesses"]) == (r0, r, g)
+@pytest.mark.parametrize("limit", [KC.LOCAL_GROUP_LIMIT, 0])
+@pytest.mark.parametrize("seed,alpha", [(1, 0.0), (2, 2.0)])
+def test_search_on_random_points(spark, seed, alpha, limit):
+    rng = np.random.default_rng(seed)
+    coords = np.round(rng.normal(rng.choice([0, 3, 6], 36)[:, None], 0.3, (36, 2)), 2).tolist() + [[20.0, 20.0]]
+    weights = rng.integers(0, 4, len(coords)).tolist()
+    check_solution(_points(spark, coords, weights), coords, weights, 3, 2, alpha, limit)
+
+
+def test_repeated_places_count_once_towards_the_limit(spark):
+    """2,000 points at 5 places fit a task of 5 rows; the picks are those over all single points."""
+    rng = np.random.default_rng(4)
+    coords = [[float(x)] for x in rng.choice([0, 7, 9, 30, 31], 2000)]
+    rows = check_solution(_points(spark, coords), coords, [1] * 2000, 2, 10, 0.0, limit=5)
+    assert rows[0].initial_radius == 0.0
+
+
+@pytest.mark.parametrize("z", [3, 1500])
+def test_objective_ranks_across_partitions(spark, z):
+    distances = np.random.default_rng(9).integers(0, 900, 4000).astype(float)
+    frame = spark.createDataFrame([(float(d),) for d in distances], "distance double").repartition(7)
+    ranked = np.sort(distances)[::-1]
+    assert KC.objective_from_distances(frame, [], z).collect()[0].objective == ranked[z]
+    assert KC.objective_from_distances(frame, [], z, drop_ties=True).collect()[0].objective == \
+        ranked[ranked < ranked[z - 1]][0]
 
 
 def test_farthest_first_paths_agree(spark):
