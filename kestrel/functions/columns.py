@@ -19,6 +19,11 @@ def utc_date(ts: Column) -> Column:
     return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
 
 
+def utc_hour(ts: Column) -> Column:
+    """Hour of the day, 0 to 23, of an instant in UTC, whatever the session time zone."""
+    return F.hour(F.to_utc_timestamp(ts, F.current_timezone()))
+
+
 def with_global_position(df: DataFrame, order: list[Column], name: str = "position",
                          partitions: int | None = None) -> DataFrame:
     """Number all rows 1..n in ``order`` without moving them into one partition.

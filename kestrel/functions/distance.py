@@ -32,20 +32,6 @@ def euclidean(a: Column, b: Column, dim: int) -> Column:
     return F.sqrt(squared_sum([coord(a, i) - coord(b, i) for i in range(dim)]))
 
 
-def euclidean_to(a: Column, point: list[float], dim: int | None = None) -> Column:
-    """Distance from an array column to one fixed point given on the driver."""
-    dim = dim or len(point)
-    padded = list(point) + [0.0] * (dim - len(point))
-    return F.sqrt(squared_sum([coord(a, i) - F.lit(float(padded[i])) for i in range(dim)]))
-
-
-def euclidean_lambda(dim: int):
-    """The same distance as a two-argument lambda for higher-order array functions."""
-    def dist(a: Column, b: Column) -> Column:
-        return euclidean(a, b, dim)
-    return dist
-
-
 def max_dim(df: DataFrame, col: str = "coords") -> int:
     """The largest array length in a column: one small aggregate."""
     row = df.agg(F.max(F.size(col)).alias("d")).collect()[0]

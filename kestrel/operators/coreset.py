@@ -8,7 +8,7 @@ union of the picks, at ``alpha = 2``, in ``(bucket, rank)`` order.
 
 Farthest-first runs one of two exact ways per group, chosen by its size:
 
-* up to ``FFT_LOCAL_LIMIT`` points, one ``applyInPandas`` task runs it with NumPy in
+* up to ``FFT_LOCAL_LIMIT`` distinct places, one ``applyInPandas`` task runs it with NumPy in
   ``O(n * m)`` time and ``O(n)`` memory;
 * above it, one Spark job per pick: every point keeps its distance to the nearest
   pick so far, updated against the newest pick (broadcast, one row per group), and a
@@ -145,7 +145,9 @@ def farthest_first(points: DataFrame, group: list[str], m: int, dim: int, order:
     if m < 1:
         raise ValueError("m must be at least 1")
     w = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
-    pts = points.withColumn("_order", F.col(order)).select(*group, "point_id", "_order", "coords", w.alias("_w"))
+    # Points at one place act as their earliest one with the summed weight, so a task gets places only.
+    pts = KC.collapse_ordered(points.withColumns({"_order": F.col(order), "weight": w}), group, "_order").select(
+        *group, F.col("_pid").alias("point_id"), "_order", "coords", F.col("weight").alias("_w"))
     sizes = pts.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
     pts = pts.join(sizes, group)
     gs = [points.schema[g] for g in group]

@@ -75,8 +75,9 @@ def _centers_array(centers: DataFrame, group: list[str]) -> DataFrame:
     )
 
 
-def nearest_center(points: DataFrame, centers: DataFrame, group: list[str], dim: int) -> DataFrame:
-    """``[group..., point_id, center_rank, center_id, distance]`` for every point.
+def nearest_center(points: DataFrame, centers: DataFrame, group: list[str], dim: int,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
+    """``[group..., point_id, center_rank, center_id, distance, keep...]`` for every point.
 
     ``centers`` holds ``[group..., rank, point_id, coords]``, at most a few dozen rows per
     group. They are gathered into one array per group and broadcast, so the points are
@@ -93,7 +94,7 @@ def nearest_center(points: DataFrame, centers: DataFrame, group: list[str], dim:
         points.join(F.broadcast(arr), group)
         .withColumn("_b", best)
         .select(*group, "point_id", F.col("_b.r").cast("int").alias("center_rank"),
-                F.col("_b.i").alias("center_id"), F.col("_b.d").alias("distance"))
+                F.col("_b.i").alias("center_id"), F.col("_b.d").alias("distance"), *keep)
     )
 
 

@@ -326,7 +326,7 @@ def _greedy_distributed(base: DataFrame, group: list[str], group_schema: list[T.
     return picks, after
 
 
-def _collapse_ordered(points: DataFrame, group: list[str], order: str) -> DataFrame:
+def collapse_ordered(points: DataFrame, group: list[str], order: str) -> DataFrame:
     """Distinct points with summed weights; a location stands at its earliest ``order``."""
     return (
         points.withColumn("_c", normalized_coords(F.col("coords")))
@@ -365,7 +365,7 @@ def solve(points: DataFrame, group: list[str], k: int, z: float, alpha: float, d
     firsts = _first_rows(pts, group, "_order", n_first).groupBy(*group).agg(
         (F.count_distinct(normalized_coords(F.col("coords"))) < F.count(F.lit(1))).alias("_repeats"),
         F.first("_k").alias("_k"), F.first("_z").alias("_z"))
-    places = _collapse_ordered(pts, group, "_order").withColumnRenamed("_pid", "point_id").persist()
+    places = collapse_ordered(pts, group, "_order").withColumnRenamed("_pid", "point_id").persist()
     sizes = places.groupBy(*group).agg(F.count(F.lit(1)).alias("_distinct"))
     groups = firsts.join(sizes, group).persist()
     small = places.join(groups.where(F.col("_distinct") <= local_limit).drop("_distinct"), group)
@@ -404,7 +404,7 @@ def _solve_distributed(pts: DataFrame, group: list[str], group_schema: list[T.St
             for r in zero_rule_radius(sub, group, kk, zz, dim, order="_order").collect():
                 key = tuple(r[g] for g in group)
                 rz[key] = float(r["zero_radius"])
-    base = _collapse_ordered(pts, group, "_order").persist()
+    base = collapse_ordered(pts, group, "_order").persist()
     # The order stands in for the id inside the solver; ids are mapped back at the end.
     # Several radius guesses of a group run side by side as sub-groups ``_g``.
     batch = GUESS_BATCH
@@ -455,7 +455,7 @@ def _solve_distributed(pts: DataFrame, group: list[str], group_schema: list[T.St
 def greedy_cover(points: DataFrame, group: list[str], k: int, r: float, alpha: float, dim: int,
                  order: str = "point_id", local_limit: int = LOCAL_GROUP_LIMIT) -> DataFrame:
     """One greedy cover at a fixed radius for every group: ``[group..., rank, point_id, uncovered_weight]``."""
-    pts = (_collapse_ordered(points.withColumn("_order", F.col(order)), group, "_order")
+    pts = (collapse_ordered(points.withColumn("_order", F.col(order)), group, "_order")
            .withColumnRenamed("_pid", "point_id")
            .withColumn("_k", F.lit(int(k))).withColumn("_r", F.lit(float(r))))
     pts = pts.join(pts.groupBy(*group).agg(F.count(F.lit(1)).alias("_distinct")), group)

@@ -63,6 +63,38 @@ def product_popularity(lines: DataFrame, country: str = ALL_COUNTRIES) -> DataFr
     )
 
 
+def bought_together(pairs: DataFrame, h: int) -> DataFrame:
+    """The ``h`` products whose buyers overlap most with each product's own.
+
+    ``pairs`` holds distinct ``[product_id, customer_id]``. Returns ``[product_id, position,
+    partner_id, n_shared, similarity]``: ``n_shared`` customers bought both, and ``similarity``
+    is their share of those who bought either. Ties go to the smaller partner_id; a product
+    that shares no buyer is absent.
+
+    Two products meet once per shared customer and are counted in the task that joins them, so
+    the rows shuffled grow with pairs of products. No customer has more products than the
+    catalog lists, which bounds what one wholesale customer adds.
+    """
+    a = pairs.select("customer_id", F.col("product_id").alias("a"))
+    b = pairs.select("customer_id", F.col("product_id").alias("b"))
+    shared = (a.join(b, "customer_id").where(F.col("a") < F.col("b"))
+              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_shared")))
+    buyers = pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    scored = (
+        shared.join(buyers.select(F.col("product_id").alias("a"), F.col("n").alias("n_a")), "a")
+        .join(buyers.select(F.col("product_id").alias("b"), F.col("n").alias("n_b")), "b")
+        .withColumn("similarity", F.col("n_shared") / (F.col("n_a") + F.col("n_b") - F.col("n_shared")))
+    )
+    sides = F.array(F.struct(F.col("a").alias("product_id"), F.col("b").alias("partner_id")),
+                    F.struct(F.col("b").alias("product_id"), F.col("a").alias("partner_id")))
+    best = Window.partitionBy("product_id").orderBy(F.col("similarity").desc(), "partner_id")
+    return (
+        scored.select(F.inline(sides), "n_shared", "similarity")
+        .withColumn("position", F.row_number().over(best)).where(F.col("position") <= h)
+        .select("product_id", "position", "partner_id", "n_shared", "similarity")
+    )
+
+
 def _rank_order() -> list[Column]:
     return [F.col("popularity").desc(), F.col("product_id").asc()]
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions.columns import utc_month
+from kestrel.functions.columns import utc_hour, utc_month
 from kestrel.operators import coreset as CS
 from kestrel.operators import geometry as G
 from kestrel.operators import kcenter as KC
@@ -195,6 +195,20 @@ def pickup_cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
         "rank", F.coalesce("n_points", F.lit(0)).cast("long").alias("n_points"), "max_distance")
 
 
+def pickup_hotspots_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """``[rank, hour, n_points]``: pickups nearest to each hotspot per UTC hour of the day, zeros included."""
+    hot = pickup_hotspots(spark, folder)
+    clean = P.clean_pickups(T.pickup_points(spark, folder)).select(
+        F.lit("pickups").alias("set_name"), "point_id", F.array("lat", "lon").alias("coords"),
+        utc_hour(F.col("pickup_ts")).alias("hour"))
+    centers = hot.select(F.lit("pickups").alias("set_name"), "rank", "point_id", F.array("lat", "lon").alias("coords"))
+    counts = (G.nearest_center(clean, centers, GROUP, DIM, keep=("hour",))
+              .groupBy(F.col("center_rank").alias("rank"), "hour").agg(F.count(F.lit(1)).alias("n_points")))
+    hours = hot.select("rank", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    return hours.join(counts, ["rank", "hour"], "left").select(
+        "rank", "hour", F.coalesce("n_points", F.lit(0)).cast("long").alias("n_points"))
+
+
 def pickup_outliers(spark: SparkSession, folder: str, z: int = HOTSPOT_Z) -> DataFrame:
     """The ``z`` pickups farthest from every hotspot, by a bounded top-k."""
     assigned = _assign(_points(spark, folder), pickup_hotspots(spark, folder))
@@ -204,12 +218,30 @@ def pickup_outliers(spark: SparkSession, folder: str, z: int = HOTSPOT_Z) -> Dat
                       "point_id", "distance")
 
 
+def _monthly_run(spark: SparkSession, folder: str) -> HotspotRun:
+    clean = P.clean_pickups(T.pickup_points(spark, folder))
+    pts = store.write_table(
+        clean.select(utc_month(F.col("pickup_ts")).alias("month"), "point_id", F.array("lat", "lon").alias("coords")),
+        scratch_table_dir(spark, "monthly_points"))
+    return hotspot_run(pts, ["month"], HOTSPOT_K, HOTSPOT_Z, HOTSPOT_L, persist=False)
+
+
+def hotspot_carryover(spark: SparkSession, folder: str) -> DataFrame:
+    """``[month, n_points, own_objective, carried_objective]``: the cost of each month's pickups with
+    the month's own hotspots and with those of the calendar month before, where it has any."""
+    run = _monthly_run(spark, folder)
+    following = F.date_format(F.add_months(F.to_date(F.concat("month", F.lit("-01"))), 1), "yyyy-MM")
+    carried = (run.solution.where(F.col("rank").isNotNull()).select("month", "rank", "point_id")
+               .join(run.coreset.select("month", "point_id", "coords"), ["month", "point_id"])
+               .withColumn("month", following))
+    cost = KC.objective(run.points, carried, ["month"], HOTSPOT_Z, DIM)
+    return cost.join(run.report.select("month", F.col("objective").alias("own_objective")), "month").select(
+        "month", F.col("n").alias("n_points"), "own_objective", F.col("objective").alias("carried_objective"))
+
+
 def monthly_pickup_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     """The hotspot clustering per UTC calendar month, every month solved on its own."""
-    clean = P.clean_pickups(T.pickup_points(spark, folder))
-    pts = clean.select(utc_month(F.col("pickup_ts")).alias("month"), "point_id",
-                       F.array("lat", "lon").alias("coords"))
-    run = hotspot_run(pts, ["month"], HOTSPOT_K, HOTSPOT_Z, HOTSPOT_L, persist=False)
+    run = _monthly_run(spark, folder)
     centers = run.solution.where(F.col("rank").isNotNull())
     return centers.join(run.report.select("month", "objective"), "month", "left").select(
         "month", "rank", "point_id", "final_radius", "objective")

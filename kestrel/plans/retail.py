@@ -88,6 +88,11 @@ def popularity_with_descriptions(spark: SparkSession, folder: str, h: int = 10)
     return R.popularity_with_descriptions(T.invoice_lines(spark, folder), T.product_catalog(spark, folder), h)
 
 
+def products_bought_together(spark: SparkSession, folder: str, h: int = 5) -> DataFrame:
+    """For every product the ``h`` products with the most similar buyers, over all countries."""
+    return R.bought_together(R.product_customer_pairs(T.invoice_lines(spark, folder)), h)
+
+
 def unknown_products(spark: SparkSession, folder: str) -> DataFrame:
     return R.unknown_products(T.invoice_lines(spark, folder), T.product_catalog(spark, folder))
 

@@ -139,3 +139,16 @@ p AS (SELECT product_id, count(DISTINCT customer_id) AS popularity FROM rows WHE
 SELECT CAST(row_number() OVER (ORDER BY popularity DESC, product_id) AS INTEGER) AS position, product_id, popularity
 FROM p ORDER BY popularity DESC, product_id LIMIT 20
 """
+
+PRODUCTS_BOUGHT_TOGETHER = """
+WITH pairs AS (SELECT DISTINCT product_id, customer_id FROM invoice_lines
+               WHERE quantity > 0 AND customer_id IS NOT NULL),
+buyers AS (SELECT product_id, count(*) AS n FROM pairs GROUP BY 1),
+shared AS (SELECT a.product_id, b.product_id AS partner_id, count(*) AS n_shared
+           FROM pairs a JOIN pairs b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id GROUP BY 1, 2),
+scored AS (SELECT s.*, n_shared / (p.n + q.n - n_shared) AS similarity
+           FROM shared s JOIN buyers p ON p.product_id = s.product_id JOIN buyers q ON q.product_id = s.partner_id)
+SELECT product_id, row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, partner_id) AS position,
+       partner_id, n_shared, similarity
+FROM scored QUALIFY position <= 5
+"""

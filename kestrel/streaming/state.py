@@ -22,6 +22,15 @@ def previous(spark: SparkSession, table: str, epoch: int) -> DataFrame | None:
     return spark.read.parquet(store._version_path(table, versions[-1]))
 
 
+def all_previous(spark: SparkSession, table: str, epoch: int) -> DataFrame | None:
+    """The rows of every complete version of ``table`` written before ``epoch``, or None: for tables
+    whose versions hold only the rows that their own batch added."""
+    versions = [v for v in store._versions(spark, table) if v < epoch]
+    if not versions:
+        return None
+    return spark.read.parquet(*[store._version_path(table, v) for v in versions])
+
+
 def latest(spark: SparkSession, table: str) -> DataFrame | None:
     """The newest complete version of ``table``, or None."""
     return store.read_current(spark, table)

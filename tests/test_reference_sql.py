@@ -18,6 +18,7 @@ CASES = [
     (retail.customer_breadth, retail_sql.CUSTOMER_BREADTH),
     (retail.monthly_popularity, retail_sql.MONTHLY_POPULARITY),
     (retail.popularity_with_descriptions, retail_sql.POPULARITY_WITH_DESCRIPTIONS),
+    (retail.products_bought_together, retail_sql.PRODUCTS_BOUGHT_TOGETHER),
     (retail.unknown_products, retail_sql.UNKNOWN_PRODUCTS),
     (retail.invoice_line_quality, retail_sql.INVOICE_LINE_QUALITY),
     (retail.dedupe_invoice_lines, retail_sql.DEDUPE_INVOICE_LINES),

@@ -3,7 +3,7 @@ import datetime as dt
 import random
 from collections import defaultdict
 
-from kestrel.streaming import jobs
+from kestrel.streaming import coreset_stream, jobs
 
 START = dt.datetime(2030, 1, 1)
 
@@ -61,3 +61,27 @@ def test_pickups_count_each_reading_once(spark, tmp_path):
         found = jobs.run_pickup_counts(spark, f"{tmp_path}/in/b*/*.parquet", spark.createDataFrame([], schema).schema,
                                        str(tmp_path / "work"))
         assert {r[0]: [r[1], r[2]] for r in found.collect()} == expected
+
+
+def test_hotspots_hold_for_every_reading(spark, tmp_path):
+    """Re-sent readings count once, also across batches, and the radius holds for all but z."""
+    rng, records = random.Random(3), []
+    for i in range(600):
+        spot = rng.choice([(0, 0), (5, 1), (9, 9)])
+        records.append((i, START, rng.choice([None] + [spot[0] + rng.random()] * 20), spot[1] + rng.random(),
+                        START + dt.timedelta(minutes=i)))
+    records += [(*r[:2], 50.0, 50.0, r[4] + dt.timedelta(days=1)) for r in records[::7]]
+    schema = "point_id long, pickup_ts timestamp, lat double, lon double, received_at timestamp"
+    places = {r[0]: r[2:4] for r in reversed(records) if r[2] is not None and r[2] < 50}
+    for i, part in enumerate([records[:300], records[300:]]):
+        deliver(spark, part, schema, str(tmp_path / "in"), i)
+        run = lambda: sorted(coreset_stream.run_streaming_coreset(
+            spark, f"{tmp_path}/in/b*/*.parquet", spark.createDataFrame([], schema).schema, str(tmp_path / "work"),
+            k=3, z=5, n_buckets=2).collect())
+        rows = run()
+    assert rows == run()
+    assert [r["rank"] for r in rows] == [0, 1, 2] and {r.n_points for r in rows} == {len(places)}
+    assert all(places[r.point_id] == (r.lat, r.lon) for r in rows)
+    far = sorted((min(((x - r.lat) ** 2 + (y - r.lon) ** 2) ** 0.5 for r in rows) for x, y in places.values()),
+                 reverse=True)
+    assert far[5] <= rows[0].radius < 3
