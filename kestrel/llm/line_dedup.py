@@ -1,15 +1,15 @@
-"""Removal of passages that documents repeat: winnowing over the hashes of lines.
-
-A text is read as a sequence of lines; a sentence end followed by a space ends a line too,
-because prose often holds a whole passage in one paragraph. Every run of lines with at
-least ``run_words`` words has a hash, and of the runs inside each stretch of
-``passage_words`` words the smallest hash is kept as a fingerprint. A passage of that
-length therefore leaves the same fingerprint wherever it occurs, although only a part of
-all runs is stored. Each fingerprint's occurrences are matched with its first one, the
-match is extended line by line both ways, and the later run is deleted.
-
-The first occurrence comes from an aggregate and every other occurrence is matched with it
-alone, so a passage that many documents share costs one match for each of them.
+"""Removal of passages that documents repeat, word by word.
+
+A word goes when it lies in a run of ``passage_words`` words that occurred before. To find
+these runs without storing every one of them, each has a fingerprint: the smallest hash of
+the runs of ``run_words`` words inside it. Neighbouring runs mostly share theirs, so a text
+falls into stretches of one fingerprint each, and only the stretches are stored.
+
+A stretch that occurred before as a whole goes as a whole. Of equal stretches only the first
+is looked at more closely, and only if its fingerprint also occurs in other stretches: the
+hashes of its single runs are compared with theirs. A run has the same fingerprint wherever
+it occurs, so nothing is missed, and no document is compared with another one, so a passage
+that many documents share costs a few rows for each of them.
 """
 
 from __future__ import annotations
@@ -28,122 +28,119 @@ _SENTENCE_END = np.zeros(256, dtype=bool)
 _SENTENCE_END[[ord(c) for c in ".!?"]] = True
 
 
-def find_lines(words: T.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(rows, start, stop, words) of the lines that hold a word.
+def stretches(hashes: np.ndarray, rows: np.ndarray, run_words: int,
+              passage_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(start, runs, fingerprint, hash) of the stretches of neighbouring runs with one fingerprint.
 
-    ``rows`` tells where each text's lines start; ``stop`` is the start of the next line,
-    so that line ends and blank lines go with the line before them.
+    ``start`` is the first run's first word, and ``runs`` the number of runs, each of which
+    starts a word later than the one before.
     """
-    data = words.data
-    ends = data == 10
-    ends[1:] |= (data[1:] == 32) & _SENTENCE_END[data[:-1]]
-    cuts = np.unique(np.concatenate([words.texts[:-1], np.flatnonzero(ends) + 1]))
-    line, count = np.unique(np.searchsorted(cuts, words.start, side="right") - 1, return_counts=True)
-    start = cuts[line]
-    rows = np.searchsorted(start, words.texts)
-    stop = np.append(start[1:], len(data))
-    full = np.flatnonzero(np.diff(rows))
-    stop[rows[full + 1] - 1] = words.texts[full + 1]
-    return rows, start, stop, count
-
-
-def fingerprints(hashes: np.ndarray, counts: np.ndarray, rows: np.ndarray, run_words: int,
-                 passage_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """(line, hash) of the winnowed runs of lines."""
-    total = np.concatenate([[0], np.cumsum(counts)])
-    text_end = np.repeat(rows[1:], np.diff(rows))
-    run_end = np.searchsorted(total, total[:-1] + run_words)
-    first = np.flatnonzero(run_end <= text_end)
-    if not len(first):
-        return first, np.zeros(0, dtype=np.uint64)
-    run = T.run_hashes(hashes, first, run_end[first])
-    passage_end = np.searchsorted(total, total[first] + passage_words)
-    whole = passage_end <= text_end[first]
-    begin = np.flatnonzero(whole)
-    to = np.searchsorted(run_end[first], passage_end[begin], side="right")  # runs that end inside the passage
-    padded = np.append(run, np.uint64(0))
-    lowest = np.minimum.reduceat(padded, np.stack([begin, to], axis=1).reshape(-1))[::2] if len(begin) else run[:0]
-    chosen = np.zeros(len(run), dtype=bool)
-    at = begin
-    while len(at):
-        chosen[at[run[at] == lowest]] = True
-        at = at + 1
-        inside = at < to
-        at, to, lowest = at[inside], to[inside], lowest[inside]
-    return first[chosen], run[chosen]
-
-
-def repeated_lines(own: np.ndarray, other: np.ndarray, matches: list[tuple[int, int]], same_text: bool) -> np.ndarray:
-    """Which lines of ``own`` lie in a run that ``other`` holds around one of the matched positions."""
-    out = np.zeros(len(own), dtype=bool)
-    covered = {}
-    for p, q in sorted(matches):
-        if p < covered.get(p - q, 0):
-            continue
-        n = min(len(own) - p, len(other) - q)
-        differs = own[p:p + n] != other[q:q + n]
-        right = p + (int(differs.argmax()) if differs.any() else n)
-        m = min(p, q)
-        differs = (own[p - m:p] != other[q - m:q])[::-1]
-        left = p - (int(differs.argmax()) if differs.any() else m)
-        out[left:right] = True
-        covered[p - q] = right
-        if same_text and right == len(own):
-            break  # a text that repeats itself to its end is covered from here on
-    return out
+    if len(hashes) < passage_words:
+        none = np.zeros(0, dtype=np.int64)
+        return none, none, none.view(np.uint64), none.view(np.uint64)
+    first = np.arange(len(hashes) - run_words + 1)
+    lowest, width, span = T.run_hashes(hashes, first, first + run_words), passage_words - run_words + 1, 1
+    while span < width:
+        step = min(span, width - span)
+        lowest = np.minimum(lowest[:-step], lowest[step:])
+        span += step
+    left = np.repeat(rows[1:], np.diff(rows))[:len(lowest)] - first[:len(lowest)]
+    whole = np.concatenate([[False], left >= passage_words, [False]])
+    changes = np.concatenate([[True], lowest[1:] != lowest[:-1], [True]])
+    start = np.flatnonzero(whole[1:-1] & (changes[:-1] | ~whole[:-2]))
+    stop = np.flatnonzero(whole[1:-1] & (changes[1:] | ~whole[2:])) + 1
+    return start, stop - start, lowest[start], T.run_hashes(hashes, start, stop + passage_words - 1)
 
 
 def _read(run_words: int, passage_words: int):
-    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, words in T.slices(batch.column("text"), T.SPACED):
-                rows, start, _, counts = find_lines(words)
-                last = np.searchsorted(words.start, np.append(start[1:], len(words.data))) - 1
-                hashes = T.span_hashes(words.data, words.start[np.searchsorted(words.start, start)], words.end[last])
-                line, prints = fingerprints(hashes, counts, rows, run_words, passage_words)
-                offsets = np.searchsorted(line, rows)
-                position = line - np.repeat(rows[:-1], np.diff(offsets))
-                lists = lambda v, o: pa.ListArray.from_arrays(pa.array(o, pa.int32()), pa.array(v))
-                part = batch.slice(a, b - a)
+                start, runs, prints, whole = stretches(words.hashes(), words.rows, run_words, passage_words)
+                text = np.searchsorted(words.rows, start, side="right") - 1
+                part, at = batch.slice(a, b - a), pa.array(text)
                 yield pa.RecordBatch.from_arrays([
-                    part.column("doc_key"), part.column("doc_id"), lists(hashes.view(np.int64), rows),
-                    lists(prints.view(np.int64), offsets), lists(position.astype(np.int32), offsets),
-                ], names=["doc_key", "doc_id", "lines", "prints", "positions"])
-    return lines
+                    part.column("doc_key").take(at), part.column("doc_id").take(at),
+                    pa.array((start - words.rows[text]).astype(np.int32)), pa.array(runs.astype(np.int32)),
+                    pa.array(prints.view(np.int64)), pa.array(whole.view(np.int64)),
+                ], names=["doc_key", "doc_id", "start", "runs", "print", "stretch"])
+    return read
+
 
+def _spans(column: pa.Array, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, start, length) of the spans listed for each text, with starts counted over all texts."""
+    text = np.repeat(np.arange(len(column)), column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    start, length = (c.to_numpy(zero_copy_only=False).astype(np.int64) for c in column.flatten().flatten())
+    start = start + rows[text]
+    order = np.argsort(start, kind="stable")
+    return text[order], start[order], length[order]
 
-def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = []
-        for row in range(batch.num_rows):
-            own, other = (batch.column(c)[row].values.to_numpy() for c in ("lines", "first_lines"))
-            pairs = [(m["position"], m["first_position"]) for m in batch.column("matches")[row].as_py()]
-            same = batch.column("doc_key")[row].as_py() == batch.column("first_key")[row].as_py()
-            found.append(np.flatnonzero(repeated_lines(own, other, pairs, same)).tolist())
-        yield pa.RecordBatch.from_arrays([batch.column("doc_key"), pa.array(found, pa.list_(pa.int32()))],
-                                         names=["doc_key", "gone"])
+
+def _single_runs(passage_words: int):
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b, words in T.slices(batch.column("text"), T.SPACED):
+                part = batch.slice(a, b - a)
+                text, start, n = _spans(part.column("spans"), words.rows)
+                text = np.repeat(text, n)
+                start = np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n)
+                runs, at = T.run_hashes(words.hashes(), start, start + passage_words), pa.array(text)
+                yield pa.RecordBatch.from_arrays([
+                    part.column("doc_key").take(at), part.column("doc_id").take(at),
+                    pa.array((start - words.rows[text]).astype(np.int32)), pa.array(runs.view(np.int64)),
+                ], names=["doc_key", "doc_id", "start", "run"])
+    return read
 
 
-def _cutter(names: list[str], lines_gone: str):
+def _line_of_words(words: T.Words) -> np.ndarray:
+    """The number of each word's line; a sentence end followed by a space ends a line too."""
+    ends = words.data == 10
+    ends[1:] |= (words.data[1:] == 32) & _SENTENCE_END[words.data[:-1]]
+    cuts = np.unique(np.concatenate([words.texts[:-1], np.flatnonzero(ends) + 1]))
+    return np.searchsorted(cuts, words.start, side="right")
+
+
+def _without(words: T.Words, text: int, gone: np.ndarray) -> str:
+    """A text without the words marked in ``gone``. Of the white space around a cut the side with a line end stays."""
+    data, (begin, end) = words.data, words.texts[text:text + 2]
+    first, last = words.rows[text:text + 2]
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], gone[first:last], [False]]))) + first
+    kept, at = [], begin
+    for u, v in edges.reshape(-1, 2):
+        before = words.end[u - 1] if u > first else begin
+        after = words.start[v] if v < last else end
+        ends_line = v == last or (data[words.end[v - 1]:after] == 10).any()
+        if u > first and ends_line and not (data[before:words.start[u]] == 10).any():
+            cut, resume = before, words.end[v - 1]
+        else:
+            cut, resume = words.start[u] if u > first else begin, after
+        kept.append(data[at:cut])
+        at = resume
+    return np.concatenate([*kept, data[at:end]]).tobytes().decode()
+
+
+def _cutter(names: list[str], spans: str):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, words in T.slices(batch.column("text"), T.SPACED):
                 part = batch.slice(a, b - a)
-                texts, gone = part.column("text").to_pylist(), part.column(lines_gone).to_pylist()
-                removed_words = np.zeros(b - a, dtype=np.int64)
-                rows, start, stop, counts = find_lines(words)
-                for i, lines in enumerate(gone):
-                    if not lines:
-                        continue
-                    keep = np.ones(words.texts[i + 1] - words.texts[i], dtype=bool)
-                    for line in np.array(lines) + rows[i]:
-                        keep[start[line] - words.texts[i]:stop[line] - words.texts[i]] = False
-                        removed_words[i] += counts[line]
-                    texts[i] = words.data[words.texts[i]:words.texts[i + 1]][keep].tobytes().decode()
+                removed_lines, removed_words = np.zeros((2, b - a), dtype=np.int64)
+                texts = part.column("text")
+                found, start, length = _spans(part.column(spans), words.rows)
+                if len(found):
+                    depth = np.zeros(len(words.start) + 1, dtype=np.int64)
+                    np.add.at(depth, start, 1)
+                    np.add.at(depth, start + length, -1)
+                    gone, line = np.cumsum(depth[:-1]) > 0, _line_of_words(words)
+                    texts = texts.to_pylist()
+                    for i in np.unique(found):
+                        own = slice(words.rows[i], words.rows[i + 1])
+                        texts[i] = _without(words, i, gone)
+                        removed_words[i] = gone[own].sum()
+                        removed_lines[i] = len(np.unique(line[own])) - len(np.unique(line[own][~gone[own]]))
+                    texts = pa.array(texts, pa.string())
                 columns = {n: part.column(n) for n in names} | {
-                    "text": pa.array(texts, pa.string()),
-                    "removed_lines": pa.array([len(g or ()) for g in gone], pa.int64()),
-                    "removed_words": pa.array(removed_words)}
+                    "text": texts, "removed_lines": pa.array(removed_lines), "removed_words": pa.array(removed_words)}
                 yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
     return cut
 
@@ -151,11 +148,12 @@ def _cutter(names: list[str], lines_gone: str):
 def remove_repeated_passages(documents: DataFrame, passage_words: int = 50, run_words: int = 25) -> DataFrame:
     """``documents`` with repeated passages deleted from ``text`` wherever they occur again.
 
-    Every passage of whole lines with at least ``passage_words`` words that occurred before,
-    in a document with a smaller ``doc_id`` or earlier in the same text, loses at least a run
-    of ``run_words`` words, and all of it when the fingerprint's first occurrence holds it
-    whole. Shorter repeated runs and all first occurrences stay. A deleted line takes its
-    line end with it. Adds ``removed_lines`` and ``removed_words``.
+    A word is deleted when it lies in a run of ``passage_words`` words that also starts in a
+    document with a smaller ``doc_id`` or earlier in the same text, wherever lines and
+    sentences begin. Words are separated by white space and compared with A-Z read as a-z.
+    Shorter repeated runs and first occurrences stay; a text that repeats itself without a
+    break keeps its first round. ``run_words`` changes the cost, not the result. Adds
+    ``removed_words`` and ``removed_lines``, the lines and sentences of which no word is left.
 
     Every row is returned, also when nothing of its text is left (an empty text). Null texts
     stay null. Rows equal in ``doc_id`` and ``text`` count as one document and are cleaned
@@ -164,26 +162,36 @@ def remove_repeated_passages(documents: DataFrame, passage_words: int = 50, run_
     """
     names = documents.columns
     key = F.xxhash64("doc_id", "text")
-    lines = staged(documents.select(key.alias("doc_key"), "doc_id", "text").mapInArrow(
+    keyed = documents.select(key.alias("doc_key"), "doc_id", "text")
+    place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "doc_key", "start")
+    is_later = (F.col("doc_key") != F.col("first.doc_key")) | (F.col("start") != F.col("first.start"))
+
+    found = staged(keyed.mapInArrow(
         _read(run_words, passage_words),
-        "doc_key long, doc_id long, lines array<long>, prints array<long>, positions array<int>"), "lines")
-    prints = lines.select("doc_key", "doc_id", F.explode(F.arrays_zip("prints", "positions")).alias("p")).select(
-        F.col("p.prints").alias("print"), F.col("p.positions").alias("position"), "doc_key", "doc_id")
-    order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "doc_key", "position")
-    first = (prints.groupBy("print").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1")
-             .select("print", F.col("first.doc_key").alias("first_key"), F.col("first.position").alias("first_position")))
-    matches = (prints.join(first, "print").where("doc_key <> first_key or position > first_position")
-               .groupBy("doc_key", "first_key")
-               .agg(F.collect_set(F.struct("position", "first_position")).alias("matches")))
-    texts = lines.select("doc_key", "lines").dropDuplicates(["doc_key"])
-    gone = (matches.join(texts, "doc_key")
-            .join(texts.select(F.col("doc_key").alias("first_key"), F.col("lines").alias("first_lines")), "first_key")
-            .select("doc_key", "first_key", "lines", "first_lines", "matches")
-            .mapInArrow(_extend, "doc_key long, gone array<int>")
-            .groupBy("doc_key").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone")))
-    other_key, lines_gone = spare_names(documents, "_key", "_gone")
-    gone = staged(gone, "repeated_lines").select(F.col("doc_key").alias(other_key), F.col("gone").alias(lines_gone))
+        "doc_key long, doc_id long, start int, runs int, print long, stretch long"), "stretches")
+    shared = found.groupBy("print").agg(
+        F.count("*").alias("n"), (F.min("stretch") != F.max("stretch")).alias("varies"), F.max("runs").alias("longest"))
+    # A fingerprint lies in so many runs at most, unless it occurs again inside its stretch.
+    again = F.col("longest") > passage_words - run_words + 1
+    shared = shared.where((F.col("n") > 1) | again).select("print", (F.col("varies") | again).alias("varies"))
+    found = staged(found.join(shared, "print").drop("print"), "shared_stretches")
+    first = found.groupBy("stretch").agg(F.min(place).alias("first"), F.first("runs").alias("runs"),
+                                         F.first("varies").alias("varies"), F.count("*").alias("n"))
+    whole = (found.join(first.where("n > 1").select("stretch", "first"), "stretch").where(is_later)
+             .select("doc_key", "start", (F.col("runs") + passage_words - 1).alias("length")))
+
+    spans = (first.where("varies").groupBy(F.col("first.doc_key").alias("at_key"))
+             .agg(F.collect_list(F.struct("first.start", "runs")).alias("spans")))
+    runs = staged(keyed.join(spans, F.col("doc_key") == F.col("at_key")).drop("at_key").mapInArrow(
+        _single_runs(passage_words), "doc_key long, doc_id long, start int, run long"), "runs")
+    first_run = runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    single = (runs.join(first_run, "run").where(is_later)
+              .select("doc_key", "start", F.lit(passage_words).alias("length")))
+
+    other_key, gone = spare_names(documents, "_key", "_gone")
+    cuts = staged(whole.unionByName(single).groupBy(F.col("doc_key").alias(other_key))
+                  .agg(F.collect_set(F.struct("start", "length")).alias(gone)), "repeated_words")
     others = [n for n in names if n not in ("removed_lines", "removed_words")]
     schema = documents.select(others).schema.add("removed_lines", "long").add("removed_words", "long")
-    return (documents.select(others).join(gone, key == F.col(other_key), "left").drop(other_key)
-            .mapInArrow(_cutter(others, lines_gone), schema))
+    return (documents.select(others).join(cuts, key == F.col(other_key), "left").drop(other_key)
+            .mapInArrow(_cutter(others, gone), schema))

@@ -108,6 +108,38 @@ def test_repeated_passages_go_and_first_ones_stay(spark):
         assert rows[i].text == texts[i] and rows[i].removed_words == 0
 
 
+def without_earlier_runs(texts: list, n: int = 50) -> list[list[str]]:
+    """The words of each text that lie in no run of ``n`` words that occurred before."""
+    seen, left = set(), []
+    for text in texts:
+        w = words(text)
+        gone = set()
+        for i in range(len(w) - n + 1):
+            run = tuple(w[i:i + n])
+            if run in seen:
+                gone |= set(range(i, i + n))
+            seen.add(run)
+        left.append([x for i, x in enumerate(w) if i not in gone])
+    return left
+
+
+def test_repeated_words_match_every_earlier_run(spark):
+    rng, source = random.Random(8), [prose(300 + i, 400).split(" ") for i in range(4)]
+    texts = []
+    for i in range(80):  # passages that start and end anywhere in a sentence, some just too short
+        parts = []
+        for _ in range(rng.randint(1, 4)):
+            at, n = rng.randint(0, 250), rng.choice([30, 48, 49, 50, 51, 60, 90])
+            parts += [prose(1000 * i + len(parts) + 5000, rng.randint(1, 40)), " ".join(rng.choice(source)[at:at + n])]
+        texts.append(rng.choice([" ", "\n"]).join(parts))
+    texts += ["again and " * 90, prose(400, 7) * 30, prose(401, 130).replace(".", ""), "so " + prose(401, 130).replace(".", ""), *ODD_TEXTS]
+    rows = remove_repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()
+    expected = without_earlier_runs(texts)
+    assert [words(r.text) for r in rows] == expected
+    assert [r.removed_words for r in rows] == [len(words(t)) - len(e) for t, e in zip(texts, expected)]
+    assert sum(r.removed_words > 0 for r in rows) > 40
+
+
 def test_deleted_lines_all_occur_before(spark):
     rng = random.Random(3)
     lines = [prose(1000 + i, 6 + i % 9, per_line=30) for i in range(30)]
