@@ -140,6 +140,14 @@ def test_repeated_words_match_every_earlier_run(spark):
     assert sum(r.removed_words > 0 for r in rows) > 40
 
 
+def test_passages_go_whole_when_their_first_part_is_more_common(spark):
+    start, rest = prose(410, 30), prose(411, 30)
+    texts = [start, f"{start} {prose(412, 20)}", f"{start} {rest}", f"{prose(413, 9)} {start} {rest} {prose(414, 9)}"]
+    rows = {r.doc_id: r for r in remove_repeated_passages(documents(spark, texts)).collect()}
+    assert [rows[i].removed_words for i in range(4)] == [0, 0, 0, 60]
+    assert words(rows[3].text) == words(prose(413, 9) + " " + prose(414, 9))
+
+
 def test_deleted_lines_all_occur_before(spark):
     rng = random.Random(3)
     lines = [prose(1000 + i, 6 + i % 9, per_line=30) for i in range(30)]
