@@ -183,3 +183,13 @@ def test_benchmark_items_match_exact_containment(spark):
     assert find_contamination(rows, benchmark.limit(0)).count() == 0
     assert without_contamination(rows.limit(0), benchmark).count() == 0
     assert clean.where(F.col("doc_id").isNull()).count() == 0
+
+
+def test_short_benchmark_items_are_found_in_long_documents(spark):
+    items = [" ".join(f"q{i}w{k}" for k in range(1 + i % 14)) for i in range(280)]
+    texts = [f"{prose(600 + i, 400)} {item.upper()}, {prose(900 + i, 400)}" for i, item in enumerate(items)]
+    texts += ["q3w0 q3w1 apart q3w2 q3w3", "q1w0", "q1w0 q1w1"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = find_contamination(documents(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [*((i, i) for i in range(280)), (282, 1)]
+    assert {r.containment for r in found} == {1.0}
