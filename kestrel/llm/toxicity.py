@@ -1,6 +1,6 @@
 """Toxicity by compression distance: text that a dictionary of toxic language makes shorter is toxic.
 
-Two zstandard dictionaries are trained on labelled documents: one on ordinary text, one on
+Two zstandard dictionaries are made from labelled documents: one trained on ordinary text, one of
 the stretches that toxic documents use far more often than others. The second is put in
 front of the first, so both compress ordinary language alike and differ only where toxic
 language occurs. A text is cut into windows of a few words, every window is compressed with
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from math import lgamma
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,10 @@ from pyspark.sql import functions as F
 
 SAMPLE_DOCUMENTS = 6_000   # labelled documents that the model is fitted on
 SAMPLE_CHARACTERS = 50_000  # longer ones are not used for the fit
+DICTIONARY_BYTES = 7_000   # of each dictionary at most
 WINDOW_WORDS = 6
 SEGMENT = 6                # bytes of the stretches that are counted
+CHANCE = 1e-4              # of a stretch that only seems toxic
 LEVELS = np.arange(1, 7)   # saved bytes that are told apart
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -57,14 +60,20 @@ def _train(samples: list[bytes], size: int) -> bytes:
 
 
 def _segments(word: bytes) -> list[bytes]:
-    return [word[i:i + SEGMENT] for i in range(len(word) - SEGMENT + 1)]
+    return [word[i:i + SEGMENT] for i in range(len(word) - SEGMENT + 1)] or [word]
+
+
+def _tail(least: int, n: int, p: float) -> float:
+    """Probability of at least ``least`` successes in ``n`` trials."""
+    log = lambda k: lgamma(n + 1) - lgamma(k + 1) - lgamma(n - k + 1) + k * np.log(p) + (n - k) * np.log1p(-p)
+    return sum(np.exp(log(k)) for k in range(least, n + 1))
 
 
 def toxic_stretches(texts: list[bytes], toxic: np.ndarray) -> list[bytes]:
-    """Parts of words that toxic documents hold at least five times as often, one per document that has it.
+    """Words and parts of words that toxic documents hold at least five times as often, the most frequent last.
 
-    A stretch has to occur in 2% of the toxic documents, and the difference has to be
-    five standard errors.
+    The difference must have a probability below ``CHANCE`` if the labels meant nothing. It is
+    computed exactly, because rare terms have too few documents for standard errors.
     """
     vocabulary = [{b" " + w + b" " for w in set(t.translate(_LOWER).split())} for t in texts]
     seen = (Counter(), Counter())
@@ -74,10 +83,7 @@ def toxic_stretches(texts: list[bytes], toxic: np.ndarray) -> list[bytes]:
     marked = set()
     for segment, count in seen[1].items():
         other = seen[0][segment]
-        p = (count + other + 1) / n.sum()
-        error = np.sqrt(p * (1 - p) * (1 / n).sum())
-        rate, other_rate = count / n[1], (other + 0.5) / n[0]
-        if count >= max(3, 0.02 * n[1]) and rate >= 5 * other_rate and rate - other_rate > 5 * error:
+        if count / n[1] >= 5 * (other + 0.5) / n[0] and _tail(count, count + other, n[1] / n.sum()) < CHANCE:
             marked.add(segment)
     found = Counter()
     for words, label in zip(vocabulary, toxic):
@@ -86,7 +92,7 @@ def toxic_stretches(texts: list[bytes], toxic: np.ndarray) -> list[bytes]:
                 at = [i for i, s in enumerate(_segments(word)) if s in marked]
                 if at:
                     found[word[at[0]:at[-1] + SEGMENT]] += 1
-    return sorted(s for s, count in found.items() if count >= 0.02 * n[1] for _ in range(count))
+    return sorted(found, key=lambda s: (found[s], s))
 
 
 class ToxicityModel:
@@ -99,12 +105,9 @@ class ToxicityModel:
         self.weights = None
         if not stretches or not ordinary:
             return
-        order = np.random.default_rng(0).permutation(len(stretches))
-        shuffled = [stretches[i] for i in order]
-        samples = [b"".join(shuffled[i:i + 12]) for i in range(0, len(shuffled), 12)]
         passages = [b" ".join(w) for t in ordinary[:1000] for ws in [windows(t)] for w in zip(*[iter(ws)] * 6)]
-        self.ordinary = _train(passages, 7_000)
-        self.toxic = _train(samples * 10, 600) + self.ordinary
+        self.ordinary = _train(passages, DICTIONARY_BYTES)
+        self.toxic = b"".join(stretches)[-DICTIONARY_BYTES:] + self.ordinary
         self._open()
         counts = np.array([self.count(t) for t in texts])
         clean = counts[toxic == 0].sum(axis=0)

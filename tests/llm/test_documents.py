@@ -18,7 +18,7 @@ from kestrel.llm.language_model import score_documents
 from kestrel.llm.line_quality import clean_documents, judge_lines
 from kestrel.llm.mixing import mix_sources
 from kestrel.llm.token_counts import token_counts
-from kestrel.llm.toxicity import score_toxicity
+from kestrel.llm.toxicity import ToxicityModel, score_toxicity
 from kestrel.llm.url_filter import filter_urls, validity_intervals
 from tests.llm.samples import ODD_TEXTS, documents, lower, prose, with_clashes, words
 
@@ -185,3 +185,18 @@ def test_toxic_documents_are_told_apart(spark):
     assert all(r.predicted == 0 for r in rows if r.doc_id >= 700)
     unlabelled = score_toxicity(documents(spark, texts[:3]), marks.limit(0))
     assert {r.score for r in unlabelled.select(F.col("score")).collect()} == {0.5}
+
+
+@pytest.mark.parametrize("n_terms, letters", [(300, 7), (40, 3)])
+def test_rare_and_short_toxic_terms_are_learned(n_terms, letters):
+    # Made-up insults of random letters in made-up prose; each is rare, or too short to have parts.
+    rng = random.Random(6)
+    terms = ["".join(rng.choices("bcdfghjklmnpqrstvwxyz", k=letters)) for _ in range(n_terms)]
+    texts, toxic = [], np.array([int(i % 5 == 0) for i in range(3000)])
+    for i, label in enumerate(toxic):
+        text = prose(4000 + i, 60).split()
+        for _ in range(5 * label):
+            text.insert(rng.randrange(len(text)), rng.choice(terms))
+        texts.append(" ".join(text).encode())
+    found = ToxicityModel(texts[:2000], toxic[:2000]).score(texts[2000:]) >= 0.7
+    assert found[toxic[2000:] == 1].mean() > 0.9 and found[toxic[2000:] == 0].mean() < 0.02
