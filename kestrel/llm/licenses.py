@@ -97,7 +97,9 @@ NAMES = {
 STATEMENTS = (
     ("spdx license identifier {name}", 1, 1.0, "spdx"),
     ("(released|licensed|distributed|available|published|provided|covered|redistribute it and or modify it)"
-     " (under|by)( the)?( terms( and conditions)?( of)?( the)?)? {name}( licen[cs]e)?", 2, 0.95, " under "),
+     " under( the)?( terms( and conditions)?( of)?( the)?)? {name}( licen[cs]e)?", 2, 0.95, " under "),
+    ("(released|licensed|distributed|available|published|provided|covered|redistribute it and or modify it)"
+     " by( the)?( terms( and conditions)?( of)?( the)?)? {name}( licen[cs]e)?", 2, 0.95, " by "),
     ("licen[cs]e {name}", 3, 0.8, "licen"),
     ("{name} (international )?licen[cs]e", 3, 0.8, "licen"),
 )

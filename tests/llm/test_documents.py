@@ -61,6 +61,11 @@ def test_licences_base_counts_and_labels(spark):
         assert rows[i].n_words == len(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(t or "")))
 
 
+def test_short_notices_with_by_are_found():
+    assert L.scan_text(b"This file is covered by the GPL version 3")[5] == "gpl-3"
+    assert L.scan_text(b"This file is covered under the GPL version 3")[5] == "gpl-3"
+
+
 def test_contained_detections_are_suppressed():
     first, later = L.RULES[0], L.RULES[-1]
     assert L.suppress_contained([(5, 9, later), (0, 20, first), (15, 30, later), (15, 30, later)]) == [(0, 20, first), (15, 30, later)]
