@@ -10,10 +10,11 @@ Farthest-first runs one of two exact ways per group, chosen by its size:
 
 * up to ``FFT_LOCAL_LIMIT`` distinct places, one ``applyInPandas`` task runs it with NumPy in
   ``O(n * m)`` time and ``O(n)`` memory;
-* above it, one Spark job per pick: every point keeps its distance to the nearest
-  pick so far, updated against the newest pick (broadcast, one row per group), and a
-  partial-aggregated arg-max finds the next pick. The state is cached and
-  checkpointed every few picks, so the plan does not grow and a lost executor only
+* above it, a few Spark jobs of many picks each: every point keeps its distance to the
+  nearest pick so far. A job updates it and returns the farthest few thousand points, and for
+  each of about a thousand cells a bound on the distances of the rest. The driver goes on
+  picking while the farthest of them lies beyond all those bounds. The state is cached and
+  checkpointed every few jobs, so the plan does not grow and a lost executor only
   recomputes from the last checkpoint.
 """
 
@@ -21,13 +22,14 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.functions.columns import literal_frame
-from kestrel.functions.distance import euclidean
+from kestrel.functions.distance import coord
 from kestrel.operators import geometry as G
 from kestrel.operators import kcenter as KC
 from kestrel.operators import kcenter_local as KL
@@ -40,6 +42,8 @@ cloudpickle.register_pickle_by_value(KL)
 FFT_LOCAL_LIMIT = 100_000
 # Largest coreset one task solves in round 2; the coreset size is bounded by L * m.
 CORESET_LOCAL_LIMIT = 20_000
+# Farthest points of a group that the driver gets to choose from: so many of each of its parts.
+CANDIDATE_PARTS, PART_CANDIDATES = 16, 1000
 _CHECKPOINT_EVERY = 8
 
 
@@ -69,64 +73,99 @@ def _fft_local(group: list[str], m: int):
     return run
 
 
-def _key(row, group):
-    return tuple(row[g] for g in group)
+class _Traversal:
+    """The traversal of one large group, as far as its summary lets the driver go on.
+
+    A summary has the farthest points of the group, and for every cell its box and a bound on
+    the distances of its other points. A new pick lowers that bound to the distance of the
+    box's farthest corner.
+    """
+
+    def __init__(self, first, m: int, dim: int):
+        coords = list(first["coords"])
+        self.picks = [(int(first["point_id"]), coords + [0.0] * (dim - len(coords)), None)]
+        self.m, self.done = m, m == 1
+
+    def go_on(self, farthest: pd.DataFrame, cells: pd.DataFrame) -> int:
+        """Adds the picks that are certain to be the farthest points; returns how many."""
+        full = farthest.groupby("_part")["_md"].agg(["size", "min"])
+        bound = full["min"][full["size"] == PART_CANDIDATES].max()  # of all points left out; none are, if not a number
+        rest = np.minimum(cells["_md"].to_numpy(), -np.inf if np.isnan(bound) else bound)
+        low, high = np.stack(cells["_low"]), np.stack(cells["_high"])
+        points, distance = np.stack(farthest["coords"]), farthest["_md"].to_numpy().copy()
+        order, ids = farthest["_order"].to_numpy(), farthest["point_id"].to_numpy()
+        new = 0
+        while len(self.picks) < self.m:
+            best = np.lexsort((order, -distance))[0]
+            # The first one is the farthest of all points. Later ones must lie farther than any point left out.
+            if distance[best] <= (rest.max() if new else 0):
+                break
+            x = points[best]
+            self.picks.append((int(ids[best]), x.tolist(), float(distance[best])))
+            new += 1
+            distance = np.minimum(distance, KL.distances_to(points, x))
+            corner = np.where(np.abs(low - x) > np.abs(high - x), low, high)
+            rest = np.minimum(rest, KL.distances_to(corner, x) * (1 + KL.MARGIN))
+        self.done = not new or len(self.picks) == self.m
+        return new
+
+
+def _nearer(newest: dict[int, tuple[int, np.ndarray]], dim: int):
+    """Updates each point's nearest pick with its group's newest picks, given with the rank of the first."""
+    def run(batches):
+        for batch in batches:
+            points = batch.column("coords").flatten().to_numpy().reshape(-1, dim)
+            group = batch.column("_g").to_numpy()
+            distance, nearest = (batch.column(c).to_numpy().copy() for c in ("_md", "_nr"))
+            for g, (rank, picks) in newest.items():
+                rows = np.flatnonzero(group == g)
+                for i, x in enumerate(picks if len(rows) else []):
+                    d = KL.distances_to(points[rows], x)
+                    closer = d < distance[rows]  # ties stay with the earliest pick
+                    distance[rows[closer]] = d[closer]
+                    nearest[rows[closer]] = rank + i
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(distance), pa.array(nearest)], names=batch.schema.names)
+    return run
 
 
 def _fft_distributed(pts: DataFrame, group: list[str], m: int, dim: int) -> DataFrame:
     spark = pts.sparkSession
     checkpoint_dir(spark)
     gs = [pts.schema[g] for g in group]
-    pick_schema = T.StructType(gs + [T.StructField("_pc", T.ArrayType(T.DoubleType()))])
     first = pts.groupBy(*group).agg(F.min(F.struct("_order", "point_id", "coords")).alias("_f")).collect()
-    picks = {_key(r, group): [(int(r["_f"]["point_id"]), list(r["_f"]["coords"]), None)] for r in first}
-    newest = literal_frame(spark, [(*key, p[0][1]) for key, p in picks.items()], pick_schema)
-    state = (
-        pts.join(F.broadcast(newest), group)
-        .select(*group, "point_id", "_order", "coords", "_w",
-                euclidean(F.col("coords"), F.col("_pc"), dim).alias("_md"), F.lit(0).alias("_nr"))
-        .persist()
-    )
-    active, old = set(picks), None
-    for t in range(1, m):
-        best = (
-            state.groupBy(*group)
-            .agg(F.max(F.struct("_md", (-F.col("_order")).alias("_no"), "point_id", "coords")).alias("_b"))
-            .collect()
-        )
+    runs = [_Traversal(r["_f"], m, dim) for r in first]
+    numbers = literal_frame(spark, [(*(r[g] for g in group), i) for i, r in enumerate(first)],
+                            T.StructType([*gs, T.StructField("_g", T.IntegerType())]))
+    same_size = F.array(*[coord(F.col("coords"), i) for i in range(dim)])
+    celled = G.with_cells(pts, group, dim).join(F.broadcast(numbers), group)
+    state = write_table(celled.select("_g", "cell", "point_id", "_order", same_size.alias("coords"), "_w",
+                                      F.lit(float("inf")).alias("_md"), F.lit(0).alias("_nr")),
+                        scratch_table_dir(spark, "traversal"))
+    side = lambda f: F.array(*[f(F.get("coords", i)) for i in range(dim)])
+    boxes = state.groupBy("_g", "cell").agg(side(F.min).alias("_low"), side(F.max).alias("_high")).toPandas()
+    part = F.pmod(F.xxhash64("_order"), F.lit(CANDIDATE_PARTS)).alias("_part")
+    farthest = Window.partitionBy("_g", "_part").orderBy(F.desc("_md"), "_order")
+    new, old, passes = [1] * len(runs), None, 0
+    while True:
+        newest = {g: (len(runs[g].picks) - n, np.array([p[1] for p in runs[g].picks[-n:]])) for g, n in enumerate(new) if n}
+        state = state.mapInArrow(_nearer(newest, dim), state.schema)
+        passes += 1
+        state = state.checkpoint() if passes % _CHECKPOINT_EVERY == 0 else state.persist()
+        if all(run.done for run in runs):
+            break
+        top = (state.select("_g", part, "_md", "_order", "point_id", "coords")
+               .withColumn("_rn", F.row_number().over(farthest)).where(F.col("_rn") <= PART_CANDIDATES).toPandas())
+        cells = state.groupBy("_g", "cell").agg(F.max("_md").alias("_md")).toPandas().merge(boxes, on=["_g", "cell"])
         if old is not None:
             old.unpersist()  # only now is the state that was made from it filled
-        new = {}
-        for r in best:
-            key = _key(r, group)
-            if key in active and r["_b"]["_md"] > 0:
-                new[key] = (int(r["_b"]["point_id"]), list(r["_b"]["coords"]), float(r["_b"]["_md"]))
-        active = set(new)
-        if not new:
-            break
-        for key, p in new.items():
-            picks[key].append(p)
-        newest = literal_frame(spark, [(*key, p[1]) for key, p in new.items()], pick_schema)
-        d = euclidean(F.col("coords"), F.col("_pc"), dim)
-        nxt = (
-            state.join(F.broadcast(newest), group, "left")
-            .withColumn("_d", F.when(F.col("_pc").isNotNull(), d))
-            .select(*group, "point_id", "_order", "coords", "_w",
-                    F.when(F.col("_d") < F.col("_md"), F.col("_d")).otherwise(F.col("_md")).alias("_md"),
-                    F.when(F.col("_d") < F.col("_md"), F.lit(t)).otherwise(F.col("_nr")).alias("_nr"))
-        )
-        if t % _CHECKPOINT_EVERY == 0:
-            nxt = nxt.checkpoint(eager=True)
-        else:
-            nxt = nxt.persist()
-        old, state = state, nxt
-    counts = {(_key(r, group), int(r["_nr"])): int(r["n"])
-              for r in state.groupBy(*group, "_nr").agg(F.sum("_w").alias("n")).collect()}
+        old = state
+        new = [0 if run.done else run.go_on(top[top["_g"] == g], cells[cells["_g"] == g]) for g, run in enumerate(runs)]
+    counts = {(r["_g"], r["_nr"]): int(r["n"]) for r in state.groupBy("_g", "_nr").agg(F.sum("_w").alias("n")).collect()}
     for frame in (old, state):
         if frame is not None:
             frame.unpersist()
-    rows = [(*key, i, p[0], p[1], p[2], counts.get((key, i), 0))
-            for key, ps in picks.items() for i, p in enumerate(ps)]
+    rows = [(*(first[g][c] for c in group), i, p[0], p[1][:size], p[2], counts.get((g, i), 0))
+            for g, run in enumerate(runs) for size in [len(first[g]["_f"]["coords"])] for i, p in enumerate(run.picks)]
     return spark.createDataFrame(rows, _pick_schema(gs))
 
 
@@ -148,15 +187,16 @@ def farthest_first(points: DataFrame, group: list[str], m: int, dim: int, order:
     # Points at one place act as their earliest one with the summed weight, so a task gets places only.
     pts = KC.collapse_ordered(points.withColumns({"_order": F.col(order), "weight": w}), group, "_order").select(
         *group, F.col("_pid").alias("point_id"), "_order", "coords", F.col("weight").alias("_w"))
-    sizes = pts.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    pts = pts.join(sizes, group)
-    gs = [points.schema[g] for g in group]
-    small = pts.where(F.col("_n") <= local_limit).drop("_n")
-    local = small.groupBy(*group).applyInPandas(_fft_local(group, m), _pick_schema(gs))
-    big = pts.where(F.col("_n") > local_limit).drop("_n")
-    if big.select(*group).limit(1).count() == 0:
-        return local
-    return local.unionByName(_fft_distributed(big, group, m, dim))
+    schema = _pick_schema([points.schema[g] for g in group])
+    rows = points.groupBy(*group).count()
+    if rows.where(F.col("count") > local_limit).isEmpty():  # reads the group columns only
+        return pts.groupBy(*group).applyInPandas(_fft_local(group, m), schema)
+    pts = write_table(pts, scratch_table_dir(points.sparkSession, "places"))
+    large = pts.groupBy(*group).count().where(F.col("count") > local_limit).select(*group).persist()
+    small = pts.join(large, group, "left_anti").groupBy(*group).applyInPandas(_fft_local(group, m), schema)
+    if large.isEmpty():
+        return small
+    return small.unionByName(_fft_distributed(pts.join(large, group), group, m, dim))
 
 
 def center_weights(points: DataFrame, centers: DataFrame, group: list[str], dim: int) -> DataFrame:

@@ -59,6 +59,23 @@ def collapse_duplicates(points: DataFrame, group: list[str], weight_col: str | N
     )
 
 
+def with_cells(points: DataFrame, group: list[str], dim: int, cells: int = 1000) -> DataFrame:
+    """``points`` with ``cell``, one of about ``cells`` per group, each a box of neighbouring points.
+
+    The first coordinates, three at most, are cut where equal shares of a group's points
+    lie, so crowded places have small cells and far outliers do not stretch the others.
+    """
+    axes = min(dim, 3)
+    parts = max(2, int(cells ** (1 / axes) + 1e-9))
+    shares = [i / parts for i in range(1, parts)]
+    cuts = points.groupBy(*group).agg(*[
+        F.array_distinct(F.percentile_approx(coord(F.col("coords"), i), shares, 1000)).alias(f"_cuts{i}") for i in range(axes)])
+    cell = F.lit(0)
+    for i in range(axes):
+        cell = cell * parts + F.size(F.filter(f"_cuts{i}", lambda cut, i=i: cut <= coord(F.col("coords"), i)))
+    return points.join(cuts, group).withColumn("cell", cell).drop(*[f"_cuts{i}" for i in range(axes)])
+
+
 def distance_to_anchor(points: DataFrame, group: list[str], dim: int) -> DataFrame:
     """Each point's distance to its group's anchor, the point with the smallest id."""
     anchor = points.groupBy(*group).agg(F.min(F.struct("point_id", "coords")).alias("_a"))

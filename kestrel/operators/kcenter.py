@@ -35,15 +35,17 @@ from kestrel.functions.columns import literal_frame
 from kestrel.functions.distance import euclidean, normalized_coords
 from kestrel.operators import geometry as G
 from kestrel.operators import kcenter_local as KL
+from kestrel.session import scratch_table_dir
+from kestrel.sources.store import write_table
 
 cloudpickle.register_pickle_by_value(KL)
 
 # Largest number of distinct points one task solves in memory; larger groups go distributed.
-LOCAL_GROUP_LIMIT = 25_000
+LOCAL_GROUP_LIMIT = 100_000
+# Up to this rank, the largest distances are found by ranking rows in every partition first.
+RANKED_ROWS = 999
 # Radius guesses the distributed solver tries side by side; the first that works is kept.
 GUESS_BATCH = 4
-# Radius guesses of a small group solved in parallel tasks, one task per guess.
-LOCAL_GUESS_BATCH = 8
 
 
 def check_parameters(k: int, z: int, alpha: float = 0.0, n_buckets: int | None = None) -> None:
@@ -71,6 +73,31 @@ def _first_rows(points: DataFrame, group: list[str], order: str | Column, m: int
     return rows.drop("_part")
 
 
+def _ranked_distance(dists: DataFrame, group: list[str], m: int) -> DataFrame:
+    """``[group..., distance]``: the ``m``-th largest distance of each group, counting repeats.
+
+    For a small ``m`` each partition passes on its first ``m`` rows. For a large one, counts
+    per bucket find the bucket that holds the answer, finer buckets refine it, and only the
+    different values of the last bucket are ranked.
+    """
+    if m <= RANKED_ROWS:
+        top = _first_rows(dists, group, F.col("distance").desc(), m).where(F.col("_rn") == m)
+        return top.select(*group, "distance")
+    # Read three times, so written once.
+    rows = write_table(dists.select(*group, "distance"), scratch_table_dir(dists.sparkSession, "distances"))
+    rows = rows.withColumn("_left", F.lit(m).cast("long"))
+    size = F.coalesce(F.log2("distance"), F.lit(-2000.0))  # of 0 it is null; other distances lie above 2**-1075
+    found = None
+    for bucket in (F.floor(size * 2 ** 6), F.floor(size * 2 ** 20), F.col("distance")):
+        counts = rows.groupBy(*group, "_left", bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_n"))
+        upto = F.sum("_n").over(Window.partitionBy(*group).orderBy(F.desc("_bucket")))
+        found = (counts.withColumn("_upto", upto).where((F.col("_upto") >= F.col("_left")) & (F.col("_upto") - F.col("_n") < F.col("_left")))
+                 .select(*group, "_bucket", (F.col("_left") - F.col("_upto") + F.col("_n")).alias("_rest")))
+        rows = (rows.withColumn("_bucket", bucket).join(found, [*group, "_bucket"])
+                .select(*group, "distance", F.col("_rest").alias("_left")))
+    return found.select(*group, F.col("_bucket").alias("distance"))
+
+
 def _half_min_distance(head: DataFrame, group: list[str], dim: int) -> DataFrame:
     a = head.select(*group, F.col("_rn").alias("_ra"), F.col("coords").alias("_ca"))
     b = head.select(*group, F.col("_rn").alias("_rb"), F.col("coords").alias("_cb"))
@@ -115,15 +142,12 @@ def objective_from_distances(dists: DataFrame, group: list[str], z: int, drop_ti
         # One constant group; Catalyst removes the constant from the plan's keys.
         dists, group = dists.withColumn("_g", F.lit(1)), ["_g"]
     counts = dists.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
-    farthest = F.col("distance").desc()
     if not drop_ties:
-        top = _first_rows(dists, group, farthest, z + 1).where(F.col("_rn") == z + 1)
-        obj = top.select(*group, F.col("distance").alias("objective"))
+        obj = _ranked_distance(dists, group, z + 1).withColumnRenamed("distance", "objective")
     elif z == 0:
         obj = dists.groupBy(*group).agg(F.max("distance").alias("objective"))
     else:
-        t = (_first_rows(dists, group, farthest, z).where(F.col("_rn") == z)
-             .select(*group, F.col("distance").alias("_t")))
+        t = _ranked_distance(dists, group, z).withColumnRenamed("distance", "_t")
         obj = (dists.join(F.broadcast(t), group).where(F.col("distance") < F.col("_t"))
                .groupBy(*group).agg(F.max("distance").alias("objective")))
     out = counts.join(obj, group, "left").select(*group, F.col("n").cast("long"), "objective")
@@ -151,97 +175,33 @@ def _solve_schema(group_fields: list[T.StructField]) -> T.StructType:
     ])
 
 
-def _local_greedy(group: list[str], alpha: float, sentinel: bool = False):
+def _arrays(pdf: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
+    """A group's rows in order, their points and weights."""
+    pdf = pdf.sort_values("_order", kind="stable")
+    return pdf, np.array(pdf["coords"].tolist(), dtype=np.float64), pdf["weight"].to_numpy(dtype=np.int64)
+
+
+def _local_greedy(group: list[str], alpha: float):
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_order", kind="stable")
-        pts = np.array(pdf["coords"].tolist(), dtype=np.float64)
-        w = pdf["weight"].to_numpy(dtype=np.int64)
+        pdf, pts, w = _arrays(pdf)
         picks, after = KL.greedy_cover(pts, w, int(pdf["_k"].iloc[0]), float(pdf["_r"].iloc[0]), alpha)
-        ids = pdf["point_id"].to_numpy()
-        keys = {g: pdf[g].iloc[0] for g in group}
-        rows = [{**keys, "rank": i, "point_id": int(ids[p]), "uncovered_weight": int(after[i])}
-                for i, p in enumerate(picks)]
-        if not rows and sentinel:
-            rows = [{**keys, "rank": None, "point_id": None, "uncovered_weight": int(w.sum())}]
-        return pd.DataFrame(rows, columns=[*group, "rank", "point_id", "uncovered_weight"])
+        found = pdf.iloc[picks][[*group, "point_id"]]
+        return found.assign(rank=range(len(picks)), uncovered_weight=after)[[*group, "rank", "point_id", "uncovered_weight"]]
     return solve
 
 
-def _local_radii(group: list[str]):
-    def radii(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_order", kind="stable")
-        pts = np.array(pdf["coords"].tolist(), dtype=np.float64)
-        k, z = int(pdf["_k"].iloc[0]), int(pdf["_z"].iloc[0])
-        r0 = 0.0 if pdf["_repeats"].iloc[0] else KL.initial_radius(pts, k, z)
-        rz = KL.zero_rule_radius(pts, k, z) if r0 == 0 else 0.0
-        keys = {g: pdf[g].iloc[0] for g in group}
-        return pd.DataFrame([{**keys, "_r0": r0, "_rz": rz, "_total": int(pdf["weight"].sum())}])
-    return radii
-
-
-def _solve_local(small: DataFrame, group: list[str], group_schema: list[T.StructField], alpha: float,
-                 batch: int) -> DataFrame:
-    """The search for groups small enough for one task, radius guesses in parallel.
-
-    Every radius guess starts from scratch, and the guesses of a group are known in
-    advance (the first radius, then doubling, with the zero rule after a failed 0), so
-    ``batch`` guesses of every pending group run side by side, one task per (group,
-    guess); the first guess that leaves at most ``z`` weight uncovered is kept. Only
-    the picks of each guess reach the driver.
-    """
-    spark = small.sparkSession
-    small = small.persist()
-    rs = T.StructType(group_schema + [T.StructField("_r0", T.DoubleType()), T.StructField("_rz", T.DoubleType()),
-                                      T.StructField("_total", T.LongType())])
-    info = {tuple(r[g] for g in group): r for r in
-            small.groupBy(*group).applyInPandas(_local_radii(group), rs).collect()}
-    zs = {tuple(r[g] for g in group): (int(r["_k"]), float(r["_z"]))
-          for r in small.select(*group, "_k", "_z").distinct().collect()}
-    nxt = {key: info[key]["_r0"] for key in info}
-    first = {key: 1 for key in info}
-    pending = set(info)
-    done = {}
-    sub = [*group, "_g"]
-    ps = T.StructType(group_schema + [T.StructField("_g", T.IntegerType()), T.StructField("_r", T.DoubleType())])
-    out_schema = T.StructType(group_schema + [T.StructField("_g", T.IntegerType()),
-                                              T.StructField("rank", T.IntegerType()),
-                                              T.StructField("point_id", T.LongType()),
-                                              T.StructField("uncovered_weight", T.LongType())])
-    while pending:
-        params, radius = [], {}
-        for key in sorted(pending, key=repr):
-            r = nxt[key]
-            for i in range(batch):
-                params.append((*key, i, r))
-                radius[(key, i)] = r
-                r = info[key]["_rz"] if r == 0 else 2 * r
-                if not np.isfinite(r):
-                    raise ValueError("the radius guess overflowed; points must be finite")
-            nxt[key] = r
-        frame = literal_frame(spark, params, ps)
-        rows = (small.join(F.broadcast(frame), group)
-                .groupBy(*sub).applyInPandas(_local_greedy(sub, alpha, sentinel=True), out_schema).collect())
-        picks = {}
-        for r in rows:
-            key = tuple(r[g] for g in group)
-            picks.setdefault((key, r["_g"]), []).append(r)
-        for key in list(pending):
-            for i in range(batch):
-                got = sorted((r for r in picks.get((key, i), []) if r["rank"] is not None), key=lambda r: r["rank"])
-                left = got[-1]["uncovered_weight"] if got else info[key]["_total"]
-                if left <= zs[key][1]:
-                    done[key] = (got, radius[(key, i)], first[key] + i)
-                    pending.discard(key)
-                    break
-            first[key] += batch
-    small.unpersist()
-    out = []
-    for key, (got, r, g) in done.items():
-        if not got:
-            out.append((*key, None, None, info[key]["_r0"], r, g, 0))
-        for row in got:
-            out.append((*key, row["rank"], row["point_id"], info[key]["_r0"], r, g, row["uncovered_weight"]))
-    return spark.createDataFrame(out, _solve_schema(group_schema))
+def _local_search(group: list[str], alpha: float):
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf, pts, w = _arrays(pdf)
+        picks, after, r0, r, guesses = KL.kcenter_outliers(
+            pts, w, int(pdf["_k"].iloc[0]), float(pdf["_z"].iloc[0]), alpha, bool(pdf["_repeats"].iloc[0]))
+        found = pdf.iloc[picks or [0]][[*group, "point_id"]].astype({"point_id": "Int64"})
+        found = found.assign(rank=pd.array(range(len(found)), dtype="Int64"), initial_radius=r0, final_radius=r,
+                             n_guesses=guesses, uncovered_weight=after or [0])
+        if not picks:
+            found[["rank", "point_id"]] = pd.NA
+        return found[[*group, "rank", "point_id", "initial_radius", "final_radius", "n_guesses", "uncovered_weight"]]
+    return solve
 
 
 # ----------------------------------------------------------------------- distributed path
@@ -369,7 +329,9 @@ def solve(points: DataFrame, group: list[str], k: int, z: float, alpha: float, d
     sizes = places.groupBy(*group).agg(F.count(F.lit(1)).alias("_distinct"))
     groups = firsts.join(sizes, group).persist()
     small = places.join(groups.where(F.col("_distinct") <= local_limit).drop("_distinct"), group)
-    result = _solve_local(small, group, _group_schema(points, group), alpha, LOCAL_GUESS_BATCH)
+    schema = _solve_schema(_group_schema(points, group))
+    # Solved once, here: a few picks for each group.
+    result = spark.createDataFrame(small.groupBy(*group).applyInPandas(_local_search(group, alpha), schema).collect(), schema)
     large = groups.where(F.col("_distinct") > local_limit)
     large_keys = [tuple(r[g] for g in group) + (int(r["_k"]), float(r["_z"])) for r in large.collect()]
     if large_keys:

@@ -5,14 +5,20 @@ These run inside ``applyInPandas`` tasks on groups whose size the caller has che
 (a coreset holds at most ``L * (k + z + 1)`` rows). Distances are computed as
 everywhere else in the library: squares added one coordinate at a time, from the
 first, and the root taken last, so ties and ``<=`` tests agree with the Spark side.
-Memory stays at ``O(block * n)``: no full distance matrix is kept.
+
+The search for the heaviest ball works on :class:`Blocks` of neighbouring points. A block
+wholly inside a ball counts as one number; only points of blocks that the ball's edge may
+cross are tested one by one. No full distance matrix is kept.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-_BLOCK = 1024
+# Most blocks a set is cut into, and the least points in one.
+MAX_BLOCKS, BLOCK_POINTS = 1024, 32
+# Box distances carry rounding errors far below this share; exact tests decide what lies between.
+MARGIN = 1e-9
 
 
 def distances_to(points: np.ndarray, x: np.ndarray) -> np.ndarray:
@@ -75,116 +81,102 @@ def zero_rule_radius(points: np.ndarray, k: int, z: int) -> float:
     return 0.0 if d == float("inf") else d / 2.0
 
 
-def _window_sums(points: np.ndarray, order: np.ndarray, targets: np.ndarray, tw: np.ndarray,
-                 radius: float) -> np.ndarray:
-    """For every row, the summed ``tw`` of ``targets`` (row indexes) within ``radius``.
-
-    Rows are visited in blocks sorted by the first coordinate; a block only meets the
-    targets whose first coordinate lies within the radius of the block's range (a
-    coordinate gap never exceeds the distance), widened by a relative margin so that
-    rounding cannot drop a pair. The exact distance test decides every pair that meets.
-    """
-    n = points.shape[0]
-    out = np.zeros(n, dtype=np.float64)
-    if targets.size == 0:
-        return out
-    t_sorted = targets[np.argsort(points[targets, 0], kind="stable")]
-    tx = points[t_sorted, 0]
-    tws = tw[np.argsort(points[targets, 0], kind="stable")]
-    margin = abs(radius) * 1e-6 + 1e-300
-    for s in range(0, n, _BLOCK):
-        rows = order[s:s + _BLOCK]
-        x0 = points[rows, 0]
-        lo = np.searchsorted(tx, x0.min() - radius - margin, side="left")
-        hi = np.searchsorted(tx, x0.max() + radius + margin, side="right")
-        if hi <= lo:
-            continue
-        d = distance_block(points[rows], points[t_sorted[lo:hi]])
-        out[rows] = (d <= radius).astype(np.float64) @ tws[lo:hi]
-    return out
-
-
-def _axis_bounds(points: np.ndarray, wu: np.ndarray, radius: float) -> np.ndarray:
-    """Upper bounds of every row's ball weight from each axis alone.
+def box_distances(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bounds on the distance between points of every two boxes: never more, and never less."""
+    near = np.zeros((len(low), len(low)))
+    far = np.zeros_like(near)
+    for j in range(low.shape[1]):
+        reach = high[:, j][:, None] - low[:, j][None, :]
+        near += np.maximum(np.maximum(-reach, -reach.T), 0) ** 2
+        far += np.maximum(reach, reach.T) ** 2
+    return np.sqrt(near) * (1 - MARGIN), np.sqrt(far) * (1 + MARGIN)
 
-    A point within ``radius`` is within ``radius`` on every coordinate, so the weight
-    inside the slab ``|x_j - t_j| <= radius`` (widened by a rounding margin) bounds the
-    ball weight for every axis ``j``; sorted prefix sums give each slab in ``O(log n)``.
-    """
-    margin = abs(radius) * 1e-6 + 1e-300
-    bound = np.full(points.shape[0], np.inf)
-    for j in range(points.shape[1]):
-        o = np.argsort(points[:, j], kind="stable")
-        t = points[o, j]
-        pref = np.concatenate([[0.0], np.cumsum(wu[o])])
-        lo = np.searchsorted(t, points[:, j] - radius - margin, side="left")
-        hi = np.searchsorted(t, points[:, j] + radius + margin, side="right")
-        bound = np.minimum(bound, pref[hi] - pref[lo])
-    return bound
 
+class Blocks:
+    """Points cut into blocks of neighbours, by halving the widest side of a block again and again."""
 
-def greedy_cover(points: np.ndarray, weights: np.ndarray, k: int, r: float, alpha: float):
+    def __init__(self, points: np.ndarray):
+        size = max(BLOCK_POINTS, -(-len(points) // MAX_BLOCKS))
+        todo, done = [np.arange(len(points))], []
+        while todo:
+            rows = todo.pop()
+            if len(rows) <= size:
+                done.append(rows)
+                continue
+            own = points[rows]
+            half = np.argpartition(own[:, np.argmax(own.max(axis=0) - own.min(axis=0))], len(rows) // 2)
+            todo += [rows[half[:len(rows) // 2]], rows[half[len(rows) // 2:]]]
+        self.rows = np.concatenate(done)
+        self.sizes = np.array([len(rows) for rows in done])
+        self.starts = np.concatenate([[0], np.cumsum(self.sizes)])
+        self.points = points[self.rows]
+        first = self.starts[:-1]
+        self.near, self.far = box_distances(np.minimum.reduceat(self.points, first), np.maximum.reduceat(self.points, first))
+
+
+def greedy_cover(points: np.ndarray, weights: np.ndarray, k: int, r: float, alpha: float, blocks: Blocks | None = None):
     """Up to ``k`` picks of the heaviest uncovered ball for one radius ``r``.
 
     Returns ``(picks, uncovered_after)``: indexes in pick order and the uncovered
     weight right after each pick. Every row is a candidate, covered or not; only
     uncovered rows add weight. The earliest row wins ties.
 
-    The search is lazy: it keeps an upper bound of every ball weight (per-axis slabs
-    at first, then earlier exact values, since weights only shrink as points get
-    covered) and evaluates the best bound exactly until an exact value is the
-    largest, which picks the same row as a full recount. When the bounds are too
-    loose to settle quickly, all ball weights are recounted exactly at once.
+    The blocks inside a ball and those that it may touch bound the ball weights of a whole
+    block from above. Blocks are counted exactly from the highest bound down, until no bound
+    reaches the best ball found. After a pick, only blocks near newly covered points are
+    counted again, and their old best stays a bound, as weights only shrink.
     """
-    ball_r = (1 + 2 * alpha) * r
-    cover_r = (3 + 4 * alpha) * r
-    n = points.shape[0]
-    w = weights.astype(np.float64)
-    uncovered = np.ones(n, dtype=bool)
-    left = float(w.sum())
-    order = np.argsort(points[:, 0], kind="stable")
-    bounds = _axis_bounds(points, w, ball_r)
-    fresh = np.zeros(n, dtype=bool)
-    budget = max(64, n // 16)
+    blocks = blocks or Blocks(points)
+    ball_r, cover_r = (1 + 2 * alpha) * r, (3 + 4 * alpha) * r
+    open_weight = weights.astype(np.float64)[blocks.rows]
+    inside, touched = blocks.far <= ball_r, blocks.near <= ball_r
+    edge = touched & ~inside
+    n = len(blocks.sizes)
+    heaviest, earliest = np.full(n, np.inf), np.zeros(n, dtype=np.int64)
+    counted = np.zeros(n, dtype=bool)
+    sums = np.add.reduceat(open_weight, blocks.starts[:-1])
     picks, after = [], []
-    while len(picks) < k and left > 0:
-        evals = 0
-        while True:
-            c = int(np.argmax(bounds))
-            if fresh[c]:
+    while len(picks) < k and sums.sum() > 0:
+        least = inside @ sums
+        bound = np.where(counted, heaviest, np.minimum(heaviest, least + edge @ sums))
+        best = (0.0, 0)
+        for b in np.argsort(-bound, kind="stable"):
+            if bound[b] < best[0]:
                 break
-            if evals >= budget:
-                live = np.nonzero(uncovered & (w != 0))[0]
-                bounds = _window_sums(points, order, live, w[live], ball_r)
-                fresh[:] = True
-                continue
-            mask = uncovered & (w != 0)
-            bounds[c] = float(w[mask][distances_to(points[mask], points[c]) <= ball_r].sum())
-            fresh[c] = True
-            evals += 1
-        picks.append(c)
-        newly = uncovered & (distances_to(points, points[c]) <= cover_r)
-        uncovered &= ~newly
-        left -= float(w[newly].sum())
-        after.append(int(round(left)))
-        if newly.any():
-            fresh[:] = False
+            if not counted[b]:
+                own = slice(blocks.starts[b], blocks.starts[b + 1])
+                near = np.flatnonzero(np.repeat(edge[b] & (sums > 0), blocks.sizes) & (open_weight > 0))
+                balls = least[b] + (distance_block(blocks.points[own], blocks.points[near]) <= ball_r) @ open_weight[near]
+                heaviest[b] = balls.max()
+                earliest[b] = blocks.rows[own][balls == heaviest[b]].min()
+                counted[b] = True
+            best = max(best, (heaviest[b], -earliest[b]))
+        pick = -int(best[1])
+        picks.append(pick)
+        open_weight[distances_to(blocks.points, points[pick]) <= cover_r] = 0
+        left = np.add.reduceat(open_weight, blocks.starts[:-1])
+        counted &= ~touched[:, left != sums].any(axis=1)
+        sums = left
+        after.append(int(round(sums.sum())))
     return picks, after
 
 
-def kcenter_outliers(points: np.ndarray, weights: np.ndarray, k: int, z: float, alpha: float):
+def kcenter_outliers(points: np.ndarray, weights: np.ndarray, k: int, z: float, alpha: float, repeats: bool = False):
     """Weighted k-center with outliers by doubling the radius guess.
 
+    ``repeats`` says that points at one place were merged among the first ``k + z + 1``,
+    which makes the first guess 0.
+
     Returns ``(picks, uncovered_after, initial_radius, final_radius, n_guesses)``. The
     first guess that leaves at most ``z`` weight uncovered is taken. A failed ``r = 0``
     is followed by the radius of :func:`zero_rule_radius`, and doubling continues.
     """
-    r0 = initial_radius(points, k, z)
-    r = r0
+    r = r0 = 0.0 if repeats else initial_radius(points, k, z)
     guesses = 1
+    blocks = Blocks(points)
     total = int(round(float(weights.astype(np.float64).sum())))
     while True:
-        picks, after = greedy_cover(points, weights, k, r, alpha)
+        picks, after = greedy_cover(points, weights, k, r, alpha, blocks)
         left = after[-1] if after else total
         if left <= z:
             return picks, after, r0, r, guesses

@@ -160,8 +160,7 @@ def coreset_kcenter_report(spark: SparkSession, folder: str, k: int = HOTSPOT_K,
     return finish(run, target or scratch_table_dir(spark, "hotspot_report")).drop("set_name")
 
 
-def _hotspots(spark: SparkSession, folder: str) -> DataFrame:
-    clean = P.clean_pickups(T.pickup_points(spark, folder))
+def _hotspots(clean: DataFrame) -> DataFrame:
     run = hotspot_run(P.pickup_point_set(clean), GROUP, HOTSPOT_K, HOTSPOT_Z, HOTSPOT_L, persist=False)
     return (
         run.solution.where(F.col("rank").isNotNull())
@@ -173,7 +172,13 @@ def _hotspots(spark: SparkSession, folder: str) -> DataFrame:
 def pickup_hotspots(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The hotspot centers with their coordinates, written to a table for assignment jobs."""
     path = target or scratch_table_dir(spark, "pickup_hotspots")
-    return store.write_table(_hotspots(spark, folder), path)
+    return store.write_table(_hotspots(clean_pickup_points(spark, folder)), path)
+
+
+def _clean_and_hotspots(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The clean pickups, cleaned once, and their hotspots."""
+    clean = clean_pickup_points(spark, folder)
+    return clean, store.write_table(_hotspots(clean), scratch_table_dir(spark, "pickup_hotspots"))
 
 
 def _assign(points: DataFrame, hotspots: DataFrame) -> DataFrame:
@@ -183,12 +188,13 @@ def _assign(points: DataFrame, hotspots: DataFrame) -> DataFrame:
 
 
 def pickup_assignments(spark: SparkSession, folder: str) -> DataFrame:
-    return _assign(_points(spark, folder), pickup_hotspots(spark, folder))
+    clean, hot = _clean_and_hotspots(spark, folder)
+    return _assign(P.pickup_point_set(clean), hot)
 
 
 def pickup_cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
-    hot = pickup_hotspots(spark, folder)
-    assigned = _assign(_points(spark, folder), hot)
+    clean, hot = _clean_and_hotspots(spark, folder)
+    assigned = _assign(P.pickup_point_set(clean), hot)
     sizes = assigned.groupBy(F.col("center_rank").alias("rank")).agg(
         F.count(F.lit(1)).alias("n_points"), F.max("distance").alias("max_distance"))
     return hot.select("rank").join(sizes, "rank", "left").select(
@@ -197,8 +203,8 @@ def pickup_cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 def pickup_hotspots_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """``[rank, hour, n_points]``: pickups nearest to each hotspot per UTC hour of the day, zeros included."""
-    hot = pickup_hotspots(spark, folder)
-    clean = P.clean_pickups(T.pickup_points(spark, folder)).select(
+    clean, hot = _clean_and_hotspots(spark, folder)
+    clean = clean.select(
         F.lit("pickups").alias("set_name"), "point_id", F.array("lat", "lon").alias("coords"),
         utc_hour(F.col("pickup_ts")).alias("hour"))
     centers = hot.select(F.lit("pickups").alias("set_name"), "rank", "point_id", F.array("lat", "lon").alias("coords"))
@@ -211,7 +217,8 @@ def pickup_hotspots_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 def pickup_outliers(spark: SparkSession, folder: str, z: int = HOTSPOT_Z) -> DataFrame:
     """The ``z`` pickups farthest from every hotspot, by a bounded top-k."""
-    assigned = _assign(_points(spark, folder), pickup_hotspots(spark, folder))
+    clean, hot = _clean_and_hotspots(spark, folder)
+    assigned = _assign(P.pickup_point_set(clean), hot)
     order = [F.col("distance").desc(), F.col("point_id").asc()]
     top = assigned.orderBy(*order).limit(z)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
