@@ -18,8 +18,8 @@ Two exact ways to run a group, chosen by its number of distinct points:
 * up to ``LOCAL_GROUP_LIMIT`` distinct points, one ``applyInPandas`` task solves the
   group with NumPy (this is how a coreset, whose size is bounded by its parameters,
   is solved);
-* above it, the distributed solver: every pick is one round of Spark jobs, ball
-  weights come from the grid radius join, and only the picks reach the driver.
+* above it, the distributed solver: ball weights come from the grid radius join, every
+  pick subtracts what it covers from them, and only the picks reach the driver.
 """
 
 from __future__ import annotations
@@ -221,71 +221,65 @@ def _params_frame(spark, group_schema: list[T.StructField], params: dict, name:
     return literal_frame(spark, [(*key, float(v)) for key, v in params.items()], schema)
 
 
-def _greedy_distributed(base: DataFrame, group: list[str], group_schema: list[T.StructField],
-                        radius: dict, ks: dict, alpha: float, dim: int):
-    """Greedy cover of every group at its own radius; ``base`` holds distinct points with
-    ``[group..., point_id, coords, weight]``, ``point_id`` standing for the order.
+def cover_picks(base: DataFrame, group: list[str], ks: dict, ball: dict, cover: dict, dim: int) -> tuple[dict, dict]:
+    """Up to ``ks`` picks for every group, each the point with the most uncovered weight around it.
 
-    One Spark job per pick: it computes, for every group still running, the weight
-    left uncovered by the picks so far and the heaviest ball among the uncovered
-    points; ball weights come from the grid radius join and are summed inside the
-    join's tasks. Only one row per group reaches the driver. Returns per group the
-    picks ``[(point_id, coords)]`` and the uncovered weight after each.
+    ``base`` is ``[group..., point_id, coords, weight]`` with distinct points, ``point_id``
+    standing for the order, which decides ties. A pick is the point whose ball (radius
+    ``ball``) holds the most uncovered weight; it covers the points within ``cover``. The
+    dicts have a value for every group. Returns per group the picks ``[(point_id, coords)]``
+    and the uncovered weight after each.
+
+    The ball weights come from one radius join. After a pick, only the newly covered points
+    are joined again, and what they weigh is subtracted, so the work of a pick follows what
+    it covers. One row per group and pick reaches the driver.
     """
     spark = base.sparkSession
-    picks = {key: [] for key in radius}
-    after = {key: [] for key in radius}
-    total = {tuple(r[g] for g in group): int(r["w"] or 0)
-             for r in base.groupBy(*group).agg(F.sum("weight").alias("w")).collect()}
-    active = {key for key in radius if total.get(key, 0) > 0}
-    ball_scale, cover_scale = 1 + 2 * alpha, 3 + 4 * alpha
-    while True:
-        choose = {key for key in active if len(picks[key]) < ks[key]}
-        measure = {key for key in active if picks[key]}
-        wanted = choose | measure
-        if not wanted:
-            break
-        params = _params_frame(spark, group_schema, {key: radius[key] for key in wanted}, "_r")
-        live = base.join(F.broadcast(params), group)
-        with_picks = {key: picks[key] for key in wanted if picks[key]}
-        if with_picks:
-            centers = _centers_frame(spark, group_schema, with_picks, dim)
-            targets = G.uncovered(live, centers, group, F.col("_r") * cover_scale, dim)
-        else:
-            targets = live
-        left_df = targets.groupBy(*group).agg(F.sum("weight").cast("long").alias("_left")).select(
-            *group, "_left", F.lit(None).cast("struct<bw:bigint,neg:bigint,coords:array<double>>").alias("_best"))
-        parts = left_df
-        if choose:
-            keys_df = _params_frame(spark, group_schema, {key: 0.0 for key in choose}, "_sel").drop("_sel")
-            cands = live.join(F.broadcast(keys_df), group)
-            pairs = G.radius_pairs(G.as_left(cands, group), G.as_right(targets, group, ["weight"]), group,
-                                   F.col("_r") * ball_scale, dim)
-            balls = pairs.groupBy(*group, "id_a", "coords_a").agg(F.sum("weight").cast("long").alias("bw"))
-            best = balls.where(F.col("bw") > 0).groupBy(*group).agg(
-                F.max(F.struct(F.col("bw").alias("bw"), (-F.col("id_a")).alias("neg"),
-                               F.col("coords_a").alias("coords"))).alias("_best"))
-            parts = parts.unionByName(best.select(*group, F.lit(None).cast("long").alias("_left"), "_best"))
-        left, best_rows = {}, {}
-        for row in parts.collect():
-            key = tuple(row[g] for g in group)
-            if row["_best"] is not None:
-                best_rows[key] = row["_best"]
-            elif row["_left"] is not None:
-                left[key] = int(row["_left"])
-        for key in measure:
-            after[key].append(left.get(key, 0))
-            if left.get(key, 0) <= 0:
-                active.discard(key)
-        for key in choose:
-            if key in active and key in best_rows:
-                b_ = best_rows[key]
-                picks[key].append((-int(b_["neg"]), list(b_["coords"])))
-        # A group that picked k centers stops once the weight after its last pick is known.
-        active = {key for key in active if len(picks[key]) < ks[key] or len(after[key]) < len(picks[key])}
+    schema = _group_schema(base, group)
+    key_of = lambda row: tuple(row[g] for g in group)
+    picks, after = {key: [] for key in ks}, {key: [] for key in ks}
+    left = {key_of(r): int(r["w"] or 0) for r in base.groupBy(*group).agg(F.sum("weight").alias("w")).collect()}
+    active = {key for key in ks if left.get(key, 0) > 0}
+    in_ball = base.join(F.broadcast(_params_frame(spark, schema, ball, "_r")), group)
+
+    def weigh(targets: DataFrame) -> DataFrame:
+        pairs = G.radius_pairs(G.as_left(in_ball, group), G.as_right(targets, group, ["weight"]), group, F.col("_r"), dim)
+        return pairs.groupBy(*group, F.col("id_a").alias("point_id")).agg(F.sum("weight").cast("long").alias("_bw"))
+
+    keep = lambda df: write_table(df, scratch_table_dir(spark, "ball_weights"))
+    balls = None
+    while active:
+        if balls is None:
+            balls = keep(base.join(weigh(in_ball), [*group, "point_id"]).select(*group, "point_id", "coords", "_bw"))
+        best = balls.where("_bw > 0").groupBy(*group).agg(
+            F.max(F.struct("_bw", (-F.col("point_id")).alias("neg"), "coords")).alias("_best"))
+        newest = {key_of(r): (-int(r["_best"]["neg"]), list(r["_best"]["coords"])) for r in best.collect() if key_of(r) in active}
+        earlier = {key: picks[key] for key in newest if picks[key]}
+        open_ = in_ball.join(F.broadcast(_params_frame(spark, schema, {key: cover[key] for key in newest}, "_cover")), group)
+        if earlier:
+            open_ = G.uncovered(open_, _centers_frame(spark, schema, earlier, dim), group, F.col("_cover"), dim)
+        pick = _centers_frame(spark, schema, {key: [p] for key, p in newest.items()}, dim)
+        pick = pick.select(*group, F.col("coords").alias("_pick"))
+        covered = keep(open_.join(F.broadcast(pick), group)
+                       .where(euclidean(F.col("coords"), F.col("_pick"), dim) <= F.col("_cover")).drop("_cover", "_pick"))
+        gone = {key_of(r): int(r["w"]) for r in covered.groupBy(*group).agg(F.sum("weight").alias("w")).collect()}
+        for key, p in newest.items():
+            picks[key].append(p)
+            left[key] -= gone.get(key, 0)
+            after[key].append(left[key])
+        active = {key for key in newest if left[key] > 0 and len(picks[key]) < ks[key]}
+        if active:
+            balls = keep(balls.join(weigh(covered).withColumnRenamed("_bw", "_gone"), [*group, "point_id"], "left")
+                         .select(*group, "point_id", "coords", (F.col("_bw") - F.coalesce("_gone", F.lit(0))).alias("_bw")))
     return picks, after
 
 
+def _greedy_distributed(base: DataFrame, group: list[str], radius: dict, ks: dict, alpha: float, dim: int) -> tuple[dict, dict]:
+    """Greedy cover of every group at its own radius; see :func:`cover_picks`."""
+    return cover_picks(base, group, ks, {key: (1 + 2 * alpha) * r for key, r in radius.items()},
+                       {key: (3 + 4 * alpha) * r for key, r in radius.items()}, dim)
+
+
 def collapse_ordered(points: DataFrame, group: list[str], order: str) -> DataFrame:
     """Distinct points with summed weights; a location stands at its earliest ``order``."""
     return (
@@ -373,7 +367,6 @@ def _solve_distributed(pts: DataFrame, group: list[str], group_schema: list[T.St
     solver_base = base.select(*group, F.col("_order").alias("point_id"), "coords", "weight").withColumn(
         "_g", F.explode(F.array(*[F.lit(i) for i in range(batch)])))
     sub_group = [*group, "_g"]
-    sub_schema = group_schema + [T.StructField("_g", T.IntegerType())]
     nxt = {key: r0[key] for key in ks}
     first_guess = {key: 1 for key in ks}
     done = {}
@@ -387,7 +380,7 @@ def _solve_distributed(pts: DataFrame, group: list[str], group_schema: list[T.St
                 sub_ks[(*key, i)] = ks[key]
                 r = rz.get(key, 0.0) if r == 0 else 2 * r
             nxt[key] = r
-        picks, after = _greedy_distributed(solver_base, sub_group, sub_schema, radius, sub_ks, alpha, dim)
+        picks, after = _greedy_distributed(solver_base, sub_group, radius, sub_ks, alpha, dim)
         for key in list(pending):
             for i in range(batch):
                 sub = (*key, i)
@@ -432,8 +425,8 @@ def greedy_cover(points: DataFrame, group: list[str], k: int, r: float, alpha: f
         return local
     base = big.persist()
     solver_base = base.select(*group, F.col("_order").alias("point_id"), "coords", "weight")
-    picks, after = _greedy_distributed(solver_base, group, gs, {key: float(r) for key in keys},
-                                       {key: int(k) for key in keys}, alpha, dim)
+    picks, after = _greedy_distributed(solver_base, group, {key: float(r) for key in keys}, {key: int(k) for key in keys},
+                                       alpha, dim)
     rows = [(*key, i, oid, after[key][i]) for key in keys for i, (oid, _) in enumerate(picks[key])]
     res = points.sparkSession.createDataFrame(rows, schema)
     order_to_id = base.select(*group, F.col("_order").alias("point_id"), F.col("point_id").alias("_pid"))

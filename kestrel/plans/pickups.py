@@ -54,6 +54,33 @@ def uncovered_points(spark: SparkSession, folder: str, radius: float = 0.02) ->
     return far.select("point_id", F.get("coords", F.lit(0)).alias("lat"), F.get("coords", F.lit(1)).alias("lon"))
 
 
+def new_station_sites(spark: SparkSession, folder: str, sites: int = 5, reach: float = 0.02,
+                      target: str | None = None) -> DataFrame:
+    """Up to ``sites`` pickups where a new station would serve the most pickups not served yet.
+
+    A station serves the pickups within ``reach``; those of ``REFERENCE_CENTERS`` exist. Returns
+    ``[position, point_id, lat, lon, n_gained, n_served]``. The number of pickups that the
+    existing stations serve is logged and written to ``<target>/served``.
+    """
+    clean = clean_pickup_points(spark, folder)
+    pts = P.pickup_point_set(clean)
+    open_ = G.uncovered_by_fixed(pts, REFERENCE_CENTERS, reach).select("point_id", F.lit(1).cast("long").alias("weight"))
+    pts = pts.join(open_, "point_id", "left").fillna({"weight": 0})
+    served = pts.agg(F.count_if(F.col("weight") == 0).alias("n_served"), F.sum("weight").alias("n_open"))
+    base = target or scratch_table_dir(spark, "station_sites")
+    store.write_report(served, f"{base}/served")
+    before = spark.read.parquet(f"{base}/served").first()
+    # Pickups at one place act as the earliest one with their summed weight.
+    places = store.write_table(G.collapse_duplicates(pts, GROUP).withColumnRenamed("total_weight", "weight"), f"{base}/places")
+    key = ("pickups",)
+    picks, after = KC.cover_picks(places, GROUP, {key: sites}, {key: reach}, {key: reach}, DIM)
+    total, rows, left = before.n_served + (before.n_open or 0), [], before.n_open
+    for i, ((point_id, coords), rest) in enumerate(zip(picks[key], after[key])):
+        rows.append((i + 1, point_id, *coords, left - rest, total - rest))
+        left = rest
+    return spark.createDataFrame(rows, "position int, point_id long, lat double, lon double, n_gained long, n_served long")
+
+
 def kcenter_objective(spark: SparkSession, folder: str, z: int = 100) -> DataFrame:
     d = G.nearest_fixed_center(_points(spark, folder), REFERENCE_CENTERS)
     return KC.objective_from_distances(d, [], z)

@@ -17,6 +17,7 @@ from kestrel.session import scratch_table_dir
 from kestrel.sources import feed as FD
 from kestrel.sources import store
 from kestrel.sources import tables as T
+from kestrel.sources import text_files
 
 # Default parameters of the reports.
 REPORT_COUNTRY = "united_kingdom"
@@ -218,24 +219,34 @@ def retail_feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return rejects
 
 
-def feed_counts(feed: DataFrame) -> DataFrame:
-    """Non-blank input lines and distinct qualifying pairs of a feed, one row."""
-    classified = FD.classify_feed(feed)
-    n_lines = classified.agg(F.count(F.when(F.col("line") != "", 1)).cast("long").alias("n_lines"))
-    pairs = R.product_customer_pairs(FD.parsed_rows(classified)).agg(F.count(F.lit(1)).cast("long").alias("n_pairs"))
-    return join_one_row(n_lines, pairs)
+def feed_report(feed: DataFrame, h: int, country: str, base: str) -> DataFrame:
+    """Popularity from feed lines ``[file_name, line_no, line]``, parsed once.
+
+    Lines that do not parse go to ``<base>/quarantine``; the number of non-blank lines
+    (``n_lines``) and of distinct qualifying pairs in ``country`` (``n_pairs``) are logged
+    and written to ``<base>/counts``. ``h`` as in :func:`kestrel.operators.retail.popularity_report`.
+    """
+    typed = FD.typed_lines(FD.classify_feed(feed)).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    lines = store.write_table(typed.select("file_name", "line_no", "line", "reason", "product_id", "quantity", "customer_id",
+                                           "country"), f"{base}/lines")
+    store.write_table(FD.rejected_lines(lines), f"{base}/quarantine")
+    rows = lines.where(F.col("reason").isNull())
+    n_lines = lines.agg(F.count_if(~F.col("reason").eqNullSafe("blank")).alias("n_lines"))
+    pairs = R.product_customer_pairs(rows, country).agg(F.count(F.lit(1)).cast("long").alias("n_pairs"))
+    store.write_report(join_one_row(n_lines, pairs), f"{base}/counts")
+    return R.popularity_report(rows, h, country)
 
 
 def popularity_report_from_feed(spark: SparkSession, folder: str, country: str = "all", h: int = 20,
                                 target: str | None = None) -> DataFrame:
-    """The whole popularity report straight from the feed files.
+    """The whole popularity report straight from the feed table (see :func:`feed_report`)."""
+    return feed_report(T.retail_feed(spark, folder), h, country, target or scratch_table_dir(spark, "feed_report"))
 
-    Lines that do not parse go to ``<target>/quarantine``; the number of non-blank lines and
-    of distinct pairs are logged and written to ``<target>/counts``.
+
+def popularity_from_text_files(spark: SparkSession, path: str, country: str = "all", h: int = 0,
+                               target: str | None = None) -> DataFrame:
+    """The popularity report of delivered text files: every product if ``h`` is 0, else the top ``h``.
+
+    ``path`` is a file, a folder or a pattern. See :func:`feed_report` for what is written.
     """
-    base = target or scratch_table_dir(spark, "feed_report")
-    feed = T.retail_feed(spark, folder)
-    rows, rejects = FD.parse_feed(feed)
-    store.write_table(rejects, f"{base}/quarantine")
-    store.write_report(feed_counts(feed), f"{base}/counts")
-    return R.popularity_report(rows, h, country)
+    return feed_report(text_files.feed_files(spark, path), h, country, target or scratch_table_dir(spark, "text_file_report"))

@@ -1,4 +1,7 @@
 """Text files keep their line numbers, also when several tasks read one file."""
+import pytest
+
+from kestrel.plans import point_files, retail
 from kestrel.sources import points as P
 from kestrel.sources import text_files
 
@@ -19,3 +22,28 @@ def test_lines_are_numbered_across_blocks(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
     assert found == {(name, i + 1): line for name, lines in texts.items() for i, line in enumerate(lines)}
+
+
+def test_reports_from_text_files(spark, tmp_path):
+    """A folder of made-up invoice files gives its popularity; a folder of point files its centers."""
+    row = "{},{},Mug,{},2030-01-0{} 09:00:00,1.50,{},{}"
+    (tmp_path / "feed").mkdir()
+    (tmp_path / "feed/a.csv").write_text("\r\n".join([
+        "invoice,code,description,quantity,time,price,customer,country",
+        row.format(1, "A", 2, 1, 7, "Italy"), row.format(1, "B", 1, 1, "007", "Italy"), row.format(2, "A", 1, 2, 8, "italy"), ""]))
+    (tmp_path / "feed/b.csv").write_text("\n".join([
+        row.format(3, "A", 1, 1, 7, "Italy"), row.format(4, "B", -1, 1, 9, "Italy"), row.format(5, "A", 1, 3, 9, "France")]))
+    found = retail.popularity_from_text_files(spark, f"{tmp_path}/feed", "ITALY", target=f"{tmp_path}/out")
+    assert [tuple(r) for r in found.orderBy("position").collect()] == [(1, "A", 2), (2, "B", 1)]
+    assert tuple(spark.read.parquet(f"{tmp_path}/out/counts").first()) == (7, 3)
+    assert [r.reason for r in spark.read.parquet(f"{tmp_path}/out/quarantine").collect()] == ["quantity"]
+
+    (tmp_path / "points").mkdir()
+    (tmp_path / "points/line.txt").write_text("0,0\n0,1\nnone\n9,9\n9,8\n9,9\n70,70\n")
+    (tmp_path / "points/empty.txt").write_text("\n\n")
+    rows = point_files.cluster_point_files(spark, f"{tmp_path}/points", k=2, z=1, n_buckets=1, target=f"{tmp_path}/clusters").collect()
+    assert sum(r.n_points for r in rows) == 6 and {r.set_name.split("/")[-1] for r in rows} == {"line.txt"}
+    assert {r.objective for r in rows} == {rows[0].objective} and rows[0].objective < 70
+    assert spark.read.parquet(f"{tmp_path}/clusters/quarantine").count() == 3
+    with pytest.raises(ValueError):
+        point_files.cluster_point_files(spark, "nowhere", k=0)
