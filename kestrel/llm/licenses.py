@@ -1,9 +1,10 @@
 """Licence statements in documents, found by ordered signature rules.
 
-A rule is a pattern over a text's words, with a label, a priority and a keyword. A text is
-reduced to its words once; a rule runs only on texts that hold its keyword, and most texts
-hold none. Where detections overlap, one that lies inside another of equal or higher
-priority is dropped: the licence text that names an older licence stays one detection.
+A rule is a pattern over a text's words, with a label, a priority and keywords. A text is
+reduced to its words once. Rules for a licence's name run only on texts that speak of
+licences or terms and hold a keyword of that very licence; most texts hold none. Where
+detections overlap, one that lies inside another of equal or higher priority is dropped: the
+licence text that names an older licence stays one detection.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, A-Z read as a-z, so line
 breaks and punctuation inside a statement do not matter.
@@ -27,82 +28,102 @@ BASE_PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Licence names as patterns over words, most specific first, by label.
-NAMES = {
-    "agpl-3": "(gnu )?(affero general public license|agpl)( version| v)? ?3( 0)?( only| or later)?",
-    "agpl": "(gnu )?(affero general public license|agpl)",
-    "lgpl-3": "(gnu )?(lesser general public license|lgpl)( version| v)? ?3( 0)?( only| or later)?",
-    "lgpl-2.1": "(gnu )?(lesser general public license|lgpl)( version| v)? ?2 1( only| or later)?",
-    "lgpl-2": "(gnu )?(library general public license|lgpl)( version| v)? ?2( 0)?( only| or later)?",
-    "lgpl": "(gnu )?(lesser general public license|lgpl)",
-    "gpl-3": "(gnu )?(general public license|gpl)( version| v)? ?3( 0)?( only| or later)?",
-    "gpl-2": "(gnu )?(general public license|gpl)( version| v)? ?2( 0)?( only| or later)?",
-    "gpl-1": "(gnu )?(general public license|gpl)( version| v)? ?1( 0)?( only| or later)?",
-    "gpl": "(gnu )?(general public license|gpl)",
-    "gfdl-1.3": "(gnu )?(free documentation license|gfdl)( version| v)? ?1 3",
-    "gfdl-1.2": "(gnu )?(free documentation license|gfdl)( version| v)? ?1 2",
-    "gfdl": "(gnu )?(free documentation license|gfdl)",
-    "apache-2": "apache( software)?( license)?( version| v)? ?2( 0)?",
-    "apache-1.1": "apache( software)?( license)?( version| v)? ?1 1",
-    "apache-1": "apache( software)?( license)?( version| v)? ?1 0",
-    "mit-0": "mit( no attribution| 0)",
-    "mit": "(mit|expat)",
-    "x11": "x11",
-    "bsd-4-clause": "(original bsd|bsd 4 clause|4 clause bsd)",
-    "bsd-3-clause": "(modified bsd|new bsd|revised bsd|bsd 3 clause|3 clause bsd)",
-    "bsd-2-clause": "(simplified bsd|freebsd|bsd 2 clause|2 clause bsd)",
-    "bsd-0-clause": "(zero clause bsd|0bsd|bsd zero clause)",
-    "bsd": "bsd",
-    "isc": "isc",
-    "mpl-2": "(mozilla public license|mpl)( version| v)? ?2( 0)?",
-    "mpl-1.1": "(mozilla public license|mpl)( version| v)? ?1 1",
-    "mpl": "(mozilla public license|mpl)",
-    "epl-2": "(eclipse public license|epl)( version| v)? ?2( 0)?",
-    "epl-1": "(eclipse public license|epl)( version| v)? ?1( 0)?",
-    "cddl-1.1": "(common development and distribution license|cddl)( version| v)? ?1 1",
-    "cddl-1": "(common development and distribution license|cddl)( version| v)? ?1( 0)?",
-    "eupl-1.2": "(european union public licen[cs]e|eupl)( version| v)? ?1 2",
-    "eupl-1.1": "(european union public licen[cs]e|eupl)( version| v)? ?1 1",
-    "artistic-2": "(perl )?artistic license( version| v)? ?2( 0)?",
-    "artistic-1": "(perl )?artistic license( version| v)? ?1( 0)?",
-    "boost-1": "(boost software license|bsl)( version| v)? ?1( 0)?",
-    "zlib": "zlib( libpng)?",
-    "unlicense": "unlicense",
-    "wtfpl": "(wtfpl|do what the fuck you want to public license)",
-    "postgresql": "postgresql",
-    "python-2": "(python software foundation license|psf)( version| v)? ?2( 0)?",
-    "openssl": "openssl",
-    "ofl-1.1": "(sil )?(open font license|ofl)( version| v)? ?1 1",
-    "odbl-1": "(open database license|odbl)( version| v)? ?1( 0)?",
-    "odc-by-1": "(open data commons attribution license|odc by)( version| v)? ?1( 0)?",
-    "pddl-1": "(public domain dedication and license|pddl)( version| v)? ?1( 0)?",
-    "ms-pl": "(microsoft public license|ms pl)",
-    "ms-rl": "(microsoft reciprocal license|ms rl)",
-    "ncsa": "(university of illinois ncsa|ncsa)( open source)?",
-    "osl-3": "(open software license|osl)( version| v)? ?3( 0)?",
-    "afl-3": "(academic free license|afl)( version| v)? ?3( 0)?",
-    "cecill-2.1": "cecill( version| v)? ?2 1",
-    "sspl-1": "(server side public license|sspl)( version| v)? ?1?",
-    "elastic-2": "elastic license( version| v)? ?2( 0)?",
-    "cc0-1": "(cc0|creative commons zero)( 1 0)?",
-    "cc-by-nc-nd": "(cc by nc nd|creative commons attribution non ?commercial no ?deriv(ative)?s)( \\d 0)?",
-    "cc-by-nc-sa": "(cc by nc sa|creative commons attribution non ?commercial share ?alike)( \\d 0)?",
-    "cc-by-nc": "(cc by nc|creative commons attribution non ?commercial)( \\d 0)?",
-    "cc-by-nd": "(cc by nd|creative commons attribution no ?deriv(ative)?s)( \\d 0)?",
-    "cc-by-sa": "(cc by sa|creative commons attribution share ?alike)( \\d 0)?",
-    "cc-by": "(cc by|creative commons attribution)( \\d 0)?",
-}
+_V = "(?: ?version| ?v)? ?"  # between a name and its number: GPLv3, GPL version 3, GPL-3
+_LATER = "( 0)?( only| or later)?"
+
+#: Licence names as patterns over words: keywords of a family, and its labels, most specific first.
+NAMES = (
+    (("gpl", "general public"), {
+        "agpl-3": f"(gnu )?(affero general public license|agpl){_V}3{_LATER}",
+        "agpl": "(gnu )?(affero general public license|agpl)",
+        "lgpl-3": f"(gnu )?(lesser general public license|lgpl){_V}3{_LATER}",
+        "lgpl-2.1": f"(gnu )?(lesser general public license|lgpl){_V}2 1( only| or later)?",
+        "lgpl-2": f"(gnu )?(library general public license|lgpl){_V}2{_LATER}",
+        "lgpl": "(gnu )?(lesser general public license|lgpl)",
+        "gpl-3": f"(gnu )?(general public license|gpl){_V}3{_LATER}",
+        "gpl-2": f"(gnu )?(general public license|gpl){_V}2{_LATER}",
+        "gpl-1": f"(gnu )?(general public license|gpl){_V}1{_LATER}",
+        "gpl": "(gnu )?(general public license|gpl)"}),
+    (("gfdl", "free documentation"), {
+        "gfdl-1.3": f"(gnu )?(free documentation license|gfdl){_V}1 3",
+        "gfdl-1.2": f"(gnu )?(free documentation license|gfdl){_V}1 2",
+        "gfdl": "(gnu )?(free documentation license|gfdl)"}),
+    (("apache",), {
+        "apache-2": f"apache( software)?( license)?{_V}2( 0)?",
+        "apache-1.1": f"apache( software)?( license)?{_V}1 1",
+        "apache-1": f"apache( software)?( license)?{_V}1 0"}),
+    ((" mit ", " expat "), {"mit-0": "mit( no attribution| 0)", "mit": "(mit|expat)"}),
+    ((" x11 ",), {"x11": "x11"}),
+    (("bsd",), {
+        "bsd-4-clause": "(original bsd|bsd 4 clause|4 clause bsd)",
+        "bsd-3-clause": "(modified bsd|new bsd|revised bsd|bsd 3 clause|3 clause bsd)",
+        "bsd-2-clause": "(simplified bsd|freebsd|bsd 2 clause|2 clause bsd)",
+        "bsd-0-clause": "(zero clause bsd|0bsd|bsd zero clause)",
+        "bsd": "bsd"}),
+    ((" isc ",), {"isc": "isc"}),
+    ((" mpl", "mozilla"), {
+        "mpl-2": f"(mozilla public license|mpl){_V}2( 0)?",
+        "mpl-1.1": f"(mozilla public license|mpl){_V}1 1",
+        "mpl": "(mozilla public license|mpl)"}),
+    ((" epl", "eclipse"), {
+        "epl-2": f"(eclipse public license|epl){_V}2( 0)?",
+        "epl-1": f"(eclipse public license|epl){_V}1( 0)?"}),
+    ((" cddl", "common development"), {
+        "cddl-1.1": f"(common development and distribution license|cddl){_V}1 1",
+        "cddl-1": f"(common development and distribution license|cddl){_V}1( 0)?"}),
+    ((" eupl", "european union public"), {
+        "eupl-1.2": f"(european union public licen[cs]e|eupl){_V}1 2",
+        "eupl-1.1": f"(european union public licen[cs]e|eupl){_V}1 1"}),
+    (("artistic",), {
+        "artistic-2": f"(perl )?artistic license{_V}2( 0)?",
+        "artistic-1": f"(perl )?artistic license{_V}1( 0)?"}),
+    # Two licences share a short name; only one of them has a version 1.1.
+    ((" bsl", " busl", "business source", "boost software"), {
+        "busl-1.1": f"(business source license|busl|bsl){_V}1 1",
+        "boost-1": f"(boost software license|bsl){_V}1( 0)?"}),
+    (("zlib",), {"zlib": "zlib( libpng)?"}),
+    (("unlicense",), {"unlicense": "unlicense"}),
+    (("wtfpl", "what the fuck"), {"wtfpl": "(wtfpl|do what the fuck you want to public license)"}),
+    (("postgresql",), {"postgresql": "postgresql"}),
+    (("python software", " psf"), {"python-2": f"(python software foundation license|psf){_V}2( 0)?"}),
+    (("openssl",), {"openssl": "openssl"}),
+    (("open font", " ofl"), {"ofl-1.1": f"(sil )?(open font license|ofl){_V}1 1"}),
+    (("open database", "odbl"), {"odbl-1": f"(open database license|odbl){_V}1( 0)?"}),
+    (("open data commons", " odc "), {"odc-by-1": f"(open data commons attribution license|odc by){_V}1( 0)?"}),
+    (("public domain dedication", " pddl"), {"pddl-1": f"(public domain dedication and license|pddl){_V}1( 0)?"}),
+    (("microsoft", " ms "), {
+        "ms-pl": "(microsoft public license|ms pl)", "ms-rl": "(microsoft reciprocal license|ms rl)"}),
+    ((" ncsa ",), {"ncsa": "(university of illinois ncsa|ncsa)( open source)?"}),
+    (("open software license", " osl"), {"osl-3": f"(open software license|osl){_V}3( 0)?"}),
+    (("academic free", " afl"), {"afl-3": f"(academic free license|afl){_V}3( 0)?"}),
+    (("cecill",), {"cecill-2.1": f"cecill{_V}2 1"}),
+    (("server side public", " sspl"), {"sspl-1": f"(server side public license|sspl)({_V}1)?"}),
+    (("elastic license",), {"elastic-2": f"elastic license{_V}2( 0)?"}),
+    (("cc0", "creative commons", " cc by"), {
+        "cc0-1": "(cc0|creative commons zero)( 1 0)?",
+        "cc-by-nc-nd": "(cc by nc nd|creative commons attribution non ?commercial no ?deriv(ative)?s)( \\d 0)?",
+        "cc-by-nc-sa": "(cc by nc sa|creative commons attribution non ?commercial share ?alike)( \\d 0)?",
+        "cc-by-nc": "(cc by nc|creative commons attribution non ?commercial)( \\d 0)?",
+        "cc-by-nd": "(cc by nd|creative commons attribution no ?deriv(ative)?s)( \\d 0)?",
+        "cc-by-sa": "(cc by sa|creative commons attribution share ?alike)( \\d 0)?",
+        "cc-by": "(cc by|creative commons attribution)( \\d 0)?"}),
+)
 
-#: Ways to state a licence around its name, with priority and confidence.
+#: Names that mean something else as well, so that "covered by" them says nothing.
+AMBIGUOUS = {"mit", "x11", "isc", "ncsa", "zlib", "openssl", "postgresql", "bsd"}
+
+_TERMS = "terms( and conditions)? of( the)? "
+#: Ways to state a licence around its name, with priority and confidence. The last one is for unambiguous names.
 STATEMENTS = (
-    ("spdx license identifier {name}", 1, 1.0, "spdx"),
-    ("(released|licensed|distributed|available|published|provided|covered|redistribute it and or modify it)"
-     " under( the)?( terms( and conditions)?( of)?( the)?)? {name}( licen[cs]e)?", 2, 0.95, " under "),
     ("(released|licensed|distributed|available|published|provided|covered|redistribute it and or modify it)"
-     " by( the)?( terms( and conditions)?( of)?( the)?)? {name}( licen[cs]e)?", 2, 0.95, " by "),
-    ("licen[cs]e {name}", 3, 0.8, "licen"),
-    ("{name} (international )?licen[cs]e", 3, 0.8, "licen"),
+     " under( the)?( terms( and conditions)?( of)?( the)?)? {name}( licen[cs]e)?", 2, 0.95),
+    (f"(covered|governed) by( the)? ({_TERMS}{{name}}|{{name}} licen[cs]e)", 2, 0.95),
+    ("licen[cs]e {name}", 3, 0.8),
+    ("{name} (international )?licen[cs]e", 3, 0.8),
+    ("(covered|governed) by( the)? {name}", 2, 0.95),
 )
+#: A text that states a licence by its name holds one of these.
+ANCHORS = (b"licen", b" under ", b" covered by ", b" governed by ")
 
 #: Sentences of licence texts and other notices that name no licence.
 CLAUSES = (
@@ -127,38 +148,65 @@ CLAUSES = (
 class Rule:
     label: str
     pattern: re.Pattern
-    keyword: bytes
     priority: int
     confidence: float
 
 
-def _rules() -> list[Rule]:
-    """All rules, most important first; among names, the more specific ones come first."""
-    made = []
-    whole = lambda pattern: re.compile(f"(?<= )(?:{pattern})(?= )".encode())
-    for text, priority, confidence, keyword in STATEMENTS:
-        made += [Rule(label, whole(text.format(name=f"(?:{name})")), keyword.encode(), priority, confidence)
-                 for label, name in NAMES.items()]
-    made += [Rule(label, whole(pattern), keyword.encode(), 1, 0.9) for label, pattern, keyword in CLAUSES]
-    made += [Rule(label, re.compile(f"(?<= )(?={phrase} )".encode()), phrase.encode(), 2, 0.9)
-             for phrase, label in BASE_PHRASES.items()]
-    return sorted(made, key=lambda r: r.priority)
+def _whole(pattern: str) -> re.Pattern:
+    return re.compile(f"(?<= )(?:{pattern})(?= )".encode())
 
 
-RULES = _rules()
-_KEYWORDS = sorted({r.keyword for r in RULES})
+#: Rules for sentences, and for names by family, each with the keywords that call for them.
+SENTENCE_RULES = [(keyword.encode(), Rule(label, _whole(pattern), 1, 0.9)) for label, pattern, keyword in CLAUSES]
+NAME_RULES = [
+    ([k.encode() for k in keywords],
+     [Rule(label, _whole(text.format(name=f"(?:{name})")), priority, confidence)
+      for text, priority, confidence in STATEMENTS for label, name in labels.items()
+      if not (text == STATEMENTS[-1][0] and label in AMBIGUOUS)])
+    for keywords, labels in NAMES]
+#: A name right behind "SPDX-License-Identifier:" or an AND or OR of its expression.
+SPDX_RULES = [Rule(label, re.compile(f"(?:{name})(?= )".encode()), 1, 1.0) for _, labels in NAMES for label, name in labels.items()]
+RULES = sorted([rule for _, rule in SENTENCE_RULES] + [rule for _, rules in NAME_RULES for rule in rules] + SPDX_RULES,
+               key=lambda rule: rule.priority)
+_PLACE = {id(rule): i for i, rule in enumerate(RULES)}
+_SPDX = re.compile(b" spdx license identifier ")
+_OPERATOR = re.compile(b"(?: with(?: [^ ]+){1,6}?)? (?:and|or) ")  # WITH names an exception, not a licence
 _BASE = {phrase.encode(): label for phrase, label in BASE_PHRASES.items()}
 _TO_WORDS = bytes(b + 32 if 65 <= b <= 90 else b if ALPHANUMERIC[b] else 32 for b in range(256))
 
 
+def _spdx_names(words: bytes) -> Iterator[tuple[int, int, Rule]]:
+    """The licences in SPDX expressions; of several that fit a name, the one that takes most of it."""
+    for start in _SPDX.finditer(words):
+        at = start.end()
+        while at:
+            fits = [(m.end(), -i, rule) for i, rule in enumerate(SPDX_RULES) if (m := rule.pattern.match(words, at))]
+            if not fits:
+                break
+            end, _, rule = max(fits, key=lambda f: f[:2])
+            yield at, end, rule
+            more = _OPERATOR.match(words, end)
+            at = more.end() if more else 0
+
+
+def _detections(words: bytes) -> Iterator[tuple[int, int, Rule]]:
+    rules = [rule for keyword, rule in SENTENCE_RULES if keyword in words]
+    if any(anchor in words for anchor in ANCHORS):
+        rules += [rule for keywords, own in NAME_RULES if any(k in words for k in keywords) for rule in own]
+    for rule in rules:
+        for m in rule.pattern.finditer(words):
+            yield *m.span(), rule
+    if b" spdx " in words:
+        yield from _spdx_names(words)
+
+
 def suppress_contained(found: list[tuple[int, int, Rule]]) -> list[tuple[int, int, Rule]]:
     """Detections (start, end, rule) that do not lie inside one of equal or higher priority.
 
     Of equal intervals the one whose rule comes first stays.
     """
-    place = {id(r): i for i, r in enumerate(RULES)}
     kept, reach = [], {}
-    for start, end, rule in sorted(found, key=lambda f: (f[0], -f[1], f[2].priority, place[id(f[2])])):
+    for start, end, rule in sorted(found, key=lambda f: (f[0], -f[1], f[2].priority, _PLACE[id(f[2])])):
         if not any(priority <= rule.priority and to >= end for priority, to in reach.items()):
             kept.append((start, end, rule))
         reach[rule.priority] = max(end, reach.get(rule.priority, 0))
@@ -169,18 +217,13 @@ def scan_text(text: bytes) -> tuple:
     """(n_words, n_base, first_word, last_word, base_labels, labels, score) of one text in UTF-8."""
     words = b" " + b" ".join(text.translate(_TO_WORDS).split()) + b" "
     n_words = max(0, words.count(b" ") - 1) if len(words) > 2 else 0
-    present = {k for k in _KEYWORDS if k in words}
-    if not present:
-        return n_words, 0, None, None, "", "", 0.0
     places, base = [], set()
     for phrase, label in _BASE.items():
-        if phrase in present:
+        if phrase in words:
             at = [m.start() for m in re.finditer(b"(?<= )(?=" + phrase + b" )", words)]
             places += at
             base |= {label} if at else set()
-    found = [(*m.span(), rule) for rule in RULES if rule.keyword in present for m in rule.pattern.finditer(words)]
-    found = [f for f in found if f[1] > f[0]]
-    kept = suppress_contained(found)
+    kept = suppress_contained(list(_detections(words)))
     labels = base | {rule.label for _, _, rule in kept}
     score = max([rule.confidence for _, _, rule in kept] + [0.9] * bool(base), default=0.0)
     first, last = ((words.count(b" ", 0, at) - 1 for at in (min(places), max(places))) if places else (None, None))

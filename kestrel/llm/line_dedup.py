@@ -195,3 +195,21 @@ def remove_repeated_passages(documents: DataFrame, passage_words: int = 50, run_
     schema = documents.select(others).schema.add("removed_lines", "long").add("removed_words", "long")
     return (documents.select(others).join(cuts, key == F.col(other_key), "left").drop(other_key)
             .mapInArrow(_cutter(others, gone), schema))
+
+
+def without_repeated_passages(documents: DataFrame, least_left_percent: int = 50, least_left_words: int = 50) -> DataFrame:
+    """``documents`` without passages that occurred before, and without what is then only a remnant.
+
+    See :func:`remove_repeated_passages`. A document that lost words stays if at least
+    ``least_left_percent`` percent of its words and ``least_left_words`` words are left. So of a
+    text and its edited copies the first one stays whole, and the others do not leave their
+    edited sentences behind. Documents that lost nothing stay, blank and null texts included.
+    ``n_chars`` is counted again where there is such a column.
+    """
+    left, gone = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.col("removed_words")
+    enough = (left >= least_left_words) & (100 * left >= least_left_percent * (left + gone))
+    cleaned = remove_repeated_passages(documents).where((gone == 0) | enough)
+    if "n_chars" in documents.columns:
+        n_chars = F.when(gone > 0, F.length("text")).otherwise(F.col("n_chars"))
+        cleaned = cleaned.withColumn("n_chars", n_chars.cast(documents.schema["n_chars"].dataType))
+    return cleaned.select(documents.columns)

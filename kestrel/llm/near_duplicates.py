@@ -11,7 +11,8 @@ Groups of copies may hold a large part of the corpus. Equal sets are collapsed f
 texts of a proposed group are then compared in blocks of bounded size, each new member of
 a component only with texts that have no component yet, so copies are not expanded into
 all their pairs. Blocks of one group are joined through a shared anchor block; after that
-only texts outside the group's largest component still have to visit every block.
+only texts outside the group's largest component still have to visit every block. Within a
+block, texts are compared only if they share one of their rarest shingles.
 """
 
 from __future__ import annotations
@@ -129,10 +130,44 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return leader
 
 
+def possible_partners(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """A number for each set; sets that may be linked have the same.
+
+    Linked sets share one of their rarest shingles: as many of them, and one more, as a set
+    may lack of the other. Texts made from one template share only its shingles, which are
+    common here, so most of them are told apart without comparing any two.
+    """
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    values, which, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    order = np.lexsort((which, times[which], owner))
+    rank = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    rare = order[(rank <= sizes[owner] - -(-percent * sizes[owner] // 100)) & (times[which[order]] > 1)]
+    group, owner, which = np.arange(len(sets)), owner[rare], which[rare]
+    while True:
+        least = np.full(len(values), len(sets))
+        np.minimum.at(least, which, group[owner])
+        now = group.copy()
+        np.minimum.at(now, owner, least[which])
+        if (now == group).all():
+            return group
+        group = now
+
+
 def _linker(percent: int):
+    def leaders(sets: list[np.ndarray]) -> np.ndarray:
+        if len(sets) < 9:
+            return link_sets(sets, percent) if len(sets) > 1 else np.zeros(len(sets), dtype=int)
+        leader, group = np.arange(len(sets)), possible_partners(sets, percent)
+        order = np.argsort(group, kind="stable")
+        for members in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+            if len(members) > 1:
+                leader[members] = members[link_sets([sets[i] for i in members], percent)]
+        return leader
+
     def links(groups: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
         nodes = np.array([n for n, _ in groups], dtype=np.int64)
-        leader = link_sets([s for _, s in groups], percent) if len(groups) > 1 else np.zeros(len(groups), dtype=int)
+        leader = leaders([s for _, s in groups])
         return pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[leader])], names=["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -66,6 +66,35 @@ def test_short_notices_with_by_are_found():
     assert L.scan_text(b"This file is covered under the GPL version 3")[5] == "gpl-3"
 
 
+@pytest.mark.parametrize("text,labels", [
+    ("licensed under GPLv3", "gpl-3"), ("Licensed under the LGPLv2.1 or later", "lgpl-2.1"), ("licensed under AGPLv3", "agpl-3"),
+    ("released under MPLv2", "mpl-2"), ("published by MIT in 1998", ""), ("published by the MIT Press", ""),
+    ("covered by the MIT license", "mit"), ("Licensed under the BSL 1.1", "busl-1.1"), ("Licensed under BSL-1.0", "boost-1"),
+    ("SPDX-License-Identifier: MIT OR Apache-2.0", "apache-2,mit"), ("The committee met under the bridge", ""),
+    ("SPDX-License-Identifier: (GPL-2.0 WITH Classpath-exception-2.0) AND BSD-3-Clause\nimport os", "bsd-3-clause,gpl-2")])
+def test_common_notices(text, labels):
+    assert L.scan_text(text.encode())[5] == labels
+
+
+def test_base_phrases_match_plain_python():
+    """Random texts of the phrases' own words, so that phrases are often whole, cut off or overlapping."""
+    rng = random.Random(11)
+    phrases = {tuple(p.split()): label for p, label in L.BASE_PHRASES.items()}
+    pieces = [*L.BASE_PHRASES, *{w for p in phrases for w in p}, "é", "MIT", "20", "_"]
+    for _ in range(500):
+        text = "".join(rng.choice(pieces) + rng.choice([" ", "\n", "-", ". ", ""]) for _ in range(rng.randint(0, 25)))
+        w = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
+        places = [(i, label) for i in range(len(w)) for p, label in phrases.items() if tuple(w[i:i + len(p)]) == p]
+        got = L.scan_text(text.encode())
+        at = [i for i, _ in places]
+        assert got[:5] == (len(w), len(at), min(at, default=None), max(at, default=None), ",".join(sorted({x for _, x in places})))
+        assert set(filter(None, got[4].split(","))) <= set(got[5].split(",")) and (got[6] > 0) == bool(got[5])
+
+
+def test_licences_of_an_empty_table(spark):
+    assert L.find_licenses(documents(spark, [])).count() == 0
+
+
 def test_contained_detections_are_suppressed():
     first, later = L.RULES[0], L.RULES[-1]
     assert L.suppress_contained([(5, 9, later), (0, 20, first), (15, 30, later), (15, 30, later)]) == [(0, 20, first), (15, 30, later)]

@@ -52,6 +52,29 @@ def copies():
     return [base, *near, *chain, *far, base, far[0], "a b c", "A  b\nc", *ODD_TEXTS]
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_linked_sets_are_possible_partners(percent):
+    rng = np.random.default_rng(percent)
+    base = [rng.integers(0, 400, 60) for _ in range(12)]
+    sets = [np.unique(np.where(rng.random(60) < share, rng.integers(0, 400, 60), base[i % 12])).astype(np.uint64)
+            for i, share in enumerate(rng.choice([0, 0.05, 0.1, 0.2], 150))]
+    group, linked = N.possible_partners(sets, percent), 0
+    for i, a in enumerate(sets):
+        for j in range(i):
+            common = len(np.intersect1d(a, sets[j]))
+            if 100 * common >= percent * (len(a) + len(sets[j]) - common):
+                assert group[i] == group[j]
+                linked += 1
+    assert linked > 100
+
+
+def test_texts_from_one_template_are_not_compared():
+    rng = np.random.default_rng(1)
+    template = np.arange(44)
+    sets = [np.sort(np.concatenate([template, rng.integers(10**6, 10**15, 12)])).astype(np.uint64) for _ in range(1000)]
+    assert len(set(N.possible_partners(sets, 85).tolist())) == 1000
+
+
 def test_components_match_all_pairs(spark, copies):
     found = N.near_duplicates(documents(spark, copies)).orderBy("doc_id").collect()
     expected = components(copies, 85)
