@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kestrel.llm.decontamination import without_contamination
-from kestrel.llm.line_dedup import remove_repeated_passages
+from kestrel.llm.line_dedup import without_repeated_passages
 from kestrel.llm.line_quality import clean_documents
 from kestrel.llm.mixing import mix_sources
 from kestrel.llm.near_duplicates import without_near_duplicates
@@ -20,10 +19,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Deletes passages that occurred before. A document of which nothing is left goes."""
-    cleaned = remove_repeated_passages(docs).where("removed_words = 0 or text rlike '[^\\\\x20\\\\x09-\\\\x0D]'")
-    n_chars = F.when(F.col("removed_words") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return cleaned.withColumn("n_chars", n_chars.cast("long")).select(docs.columns)
+    """Deletes passages that occurred before, and documents of which only a remnant is left."""
+    return without_repeated_passages(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
