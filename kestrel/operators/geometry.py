@@ -280,16 +280,20 @@ def all_pairs(points: DataFrame, group: list[str], dim: int, block_rows: int = 2
 
     The output has n² rows per group by definition. The group is cut into blocks of
     about ``block_rows`` points by a hash of the id, and each pair of blocks is one join
-    key, so a big group spreads over (n / block_rows)² tasks instead of one.
+    key, so a big group spreads over many tasks. Every unordered pair is computed once, in
+    the pair of blocks whose first number is the smaller, and returned in both directions.
     """
     sizes = points.groupBy(*group).agg(
         F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int").alias("_nb")
     )
     base = points.join(sizes, group).withColumn("_blk", F.pmod(F.xxhash64("point_id"), F.col("_nb")).cast("int"))
     left = base.select(*group, F.col("point_id").alias("id_a"), F.col("coords").alias("coords_a"),
-                       F.col("_blk").alias("_ba"), F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_bb"))
+                       F.col("_blk").alias("_ba"), F.explode(F.sequence(F.col("_blk"), F.col("_nb") - 1)).alias("_bb"))
     right = base.select(*group, F.col("point_id").alias("id_b"), F.col("coords").alias("coords_b"),
-                        F.col("_blk").alias("_bb"), F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_ba"))
-    return left.join(right, [*group, "_ba", "_bb"]).select(
-        *group, "id_a", "id_b", euclidean(F.col("coords_a"), F.col("coords_b"), dim).alias("distance")
-    )
+                        F.col("_blk").alias("_bb"), F.explode(F.sequence(F.lit(0), F.col("_blk"))).alias("_ba"))
+    once = left.join(right, [*group, "_ba", "_bb"]).where((F.col("_ba") < F.col("_bb")) | (F.col("id_a") <= F.col("id_b")))
+    once = once.select(*group, "id_a", "id_b", euclidean(F.col("coords_a"), F.col("coords_b"), dim).alias("distance"))
+    pair = lambda a, b: F.struct(F.col(a).alias("id_a"), F.col(b).alias("id_b"), F.col("distance").alias("distance"))
+    both = F.when(F.col("id_a") == F.col("id_b"), F.array(pair("id_a", "id_b"))).otherwise(
+        F.array(pair("id_a", "id_b"), pair("id_b", "id_a")))
+    return once.select(*group, F.inline(both))

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.functions.columns import literal_frame
-from kestrel.functions.distance import euclidean, normalized_coords
+from kestrel.functions.distance import coord, euclidean, normalized_coords
 from kestrel.operators import geometry as G
 from kestrel.operators import kcenter_local as KL
 from kestrel.session import scratch_table_dir
@@ -99,14 +99,15 @@ def _ranked_distance(dists: DataFrame, group: list[str], m: int) -> DataFrame:
 
 
 def _half_min_distance(head: DataFrame, group: list[str], dim: int) -> DataFrame:
-    a = head.select(*group, F.col("_rn").alias("_ra"), F.col("coords").alias("_ca"))
-    b = head.select(*group, F.col("_rn").alias("_rb"), F.col("coords").alias("_cb"))
-    pairs = a.join(b, group).where(F.col("_ra") < F.col("_rb"))
-    mins = pairs.groupBy(*group).agg(F.min(euclidean(F.col("_ca"), F.col("_cb"), dim)).alias("_d"))
-    groups = head.select(*group).distinct()
-    return groups.join(mins, group, "left").select(
-        *group, (F.coalesce(F.col("_d"), F.lit(0.0)) / 2.0).alias("initial_radius")
-    )
+    """Half the smallest distance among each group's rows; their number is a parameter, so a task can hold them."""
+    coords = F.array(*[coord(F.col("coords"), i) for i in range(dim)])
+
+    def half(pdf: pd.DataFrame) -> pd.DataFrame:
+        least = KL.min_pair_distance(np.stack(pdf["coords"]))
+        return pdf[group].head(1).assign(initial_radius=least / 2 if np.isfinite(least) else 0.0)
+
+    schema = T.StructType([*_group_schema(head, group), T.StructField("initial_radius", T.DoubleType())])
+    return head.select(*group, coords.alias("coords")).groupBy(*group).applyInPandas(half, schema)
 
 
 def initial_radius(points: DataFrame, group: list[str], k: int, z: int, dim: int,

@@ -41,16 +41,6 @@ def distance_block(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(acc, out=acc)
 
 
-def min_pair_distance(points: np.ndarray) -> float:
-    """Smallest distance between two rows at different positions; inf for fewer than two rows."""
-    n = points.shape[0]
-    if n < 2:
-        return float("inf")
-    d = distance_block(points, points)
-    d[np.arange(n), np.arange(n)] = np.inf
-    return float(d.min())
-
-
 def first_distinct(points: np.ndarray, m: int) -> np.ndarray:
     """The first ``m`` distinct rows in order (the first occurrence of each)."""
     seen = set()
@@ -114,6 +104,26 @@ class Blocks:
         self.near, self.far = box_distances(np.minimum.reduceat(self.points, first), np.maximum.reduceat(self.points, first))
 
 
+def min_pair_distance(points: np.ndarray) -> float:
+    """Smallest distance between two rows at different positions; inf for fewer than two rows.
+
+    Pairs of blocks are compared from the nearest on, until no other pair can hold a smaller one.
+    """
+    if len(points) < 2:
+        return float("inf")
+    blocks, least = Blocks(points), float("inf")
+    one, other = np.triu_indices(len(blocks.sizes))
+    for i in np.argsort(blocks.near[one, other], kind="stable"):
+        a, b = one[i], other[i]
+        if blocks.near[a, b] >= least:
+            break
+        gaps = distance_block(*(blocks.points[blocks.starts[x]:blocks.starts[x + 1]] for x in (a, b)))
+        if a == b:
+            np.fill_diagonal(gaps, np.inf)
+        least = min(least, float(gaps.min()))
+    return least
+
+
 def greedy_cover(points: np.ndarray, weights: np.ndarray, k: int, r: float, alpha: float, blocks: Blocks | None = None):
     """Up to ``k`` picks of the heaviest uncovered ball for one radius ``r``.
 
