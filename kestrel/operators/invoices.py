@@ -48,11 +48,12 @@ def latest_versions(lines: DataFrame, columns: list[str] = INVOICE_COLUMNS) -> D
 def quality_flags(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every invoice row with the list of checks it fails, ``failed_checks: array<string>``.
 
-    ``repeated_row`` marks each copy beyond the first of an identical row. The catalog
-    join is left to Catalyst, which broadcasts it when its size allows.
+    ``repeated_row`` marks each copy beyond the first of an identical row. Copies share
+    their line key and ``loaded_at``, so rows are only sorted by those. The catalog join is
+    left to Catalyst, which broadcasts it when its size allows.
     """
     known = catalog.select(F.col("product_id").alias("_known")).distinct()
-    copy_no = F.row_number().over(Window.partitionBy(*INVOICE_COLUMNS).orderBy(F.lit(1)))
+    copy_no = F.row_number().over(Window.partitionBy(*LINE_KEY, "loaded_at").orderBy(F.lit(1)))
     flagged = (
         lines.select(*INVOICE_COLUMNS)
         .join(known, F.col("product_id") == F.col("_known"), "left")

@@ -72,3 +72,50 @@ def recommend_products(spark: SparkSession, folder: str, h: int = 5, target: str
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return store.write_table(scored.withColumn("position", F.row_number().over(best)).where(F.col("position") <= h)
                              .select("customer_id", "position", "product_id", "score"), f"{base}/products")
+
+
+def popularity_forecast(spark: SparkSession, folder: str, first_forecast: int = 4, target: str | None = None) -> DataFrame:
+    """How many customers will buy each product in each month, forecast from the months before.
+
+    ``[month, product_id, forecast, popularity]`` from the ``first_forecast``-th month on and
+    for the month after the last, where ``popularity`` is null. A forecast lies between the
+    product's popularity in the month before and its share of all months before, taken of
+    the month before. How far it leans to the share is what would have given the least total
+    error up to then. The total
+    error of the forecasts and of repeating the month before are logged and written to
+    ``<target>/errors``.
+    """
+    base = target or scratch_table_dir(spark, "popularity_forecast")
+    lines = R.qualifying(T.invoice_lines(spark, folder))
+    seen = store.write_table(lines.groupBy(utc_month(F.col("invoice_ts")).alias("month"), "product_id")
+                             .agg(F.countDistinct("customer_id").alias("popularity")), f"{base}/monthly")
+    start, end = seen.agg(F.min("month"), F.max("month")).first()
+    schema = "month string, product_id string, forecast double, popularity long"
+    if start is None:
+        return spark.createDataFrame([], schema)
+    # Every product in every month, and one month more; ``at`` counts the months from 0.
+    at = F.months_between(F.to_date(F.concat("month", F.lit("-01"))), F.lit(f"{start}-01").cast("date")).cast("int")
+    last = spark.range(1).select(F.months_between(F.lit(f"{end}-01").cast("date"), F.lit(f"{start}-01").cast("date"))).first()[0]
+    months = F.explode(F.sequence(F.lit(0), F.lit(int(last) + 1))).alias("at")
+    whole = (seen.groupBy("product_id").agg(F.min(at).alias("since")).select("product_id", "since", months)
+             .join(seen.select("product_id", at.alias("at"), "popularity"), ["product_id", "at"], "left")
+             .withColumn("popularity", F.when(F.col("at") <= int(last), F.coalesce("popularity", F.lit(0)))))
+    order = Window.partitionBy("product_id").orderBy("at")
+    earlier = Window.orderBy("at").rowsBetween(Window.unboundedPreceding, -1)  # over one row a month
+    levels = (whole.groupBy("at").agg(F.sum("popularity").alias("total"))
+              .select("at", F.lag("total").over(Window.orderBy("at")).alias("level"), F.sum("total").over(earlier).alias("all")))
+    known = whole.withColumns({"before": F.lag("popularity").over(order),
+                               "own": F.sum("popularity").over(order.rowsBetween(Window.unboundedPreceding, -1))})
+    known = known.join(levels, "at").withColumn("share", F.col("own") / F.col("all") * F.col("level"))
+    leaning = F.explode(F.array(*[F.lit(i / 10) for i in range(11)])).alias("lean")
+    tried = (known.where("at > since").select("*", leaning)
+             .withColumn("forecast", F.col("before") + F.col("lean") * (F.col("share") - F.col("before"))))
+    errors = tried.groupBy("at", "lean").agg(F.coalesce(F.sum(F.abs(F.col("forecast") - F.col("popularity"))), F.lit(0.0)).alias("error"))
+    so_far = Window.partitionBy("lean").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    best = errors.withColumn("past", F.sum("error").over(so_far)).groupBy("at").agg(F.min(F.struct("past", "lean"))["lean"].alias("lean"))
+    month = F.date_format(F.add_months(F.lit(f"{start}-01").cast("date"), F.col("at")), "yyyy-MM").alias("month")
+    found = store.write_table(tried.where(F.col("at") >= first_forecast - 1).join(best, ["at", "lean"])
+                              .select(month, "product_id", "forecast", "popularity", "before"), f"{base}/forecasts")
+    store.write_report(found.agg(F.sum(F.abs(F.col("forecast") - F.col("popularity"))).alias("forecast_error"),
+                                 F.sum(F.abs(F.col("before") - F.col("popularity"))).alias("repeated_error")), f"{base}/errors")
+    return found.select("month", "product_id", "forecast", F.col("popularity").cast("long").alias("popularity"))

@@ -102,8 +102,8 @@ def invoice_line_quality(spark: SparkSession, folder: str, quarantine: str | Non
     """Counts of the five checks; the failing rows are written to a quarantine table first."""
     flags = I.quality_flags(T.invoice_lines(spark, folder), T.product_catalog(spark, folder))
     path = quarantine or scratch_table_dir(spark, "invoice_quarantine")
-    store.write_table(I.quarantined_rows(flags), path)
-    return I.quality_counts(flags)
+    # The counts need only the rows set aside, so the lines are checked once.
+    return I.quality_counts(store.write_table(I.quarantined_rows(flags), path))
 
 
 def dedupe_invoice_lines(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

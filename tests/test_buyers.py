@@ -49,3 +49,24 @@ def test_station_sites(spark, data_dir, tmp_path):
         served |= near(at[best])
         assert tuple(row) == (row.position, *points[best], gains[best], served.sum())
     assert len(rows) == 5 or served.all()
+
+
+def test_forecasts(spark, data_dir, tmp_path):
+    """Errors are those of the rows, and rows after a month do not change its forecasts."""
+    rows = buyers.popularity_forecast(spark, data_dir, target=str(tmp_path / "all")).collect()
+    monthly = {(r.month, r.product_id): r.popularity for r in retail.monthly_popularity(spark, data_dir).collect()}
+    months = sorted({m for m, _ in monthly})
+    assert {r.month for r in rows} == {*months[3:], "2031-01"} and all(r.forecast >= 0 for r in rows)
+    assert {(r.month, r.product_id) for r in rows} == {
+        (m, p) for m in {r.month for r in rows} for p in {p for seen, p in monthly if seen < m}}
+    assert all(r.popularity == (monthly.get((r.month, r.product_id), 0) if r.month in months else None) for r in rows)
+    error = spark.read.parquet(f"{tmp_path}/all/errors").first()
+    assert error.forecast_error == pytest.approx(sum(abs(r.forecast - r.popularity) for r in rows if r.popularity is not None))
+    assert error.forecast_error < 0.98 * error.repeated_error
+
+    lines = spark.read.parquet(f"{data_dir}/invoice_lines.parquet").where("invoice_ts < '2030-08-01'")
+    lines.write.parquet(f"{tmp_path}/early/invoice_lines.parquet")
+    early = buyers.popularity_forecast(spark, str(tmp_path / "early")).collect()
+    later = {(r.month, r.product_id): r.forecast for r in rows}
+    assert {r.month for r in early} == {"2030-04", "2030-05", "2030-06", "2030-07", "2030-08"}
+    assert all(r.forecast == pytest.approx(later[r.month, r.product_id]) for r in early)
