@@ -250,7 +250,7 @@ def coreset_error(points: DataFrame, coreset: DataFrame, group: list[str], dim:
     """Per group: ``n``, ``coreset_size`` and ``max_distance``, the largest distance from a
     point to the nearest coreset pick of its own bucket."""
     centers = coreset.select(*group, "bucket", "rank", "point_id", "coords")
-    near = G.nearest_center(points, centers, [*group, "bucket"], dim)
+    near = G.nearest_of_many(points, centers, [*group, "bucket"], dim)
     err = near.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.max("distance").alias("max_distance"))
     size = coreset.groupBy(*group).agg(F.count(F.lit(1)).alias("coreset_size"))
     return err.join(size, group, "left").select(

@@ -7,12 +7,15 @@ groups. Distances are those of :mod:`kestrel.functions.distance`.
 
 from __future__ import annotations
 
+import functools
 import itertools
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.distance import coord, euclidean, normalized_coords
+from kestrel.functions.distance import coord, euclidean, normalized_coords, squared_sum
+from kestrel.session import scratch_table_dir
+from kestrel.sources.store import write_table
 
 # Rows of one grid cell that one task compares against at most; hotter cells are salted.
 CELL_BLOCK_ROWS = 4096
@@ -21,6 +24,10 @@ GRID_DIMS = 2
 _CELL_CLAMP = 1e12
 # Cells are a little wider than the radius, so rounding never puts a pair within it two cells apart.
 _CELL_WIDTH = 1.001
+# Crowded cells are split this often at most; every split makes about SPLIT_CELLS of one.
+MAX_SPLITS, SPLIT_CELLS = 8, 200
+# Bounds from boxes are widened by this share, so rounding never turns a near point into a far one.
+_BOX_MARGIN = 1e-9
 
 
 def with_unit_weights(points: DataFrame) -> DataFrame:
@@ -59,21 +66,36 @@ def collapse_duplicates(points: DataFrame, group: list[str], weight_col: str | N
     )
 
 
-def with_cells(points: DataFrame, group: list[str], dim: int, cells: int = 1000) -> DataFrame:
+def with_cells(points: DataFrame, group: list[str], dim: int, cells: int = 1000, first_axis: int = 0) -> DataFrame:
     """``points`` with ``cell``, one of about ``cells`` per group, each a box of neighbouring points.
 
-    The first coordinates, three at most, are cut where equal shares of a group's points
-    lie, so crowded places have small cells and far outliers do not stretch the others.
+    Three coordinates at most, from ``first_axis`` on, are cut where equal shares of a group's
+    points lie, so crowded places have small cells and far outliers do not stretch the others.
     """
-    axes = min(dim, 3)
-    parts = max(2, int(cells ** (1 / axes) + 1e-9))
+    axes = [(first_axis + i) % dim for i in range(min(dim, 3))]
+    parts = max(2, int(cells ** (1 / len(axes)) + 1e-9))
     shares = [i / parts for i in range(1, parts)]
     cuts = points.groupBy(*group).agg(*[
-        F.array_distinct(F.percentile_approx(coord(F.col("coords"), i), shares, 1000)).alias(f"_cuts{i}") for i in range(axes)])
+        F.array_distinct(F.percentile_approx(coord(F.col("coords"), i), shares, 1000)).alias(f"_cuts{i}") for i in axes])
     cell = F.lit(0)
-    for i in range(axes):
+    for i in axes:
         cell = cell * parts + F.size(F.filter(f"_cuts{i}", lambda cut, i=i: cut <= coord(F.col("coords"), i)))
-    return points.join(cuts, group).withColumn("cell", cell).drop(*[f"_cuts{i}" for i in range(axes)])
+    return points.join(cuts, group).withColumn("cell", cell).drop(*[f"_cuts{i}" for i in axes])
+
+
+def cell_boxes(celled: DataFrame, cell: list[str], dim: int, *more: Column) -> DataFrame:
+    """The box of every cell's points, ``_low`` and ``_high``, and the aggregates ``more``."""
+    side = lambda f: F.array(*[f(coord(F.col("coords"), i)) for i in range(dim)])
+    return celled.groupBy(*cell).agg(side(F.min).alias("_low"), side(F.max).alias("_high"), *more)
+
+
+def box_bounds(x: Column, dim: int) -> tuple[Column, Column]:
+    """Bounds on the distances from a point to the points of the box ``_low`` to ``_high``: none is nearer or farther."""
+    below = [F.get("_low", i) - coord(x, i) for i in range(dim)]
+    above = [coord(x, i) - F.get("_high", i) for i in range(dim)]
+    near = F.sqrt(squared_sum([F.greatest(b, a, F.lit(0.0)) for b, a in zip(below, above)]))
+    far = F.sqrt(squared_sum([F.greatest(F.abs(b), F.abs(a)) for b, a in zip(below, above)]))
+    return near * (1 - _BOX_MARGIN), far * (1 + _BOX_MARGIN)
 
 
 def distance_to_anchor(points: DataFrame, group: list[str], dim: int) -> DataFrame:
@@ -101,20 +123,42 @@ def nearest_center(points: DataFrame, centers: DataFrame, group: list[str], dim:
     never shuffled; the nearest is the smallest ``(distance, rank)``, so the lowest
     rank wins exact ties. A point whose group has no center is left out.
     """
-    arr = _centers_array(centers, group)
+    return _nearest_listed(points.join(F.broadcast(_centers_array(centers, group)), group), group, dim, keep)
+
+
+def _nearest_listed(points: DataFrame, group: list[str], dim: int, keep: tuple[str, ...]) -> DataFrame:
+    """The nearest of the centers that each point has in ``_cs``."""
     best = F.array_min(F.transform(
         "_cs",
         lambda c: F.struct(euclidean(F.col("coords"), c["coords"], dim).alias("d"),
                            c["rank"].alias("r"), c["id"].alias("i")),
     ))
     return (
-        points.join(F.broadcast(arr), group)
-        .withColumn("_b", best)
+        points.withColumn("_b", best)
         .select(*group, "point_id", F.col("_b.r").cast("int").alias("center_rank"),
                 F.col("_b.i").alias("center_id"), F.col("_b.d").alias("distance"), *keep)
     )
 
 
+def nearest_of_many(points: DataFrame, centers: DataFrame, group: list[str], dim: int,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`nearest_center` for groups with hundreds of centers or more: the same rows, with fewer distances.
+
+    Each group's points are cut into cells of neighbours. A center can be the nearest one
+    of a cell only if it may lie nearer to the cell's box than the box's farthest corner
+    does to every other center. Each point is compared with the few such centers of its cell.
+    """
+    celled = with_cells(points, group, dim)
+    cell = [*group, "cell"]
+    near, far = box_bounds(F.col("_c.coords"), dim)
+    asked = (cell_boxes(celled, cell, dim)
+             .join(centers.select(*group, F.struct("rank", F.col("point_id").alias("id"), "coords").alias("_c")), group)
+             .select(*cell, F.struct(near.alias("near"), "_c.rank", "_c.id", "_c.coords").alias("_c"), far.alias("_far")))
+    lists = asked.groupBy(*cell).agg(F.collect_list("_c").alias("_cs"), F.min("_far").alias("_far")).select(
+        *cell, F.filter("_cs", lambda c: c["near"] <= F.col("_far")).alias("_cs"))
+    return _nearest_listed(celled.join(lists, cell), group, dim, keep)
+
+
 def nearest_fixed_center(points: DataFrame, centers: list[list[float]], dim: int | None = None) -> DataFrame:
     """Nearest of a few centers known on the driver: ``[point_id, center_rank, distance]``.
 
@@ -251,18 +295,66 @@ def pairs_within(points: DataFrame, group: list[str], radius: float, dim: int) -
     return pairs.select(*group, "id_a", "id_b", "distance")
 
 
+def ball_sums(candidates: DataFrame, targets: DataFrame, group: list[str], radius: Column | float, dim: int,
+              cell_places: int = CELL_BLOCK_ROWS) -> DataFrame:
+    """``[group..., point_id, ball_weight]``: the summed ``weight`` of the targets within ``radius``
+    (inclusive) of every candidate that has any.
+
+    ``radius`` is a number or a column present on both sides (one value per group). Targets at
+    one place are merged and laid on a grid of cells slightly wider than the radius; a
+    candidate meets its own and the neighbouring cells. A cell with more than
+    ``cell_places`` places is split into smaller ones, again and again where places crowd.
+    Of these a candidate skips those out of reach and adds those wholly inside its ball as
+    one number, so it is compared with single places only along the edge of the ball.
+    """
+    spark, g = candidates.sparkSession, min(GRID_DIMS, dim)
+    r = radius if isinstance(radius, Column) else F.lit(float(radius))
+    key = [*group, "_path"]
+    width = F.when(F.col("_r") > 0, F.col("_r")).otherwise(1.0)
+    keep = lambda df, name: write_table(df, scratch_table_dir(spark, name))
+    held = (targets.select(*group, r.alias("_r"), normalized_coords(F.col("coords")).alias("coords"), "weight")
+            .groupBy(*group, "_r", "coords").agg(F.sum("weight").alias("weight"))
+            .withColumn("_path", F.array(*[_cell(coord(F.col("coords"), j), width) for j in range(g)])).drop("_r"))
+    held = keep(held, "ball_places")
+    around = F.array(*[F.array(*[F.lit(v) for v in o]) for o in itertools.product([-1, 0, 1], repeat=g)])
+    asked = (candidates.select(*group, "point_id", F.col("coords").alias("_x"), r.alias("_r"), F.explode(around).alias("_off"))
+             .withColumn("_path", F.array(*[_cell(coord(F.col("_x"), j), width) + F.get("_off", j) for j in range(g)]))
+             .drop("_off"))
+    sums = []
+    for split in range(MAX_SPLITS):
+        crowded = held.groupBy(*key).count().where(F.col("count") > cell_places).select(*key).persist()
+        if crowded.isEmpty():
+            crowded.unpersist()
+            break
+        sums.append(_compared(asked, held.join(crowded, key, "left_anti"), group, dim))
+        parts = keep(with_cells(held.join(crowded, key), key, dim, SPLIT_CELLS, 3 * split), "ball_cells")
+        crowded.unpersist()
+        near, far = box_bounds(F.col("_x"), dim)
+        boxes = keep(cell_boxes(parts, [*key, "cell"], dim, F.sum("weight").alias("weight")), "ball_boxes")
+        met = asked.join(boxes, key).where(near <= F.col("_r"))
+        sums.append(met.where(far <= F.col("_r")).groupBy(*group, "point_id").agg(F.sum("weight").alias("_w")))
+        deeper = F.concat("_path", F.array(F.col("cell").cast("long"))).alias("_path")
+        asked = keep(met.where(far > F.col("_r")).select(*group, "point_id", "_x", "_r", deeper), "ball_edges")
+        held = parts.select(*group, "coords", "weight", deeper)
+    sums.append(_compared(asked, held, group, dim))
+    return (functools.reduce(DataFrame.unionByName, sums)
+            .groupBy(*group, "point_id").agg(F.sum("_w").cast("long").alias("ball_weight")))
+
+
+def _compared(asked: DataFrame, held: DataFrame, group: list[str], dim: int) -> DataFrame:
+    """Weights within reach, place by place; the pairs feed a partial aggregate and are never stored."""
+    within = euclidean(F.col("_x"), F.col("coords"), dim) <= F.col("_r")
+    return asked.join(held, [*group, "_path"]).where(within).groupBy(*group, "point_id").agg(F.sum("weight").alias("_w"))
+
+
 def ball_weights(candidates: DataFrame, targets: DataFrame, group: list[str], radius: Column | float,
                  dim: int) -> DataFrame:
     """For every candidate, the summed ``weight`` of targets within ``radius``, itself included
-    when it is a target: ``[group..., point_id, ball_weight]``; an empty ball gives 0.
-
-    The pairs feed a partial aggregate inside the join's tasks, so they are never stored.
-    """
-    pairs = radius_pairs(as_left(candidates, group), as_right(targets, group, ["weight"]), group, radius, dim)
-    sums = pairs.groupBy(*group, "id_a").agg(F.sum("weight").alias("ball_weight"))
+    when it is a target: ``[group..., point_id, ball_weight]``; an empty ball gives 0."""
+    sums = ball_sums(candidates, targets, group, radius, dim)
     return (
         candidates.select(*group, "point_id")
-        .join(sums.withColumnRenamed("id_a", "point_id"), [*group, "point_id"], "left")
+        .join(sums, [*group, "point_id"], "left")
         .select(*group, "point_id", F.coalesce("ball_weight", F.lit(0)).cast("long").alias("ball_weight"))
     )
 

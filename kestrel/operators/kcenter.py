@@ -244,8 +244,7 @@ def cover_picks(base: DataFrame, group: list[str], ks: dict, ball: dict, cover:
     in_ball = base.join(F.broadcast(_params_frame(spark, schema, ball, "_r")), group)
 
     def weigh(targets: DataFrame) -> DataFrame:
-        pairs = G.radius_pairs(G.as_left(in_ball, group), G.as_right(targets, group, ["weight"]), group, F.col("_r"), dim)
-        return pairs.groupBy(*group, F.col("id_a").alias("point_id")).agg(F.sum("weight").cast("long").alias("_bw"))
+        return G.ball_sums(in_ball, targets, group, F.col("_r"), dim).withColumnRenamed("ball_weight", "_bw")
 
     keep = lambda df: write_table(df, scratch_table_dir(spark, "ball_weights"))
     balls = None

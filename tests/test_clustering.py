@@ -179,3 +179,25 @@ def test_radius_pairs_keep_points_that_rounding_moves_apart(spark):
     found = {(r.id_a, r.id_b) for r in G.pairs_within(points, ["set_name"], 0.01, 2).collect()}
     near = lambda a, b: np.sqrt((a - b) * (a - b)) <= 0.01
     assert found == {(i, j) for i, a in enumerate(xs) for j, b in enumerate(xs) if near(a, b)} and (0, 1) in found
+
+
+@pytest.mark.parametrize("dim, radius", [(1, 2.0), (2, 0.5), (5, 1.5), (2, 0.0)])
+def test_balls_over_crowded_cells(spark, dim, radius):
+    """A third of the points crowd in one cell and some share a place; cells of more than 20 places are split."""
+    rng = np.random.default_rng(dim)
+    coords = np.concatenate([rng.normal(0, 0.3, (300, dim)), rng.uniform(-4, 4, (500, dim)), np.full((100, dim), 1.25)]).round(2)
+    weights = rng.integers(0, 5, len(coords))
+    points = _points(spark, coords.tolist(), weights.tolist())
+    found = {r.point_id: r.ball_weight for r in G.ball_sums(points, points, ["set_name"], radius, dim, cell_places=20).collect()}
+    assert found == dict(enumerate((_gaps(coords) <= radius) @ weights))
+
+
+def test_nearest_of_many_centers(spark):
+    """The same rows as comparing all centers, also for ties between centers at one place."""
+    rng = np.random.default_rng(4)
+    points = _points(spark, rng.normal(0, 3, (2000, 2)).round(1).tolist())
+    places = rng.normal(0, 3, (150, 2)).round(1).tolist()
+    centers = spark.createDataFrame([("s", i, 1000 + i, x) for i, x in enumerate(places + places[:20])],
+                                    "set_name string, rank int, point_id long, coords array<double>")
+    many = G.nearest_of_many(points, centers, ["set_name"], 2)
+    assert sorted(many.collect()) == sorted(G.nearest_center(points, centers, ["set_name"], 2).collect())
