@@ -16,6 +16,8 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kestrel.llm.staging import staged
+
 BLOCK_TOKENS = 4 << 20
 
 
@@ -56,13 +58,14 @@ def token_counts(spark: SparkSession, folder: str, separator: int, width: int =
     whole = F.when(F.col("bytes") % width == 0, F.ceil(F.col("bytes") / (width * block_tokens))).otherwise(
         F.raise_error(F.concat(F.lit("not a whole number of tokens: "), "file")).cast("long"))
     blocks = files.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), whole - 1)))
-    found = (blocks.repartition("file", "block")
-             .mapInArrow(_scanner(separator, width, block_tokens), "file string, block long, open boolean, ends array<long>"))
+    found = staged(blocks.repartition("file", "block").mapInArrow(
+        _scanner(separator, width, block_tokens), "file string, block long, open boolean, ends array<long>"), "separators")
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    stitched = found.withColumns({
-        "begins": F.coalesce(F.max(F.array_max("ends")).over(before) + 1, F.lit(0)),
-        "earlier": F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)),
-    })
+    # The scan over a file's blocks passes two numbers for each, not the separators themselves.
+    carried = found.select("file", "block", F.array_max("ends").alias("last"), F.size("ends").alias("n")).select(
+        "file", "block", F.coalesce(F.max("last").over(before) + 1, F.lit(0)).alias("begins"),
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
+    stitched = found.join(carried, ["file", "block"])
     documents = stitched.select("file", "begins", "earlier", "open", "ends", F.posexplode("ends").alias("i", "end"))
     start = F.when(F.col("i") == 0, F.col("begins")).otherwise(F.get("ends", F.col("i") - 1) + 1)
     return documents.select(

@@ -2,9 +2,9 @@
 
 A list changes over the years. Its dated entries become intervals in which a domain was
 listed, and a capture is blocked if its host or a parent domain lies in one at its fetch
-time. Intervals and captures are matched month by month, and the captures of one domain
-and month are spread over several parts, so a host with a large share of all captures is
-not handled as one key. Only columns of the capture's address and time are read.
+time. All intervals of a domain travel as one row, and the captures of one domain are spread
+over several parts, so a host with a large share of all captures is not handled as one key.
+Only columns of the capture's address and time are read.
 """
 
 from __future__ import annotations
@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.staging import spare_names
 
-PARTS = 16  # of the captures of one domain and month
+PARTS = 16  # of the captures of one domain
 
-HOST = r"^[a-z][a-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:]+)"
+HOST = r"^[a-z][a-z0-9+.\-]*://(?:[^/?#@]*@)?(\[[^\]/?#]*\]|[^/?#:]+)"
 
 
 def host(url: Column) -> Column:
@@ -39,10 +39,6 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
             .select("list_name", "domain", F.col("changed_at").alias("since"), "until"))
 
 
-def _month(ts: Column) -> Column:
-    return (12 * F.year(ts) + F.month(ts)).cast("int")
-
-
 def filter_urls(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Every capture with the verdict of the lists at its fetch time.
 
@@ -60,19 +56,18 @@ def filter_urls(captures: DataFrame, entries: DataFrame) -> DataFrame:
     parents = F.transform(F.sequence(F.lit(1), F.size(labels)),
                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     asked = (captures.where("host <> '' and fetched_at is not null").select("host", "fetched_at").distinct()
-             .withColumn("domain", F.explode(parents)).withColumn("month", _month(F.col("fetched_at")))
+             .withColumn("domain", F.explode(parents))
              .withColumn("part", F.pmod(F.xxhash64("host", "fetched_at"), F.lit(PARTS))))
-    first, last = captures.agg(F.min(_month(F.col("fetched_at"))), F.max(_month(F.col("fetched_at")))).first()
-    start = F.greatest(_month(F.col("since")), F.lit(first))
-    end = F.least(F.coalesce(_month(F.col("until")), F.lit(last)), F.lit(last))
-    intervals = (validity_intervals(entries).where(start <= end)
-                 .withColumn("month", F.explode(F.sequence(start, end)))
+    intervals = (validity_intervals(entries).groupBy("domain")
+                 .agg(F.collect_list(F.struct("since", "until", "list_name")).alias("intervals"))
                  .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long")))))
+    in_force = F.filter("intervals", lambda i: (F.col("fetched_at") >= i["since"]) & (
+        i["until"].isNull() | (F.col("fetched_at") < i["until"])))["list_name"]
     host_, at = spare_names(captures, "_host", "_at")
-    verdicts = (asked.join(intervals, ["domain", "month", "part"])
-                .where("fetched_at >= since and (until is null or fetched_at < until)")
+    verdicts = (asked.join(intervals, ["domain", "part"])
+                .select("host", "fetched_at", "domain", in_force.alias("names")).where(F.size("names") > 0)
                 .groupBy(F.col("host").alias(host_), F.col("fetched_at").alias(at))
-                .agg(F.sort_array(F.collect_set("list_name")).alias("lists"),
+                .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("names")))).alias("lists"),
                      F.max_by("domain", F.length("domain")).alias("domain")))
     joined = captures.join(verdicts, (F.col("host") == F.col(host_)) & (F.col("fetched_at") == F.col(at)), "left")
     return (joined.withColumn("blocked", F.col("lists").isNotNull())

@@ -161,6 +161,30 @@ def test_urls_are_judged_by_the_entries_of_their_time(spark):
     assert validity_intervals(changes).where("until <= since").count() == 0
 
 
+def test_urls_over_ten_years_of_changes(spark):
+    """A made-up list that adds a domain on even days and removes it on odd ones, and an address in brackets."""
+    start = dt.datetime(2020, 1, 1)
+    changes = spark.createDataFrame([("ads", d, start + dt.timedelta(days=i), i % 2 == 0) for i in range(3650) for d in ["a.com", "[2001:db8::1]"]],
+                                    "list_name string, domain string, changed_at timestamp, listed boolean")
+    rows = spark.createDataFrame([(i, "http://[2001:db8::1]:80/" if i % 3 else "http://x.a.com/", start + dt.timedelta(hours=12 * i))
+                                  for i in range(7000)], "page_id long, url string, fetched_at timestamp")
+    found = filter_urls(rows, changes).collect()
+    assert len(found) == 7000 and all(r.blocked == (r.page_id // 2 % 2 == 0) for r in found)
+
+
+def test_one_large_token_file(spark, tmp_path):
+    """Hundreds of blocks, many of them inside one document."""
+    rng = np.random.default_rng(1)
+    sizes = np.concatenate([rng.integers(0, 30, 20_000), [150_000], rng.integers(0, 30, 1000)])
+    ends = np.cumsum(sizes + 1) - 1
+    tokens = np.ones(ends[-1] + 1, dtype="<u2")
+    tokens[ends] = 0
+    tokens.tofile(tmp_path / "all.bin")
+    found = token_counts(spark, f"file://{tmp_path}", 0, block_tokens=2000).orderBy("ordinal").toPandas()
+    assert found["ordinal"].tolist() == list(range(len(sizes)))
+    assert (found["n_tokens"] == sizes).all() and (found["start"] == ends - sizes).all() and found["closed"].all()
+
+
 @pytest.mark.parametrize("block", [1, 3, 1000])
 def test_token_files_round_trip(spark, tmp_path, block):
     lengths = {"a": [3, 0, 0, 11, 1], "b": [0], "c": [25]}
