@@ -14,6 +14,11 @@ def utc_month(ts: Column) -> Column:
     return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM")
 
 
+def next_month(month: Column) -> Column:
+    """The calendar month after a 'yyyy-MM'."""
+    return F.date_format(F.add_months(F.to_date(F.concat(month, F.lit("-01"))), 1), "yyyy-MM")
+
+
 def utc_date(ts: Column) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions.columns import utc_hour, utc_month
+from kestrel.functions.columns import next_month, utc_hour, utc_month
 from kestrel.operators import coreset as CS
 from kestrel.operators import geometry as G
 from kestrel.operators import kcenter as KC
@@ -260,14 +260,22 @@ def _monthly_run(spark: SparkSession, folder: str) -> HotspotRun:
     return hotspot_run(pts, ["month"], HOTSPOT_K, HOTSPOT_Z, HOTSPOT_L, persist=False)
 
 
+def _monthly_centers(run: HotspotRun) -> DataFrame:
+    return (run.solution.where(F.col("rank").isNotNull()).select("month", "rank", "point_id")
+            .join(run.coreset.select("month", "point_id", "coords"), ["month", "point_id"]))
+
+
+def monthly_hotspot_places(spark: SparkSession, folder: str) -> DataFrame:
+    """``[month, rank, point_id, coords, objective]``: where each month's hotspots lie, and what they cost."""
+    run = _monthly_run(spark, folder)
+    return _monthly_centers(run).join(run.report.select("month", "objective"), "month")
+
+
 def hotspot_carryover(spark: SparkSession, folder: str) -> DataFrame:
     """``[month, n_points, own_objective, carried_objective]``: the cost of each month's pickups with
     the month's own hotspots and with those of the calendar month before, where it has any."""
     run = _monthly_run(spark, folder)
-    following = F.date_format(F.add_months(F.to_date(F.concat("month", F.lit("-01"))), 1), "yyyy-MM")
-    carried = (run.solution.where(F.col("rank").isNotNull()).select("month", "rank", "point_id")
-               .join(run.coreset.select("month", "point_id", "coords"), ["month", "point_id"])
-               .withColumn("month", following))
+    carried = _monthly_centers(run).withColumn("month", next_month(F.col("month")))
     cost = KC.objective(run.points, carried, ["month"], HOTSPOT_Z, DIM)
     return cost.join(run.report.select("month", F.col("objective").alias("own_objective")), "month").select(
         "month", F.col("n").alias("n_points"), "own_objective", F.col("objective").alias("carried_objective"))

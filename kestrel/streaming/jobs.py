@@ -1,4 +1,4 @@
-"""Streaming jobs: popularity, hourly purchases and quarter-hour pickup counts.
+"""Streaming jobs: popularity, hourly purchases, quarter-hour pickup counts and pickup alerts.
 
 Each job reads a folder of Parquet files as they arrive (``readStream``), oldest file
 first. ``run_*`` processes everything available and stops (``availableNow``), so calling
@@ -19,7 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.functions.columns import next_month, utc_month
+from kestrel.operators import geometry as G
 from kestrel.operators import retail as R
+from kestrel.sources import store
 from kestrel.streaming import state
 
 
@@ -141,3 +144,39 @@ def run_pickup_counts(spark: SparkSession, source: str, schema: T.StructType, wo
                       files_per_batch: int = 1, complete: bool = True) -> DataFrame:
     """:func:`pickup_counts` of the files that have arrived: ``[window_start, n_pickups, n_located]``."""
     return _run_windowed(spark, source, schema, work, "pickups", pickup_counts, "pickup_ts", files_per_batch, complete)
+
+
+# ------------------------------------------------------------------------ pickup alerts
+
+def pickup_alerts(records: DataFrame, hotspots: DataFrame) -> DataFrame:
+    """Pickups that lie farther from every hotspot of the month before than those hotspots' cost.
+
+    ``hotspots`` is ``[month, rank, point_id, coords, objective]``, a few rows per month, so
+    they are sent to every task. A reading is reported once, however often it is re-sent;
+    only reported readings are remembered. Months after one without hotspots, or with a
+    null cost, have no alerts. Works on a stream and on a table.
+    """
+    judged = hotspots.where(F.col("objective").isNotNull()).withColumn("month", next_month(F.col("month")))
+    threshold = judged.groupBy("month").agg(F.first("objective").alias("threshold"))
+    located = records.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
+        utc_month(F.col("pickup_ts")).alias("month"), "point_id", "pickup_ts", "lat", "lon", F.array("lat", "lon").alias("coords"))
+    near = G.nearest_center(located, judged, ["month"], 2, keep=("pickup_ts", "lat", "lon"))
+    return (near.join(F.broadcast(threshold), "month").where(F.col("distance") > F.col("threshold"))
+            .select("point_id", "pickup_ts", "lat", "lon", "distance", "threshold").dropDuplicates(["point_id"]))
+
+
+def run_pickup_alerts(spark: SparkSession, source: str, schema: T.StructType, work: str, hotspots: DataFrame,
+                      files_per_batch: int = 1) -> DataFrame:
+    """:func:`pickup_alerts` of the files that have arrived, each appended in the batch that brings its pickup.
+
+    The hotspots are stored below ``work`` by the first run, and later runs go on with the stored ones.
+    """
+    stored, path = f"{work}/hotspots", f"{work}/alerts"
+    if not store.path_exists(spark, f"{stored}/_SUCCESS"):
+        store.write_table(hotspots, stored)
+    alerts = pickup_alerts(_stream(spark, source, schema, files_per_batch), spark.read.schema(hotspots.schema).parquet(stored))
+    query = (alerts.writeStream.format("parquet").option("path", path)
+             .option("checkpointLocation", f"{work}/_stream_alerts").outputMode("append")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.schema(alerts.schema).parquet(path)

@@ -85,3 +85,32 @@ def test_hotspots_hold_for_every_reading(spark, tmp_path):
     far = sorted((min(((x - r.lat) ** 2 + (y - r.lon) ** 2) ** 0.5 for r in rows) for x, y in places.values()),
                  reverse=True)
     assert far[5] <= rows[0].radius < 3
+
+
+def test_pickups_far_from_last_months_hotspots_raise_one_alert(spark, tmp_path):
+    """Made-up pickups of four months; February has no hotspots, and March's have no cost."""
+    rng, records = random.Random(5), []
+    for i in range(400):
+        at = START + dt.timedelta(days=rng.randint(0, 150), minutes=rng.randint(0, 1439))
+        place = rng.choice([None, rng.uniform(0, 9)]), rng.uniform(0, 9)
+        records += [(i, at, *place, at + dt.timedelta(minutes=late)) for late in rng.choice([[1], [1, 4000]])]
+    records.sort(key=lambda r: r[4])
+    spots = {"2030-01": ([(1.0, 1.0), (7.0, 7.0)], 3.0), "2030-03": ([(5.0, 5.0)], None), "2030-04": ([(2.0, 8.0)], 4.0)}
+    hotspots = spark.createDataFrame([(m, i, i, list(p), cost) for m, (places, cost) in spots.items() for i, p in enumerate(places)],
+                                     "month string, rank int, point_id long, coords array<double>, objective double")
+    schema = "point_id long, pickup_ts timestamp, lat double, lon double, received_at timestamp"
+    for i, part in enumerate([records[:250], records[250:]]):
+        deliver(spark, part, schema, str(tmp_path / "in"), i)
+        expected = {}
+        for point, at, lat, lon, _ in records[:250] if i == 0 else records:
+            places, cost = spots.get(f"2030-{at.month - 1:02d}", ([], None))
+            if lat is not None and cost is not None:
+                gap = min(((lat - x) ** 2 + (lon - y) ** 2) ** 0.5 for x, y in places)
+                if gap > cost:
+                    expected[point] = (at, lat, lon, cost)
+        for _ in range(2):  # another run without new files adds nothing
+            found = jobs.run_pickup_alerts(spark, f"{tmp_path}/in/b*/*.parquet", spark.createDataFrame([], schema).schema,
+                                           str(tmp_path / "work"), hotspots).collect()
+            assert len(found) == len(expected)
+            assert {r.point_id: (r.pickup_ts, r.lat, r.lon, r.threshold) for r in found} == expected
+    assert len(expected) > 20
