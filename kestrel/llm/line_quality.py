@@ -48,6 +48,11 @@ def line_fails(line: Column) -> Column:
             | ~line.rlike(r"[\p{L}\p{N}]"))
 
 
+def is_label(line: Column) -> Column:
+    """Whether a line is like an entry of a menu: one to three words that end without punctuation."""
+    return (F.length(line) <= 40) & line.rlike(r"^\s*(?:\S+\s+){0,2}\S*[\p{L}\p{N}]\s*$")
+
+
 def judge_lines(documents: DataFrame, max_lost_percent: int = MAX_LOST_PERCENT) -> DataFrame:
     """``documents`` with quality counts, a verdict and the text that is left.
 
@@ -55,7 +60,9 @@ def judge_lines(documents: DataFrame, max_lost_percent: int = MAX_LOST_PERCENT)
     ``n_dup_lines`` (lines with a word that equal an earlier line), ``n_repeat_words`` (words
     in three-word windows found more than once), ``base_failed`` (fewer than 50 words, or
     more than half of them repeated), ``lost_words`` (in lines that a rule removes),
-    ``kept`` and ``clean_text`` (the lines that passed; blank lines stay).
+    ``kept`` and ``clean_text`` (the lines that passed; blank lines stay). Besides the lines of
+    :func:`line_fails`, menus go: two or more lines in a row that :func:`is_label` recognises.
+    A single one is taken for a heading and stays.
 
     A document is kept unless it fails the base test or loses more than
     ``max_lost_percent`` percent of its words. Null texts count as empty and fail. Rows are
@@ -72,10 +79,12 @@ def judge_lines(documents: DataFrame, max_lost_percent: int = MAX_LOST_PERCENT)
         words: F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), ""),
         lines: F.split(text, "\n"),
     })
+    beside = lambda i: F.coalesce(is_label(F.get(lines, i)), F.lit(False))
     rows = rows.withColumns({
         hashes: F.transform(words, lambda word: F.xxhash64(word)),
         full: F.filter(lines, lambda line: line.rlike(_WORD)),
-        clean: F.filter(lines, lambda line: ~line.rlike(_WORD) | ~line_fails(line)),
+        clean: F.filter(lines, lambda line, i: ~line.rlike(_WORD) | ~(line_fails(line) | (is_label(line) & (
+            beside(i - 1) | beside(i + 1))))),
     })
     rows = rows.withColumn(windows, F.sort_array(F.transform(
         F.slice(hashes, 3, F.greatest(F.size(hashes), F.lit(1))), lambda third, i: F.struct(

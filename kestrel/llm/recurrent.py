@@ -86,13 +86,17 @@ class Trainer:
         self.mean, self.square, self.steps = np.zeros_like(flat), np.zeros_like(flat), 0
 
     def train(self, units: np.ndarray, end: int) -> None:
-        """One pass over a run of whole documents, each closed by ``end``; the state starts anew after it."""
-        length = -(-len(units) // STREAMS)
-        padded = np.full(length * STREAMS, -1, dtype=np.int64)
+        """One pass over a run of whole documents, each closed by ``end``; the state starts anew after it.
+
+        Few documents are cut into few streams, so that each is long enough to learn from what came before.
+        """
+        width = min(STREAMS, max(1, len(units) // (8 * WINDOW)))
+        length = -(-len(units) // width)
+        padded = np.full(length * width, -1, dtype=np.int64)
         padded[:len(units)] = units
-        streams = padded.reshape(STREAMS, length).T
-        before = np.vstack([np.full((1, STREAMS), end), streams[:-1]])
-        h = np.zeros((STREAMS, HIDDEN), dtype=np.float32)
+        streams = padded.reshape(width, length).T
+        before = np.vstack([np.full((1, width), end), streams[:-1]])
+        h = np.zeros((width, HIDDEN), dtype=np.float32)
         for at in range(0, length, WINDOW):
             h = self._window(np.maximum(before[at:at + WINDOW], 0), streams[at:at + WINDOW], h, end)
 

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kestrel.llm import licenses as L
+from kestrel.llm import recurrent
 from kestrel.llm.language_model import score_documents
 from kestrel.llm.line_quality import clean_documents, judge_lines
 from kestrel.llm.mixing import mix_sources
@@ -49,6 +50,25 @@ def test_failed_lines_go_and_documents_that_lose_too_much(spark):
     assert clean_documents(documents(spark, [])).count() == 0
 
 
+def test_menus_go_in_any_language_and_headings_stay(spark):
+    text = "Наши новости\n" + prose(7, 90) + "\nKapitel 2\n\n" + prose(8, 60)
+    menu = "\nInicio\nQuiénes somos\nКонтакты\n"
+    kept = {r.doc_id: r.text for r in clean_documents(documents(spark, [text, text + menu + prose(9, 50)])).collect()}
+    assert kept == {0: text, 1: text + "\n" + prose(9, 50)}
+
+
+def test_language_model_learns_from_small_batches():
+    """Eight short documents at a time, all alike."""
+    document = np.array([5, 6, 7, 8, 9, 10, 11, 0] * 3 + [1])
+    counts = np.ones(recurrent.UNITS)
+    start = recurrent.initial(counts)
+    trainer = recurrent.Trainer(start)
+    for _ in range(150):
+        trainer.train(np.tile(document, 8), 1)
+    score = lambda flat: recurrent.log_likelihoods(flat, document, np.array([0, len(document)]), 1)[0] / len(document)
+    assert score(trainer.flat) > -1.5 > score(start)
+
+
 def test_licences_base_counts_and_labels(spark):
     texts = ["Released under the MIT License. Under\nthe-mit   license!", "cc-by-nc cc by nc", "This work is licensed under the GNU General Public License, version 3.",
              "Apache License, Version 2.0", "The commit license mitten", *ODD_TEXTS]
