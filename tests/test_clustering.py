@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import coreset as CS
 from kestrel.operators import geometry as G
 from kestrel.operators import kcenter as KC
+from kestrel.operators import kcenter_local as KL
 
 
 SCHEMA = "set_name string, point_id long, coords array<double>, weight long"
@@ -201,3 +202,43 @@ def test_nearest_of_many_centers(spark):
                                     "set_name string, rank int, point_id long, coords array<double>")
     many = G.nearest_of_many(points, centers, ["set_name"], 2)
     assert sorted(many.collect()) == sorted(G.nearest_center(points, centers, ["set_name"], 2).collect())
+
+
+def _crowds_and_strays():
+    """Four crowds in five dimensions, and strays far from them and from each other."""
+    draw = np.random.default_rng(5)
+    crowds = draw.normal(draw.uniform(-50, 50, (4, 1, 5)), 2.0, (4, 1000, 5)).reshape(-1, 5)
+    return draw.permutation(np.concatenate([crowds, draw.uniform(-900, 900, (40, 5))]))
+
+
+def test_search_compares_few_points(monkeypatch):
+    """Guesses too small for the strays are not searched, and strays do not make whole crowds be compared."""
+    coords, compared, searched = _crowds_and_strays(), [], []
+    weights = np.ones(len(coords), dtype=np.int64)
+    block, cover = KL.distance_block, KL.greedy_cover
+    monkeypatch.setattr(KL, "distance_block", lambda a, b: compared.append(len(a) * len(b)) or block(a, b))
+    monkeypatch.setattr(KL, "greedy_cover", lambda *args: searched.append(args[3]) or cover(*args))
+    picks, after, first, last, guesses = KL.kcenter_outliers(coords, weights, 5, 10, 0.0)
+    assert len(searched) <= 3 < guesses and last == first * 2 ** (guesses - 1)
+    assert sum(compared) < len(coords) ** 2 / 10
+    assert check_cover(coords, weights, list(zip(picks, after)), 5, last, 0.0) <= 10
+    smaller, left = cover(coords, weights, 5, last / 2, 0.0)
+    assert check_cover(coords, weights, list(zip(smaller, left)), 5, last / 2, 0.0) > 10
+
+
+def test_large_group_finds_the_same_centers(spark):
+    coords = _crowds_and_strays()[::8].tolist()
+    points = _points(spark, coords)
+    found = [KC.solve(points, ["set_name"], 3, 2, 0.0, 5, local_limit=limit).orderBy("rank").collect()
+             for limit in (KC.LOCAL_GROUP_LIMIT, 0)]
+    assert found[0] == found[1]
+
+
+def test_all_pairs_broadcast_no_blocks(spark, capsys):
+    points = _points(spark, [[x] for x in STREET])
+    pairs = G.all_pairs(points, ["set_name"], 1, block_rows=3)
+    pairs.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "_ba" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+    found = {(r.id_a, r.id_b): r.distance for r in pairs.collect()}
+    assert found == {(a, b): abs(x - y) for a, x in enumerate(STREET) for b, y in enumerate(STREET)}
