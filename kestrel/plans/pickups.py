@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.columns import next_month, utc_hour, utc_month
 from kestrel.operators import coreset as CS
+from kestrel.operators import cover as CV
 from kestrel.operators import geometry as G
 from kestrel.operators import kcenter as KC
 from kestrel.session import scratch_table_dir
@@ -73,9 +74,9 @@ def new_station_sites(spark: SparkSession, folder: str, sites: int = 5, reach: f
     # Pickups at one place act as the earliest one with their summed weight.
     places = store.write_table(G.collapse_duplicates(pts, GROUP).withColumnRenamed("total_weight", "weight"), f"{base}/places")
     key = ("pickups",)
-    picks, after = KC.cover_picks(places, GROUP, {key: sites}, {key: reach}, {key: reach}, DIM)
+    [(picks, after)] = KC.cover_picks(CV.Tiles(places, GROUP, DIM), [(key, sites, reach, reach)]) if before.n_open else [([], [])]
     total, rows, left = before.n_served + (before.n_open or 0), [], before.n_open
-    for i, ((point_id, coords), rest) in enumerate(zip(picks[key], after[key])):
+    for i, ((point_id, coords), rest) in enumerate(zip(picks, after)):
         rows.append((i + 1, point_id, *coords, left - rest, total - rest))
         left = rest
     return spark.createDataFrame(rows, "position int, point_id long, lat double, lon double, n_gained long, n_served long")

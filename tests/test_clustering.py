@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators import coreset as CS
+from kestrel.operators import cover as CV
 from kestrel.operators import geometry as G
 from kestrel.operators import kcenter as KC
 from kestrel.operators import kcenter_local as KL
@@ -226,6 +227,27 @@ def test_search_compares_few_points(monkeypatch):
     assert check_cover(coords, weights, list(zip(smaller, left)), 5, last / 2, 0.0) > 10
 
 
+def test_large_cover_opens_few_points(spark, monkeypatch):
+    """The first pick looks into the crowd around the heaviest ball only; elsewhere many balls weigh about the same."""
+    rng, opened = np.random.default_rng(8), []
+    coords = rng.uniform(0, 20, (3000, 2)).round(2)
+    coords[:600] = rng.normal(10, 0.3, (600, 2)).round(3)
+    coords = np.unique(coords, axis=0)
+    weights = rng.integers(0, 3, len(coords))
+    monkeypatch.setattr(CV, "LEAST_TILE", 64)
+    monkeypatch.setattr(CV, "PART_POINTS", 16)
+    look = CV._open
+    monkeypatch.setattr(CV, "_open", lambda parts, dim: opened.append(sum(len(p) for _, p in parts.values())) or look(parts, dim))
+    tiles = CV.Tiles(_points(spark, coords.tolist(), weights.tolist()), ["set_name"], 2)
+    [(picks, after)] = KC.cover_picks(tiles, [(("s",), 2, 1.0, 3.0)])
+    gaps, left = _gaps(coords), weights.copy()
+    for (index, at), rest in zip(picks, after):
+        assert index == np.argmax((gaps <= 1.0) @ left) and at == coords[index].tolist()
+        left[gaps[index] <= 3.0] = 0
+        assert rest == left.sum()
+    assert len(picks) == 2 and 0 < sum(opened[:2]) * 16 < len(coords) / 4
+
+
 def test_large_group_finds_the_same_centers(spark):
     coords = _crowds_and_strays()[::8].tolist()
     points = _points(spark, coords)
