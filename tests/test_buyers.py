@@ -1,9 +1,11 @@
 """Customer jobs and station sites against their SQL or a plain-Python version."""
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
+from kestrel.operators import retail as retail_operators
 from kestrel.plans import buyers, buyers_sql, pickups, retail
 from tests.compare import duck, rows_of_spark, rows_of_sql
 
@@ -35,6 +37,18 @@ def test_recommendations(spark, data_dir):
     assert [r[3] for r in got] == pytest.approx([r[3] for r in sorted(expected)], abs=2e-9)
 
 
+def test_products_are_counted_as_numbers(spark, capsys):
+    """Numbers stand in for product ids, and ties still go to the smaller id as text."""
+    bought = {1: ["9", "10", "a", "B"], 2: ["9", "10", "a", "B"], 3: ["9"]}
+    pairs = spark.createDataFrame([(p, c) for c, products in bought.items() for p in products], "product_id string, customer_id long")
+    found = retail_operators.bought_together(pairs, 2)
+    rows = sorted((r.product_id, r.position, r.partner_id, r.n_shared) for r in found.collect())
+    assert rows == [("10", 1, "B", 2), ("10", 2, "a", 2), ("9", 1, "10", 2), ("9", 2, "B", 2),
+                    ("B", 1, "10", 2), ("B", 2, "a", 2), ("a", 1, "10", 2), ("a", 2, "B", 2)]
+    found.explain()
+    assert re.search(r"keys=\[a#\d+L, b#\d+L\]", capsys.readouterr().out)
+
+
 def test_station_sites(spark, data_dir, tmp_path):
     points = sorted((r.point_id, r.lat, r.lon) for r in pickups.clean_pickup_points(spark, data_dir).collect())
     at = np.array([p[1:] for p in points])
